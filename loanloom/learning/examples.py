@@ -19,6 +19,7 @@ from loanloom.operators.sampling import (
     replicate_rows,
     undersample,
 )
+from loanloom.sources.scratch import checkpoint
 
 # A fit makes up to a few hundred passes, so partitions are sized by their work (about 32 MB of
 # feature values), and not by the input's files or the session's shuffle setting.
@@ -62,8 +63,9 @@ class Examples:
         )
 
     def __enter__(self) -> "Examples":
-        # Filled at once, so that concurrent fits do not each compute it.
-        self.vectors.persist().count()
+        # Every pass of every fit ships the rows' lineage to its tasks, so it is cut here. A lost
+        # executor's partitions are then read back instead of being shuffled again.
+        self.vectors = checkpoint(self.vectors).persist()
         return self
 
     def __exit__(self, *error: object) -> None:

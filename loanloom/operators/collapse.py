@@ -22,6 +22,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def split_duplicated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key has several rows, and the rows that are alone with theirs."""
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    repeated, equal = same_keys(repeated, keys)
+    return df.join(repeated, equal, "left_semi"), df.join(repeated, equal, "left_anti")
+
+
 def count_where(df: DataFrame, keys: Sequence[str], flag: Column, out: str) -> DataFrame:
     """The number of each key's rows for which ``flag`` holds, as an int."""
     return df.groupBy(*keys).agg(F.count_if(flag).cast("int").alias(out))
@@ -38,16 +45,16 @@ def group_mean(
 
     A row counts ``weight`` times. ``count_as`` names an extra column for the number of rows.
     """
+    size = [F.count("*").alias(count_as)] if count_as else []
+    return df.groupBy(*keys).agg(*size, *(_mean(df.schema[name], weight) for name in cols))
 
-    def mean(name: str) -> Column:
-        value = present(df.schema[name]).cast("double")
-        if weight is None:
-            return F.avg(value).alias(name)
-        counted = F.when(value.isNotNull(), F.col(weight))
-        return F.try_divide(F.sum(value * F.col(weight)), F.sum(counted)).alias(name)
 
-    size = [F.count("*").alias(count_as)] if count_as else []
-    return df.groupBy(*keys).agg(*size, *map(mean, cols))
+def _mean(field: StructField, weight: str | None) -> Column:
+    value = present(field).cast("double")
+    if weight is None:
+        return F.avg(value).alias(field.name)
+    counted = F.when(value.isNotNull(), F.col(weight))
+    return F.try_divide(F.sum(value * F.col(weight)), F.sum(counted)).alias(field.name)
 
 
 def group_mode(
@@ -76,10 +83,11 @@ def group_mode(
         (F.col(weight) if weight else F.lit(1)).alias("_times"),
         F.inline(F.array(*(cell(slot, field) for slot, field in enumerate(fields)))),
     )
-    # Missing values stay, with no votes, so that a key without any value keeps its row.
+    # The first column's gaps stay, with no votes, so that a key without any value keeps its row.
     votes = F.coalesce(*(F.when(F.isnotnull(p), F.col("_times")) for p in blanks), F.lit(0))
     return (
-        cells.groupBy(*keys, "_slot", *blanks)
+        cells.where((votes > 0) | (F.col("_slot") == 0))
+        .groupBy(*keys, "_slot", *blanks)
         .agg(F.sum(votes).alias("_votes"))
         .groupBy(*keys, "_slot")
         .agg(F.min(F.struct(-F.col("_votes"), *blanks)).alias("_best"))
@@ -89,28 +97,44 @@ def group_mode(
 
 
 def collapse_duplicates(
-    df: DataFrame, keys: Sequence[str], how: str, weight: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    weight: str | None = None,
+    unrivalled: str | None = None,
 ) -> DataFrame:
     """One row per key, with the other columns in their order. A row counts ``weight`` times.
 
     ``how='mean'`` averages every column, category codes included. ``how='typed'`` averages
     fractional numbers and takes the most frequent value of everything else.
+
+    Counting values is the costly part. ``unrivalled`` names a flag on the rows that may skip it,
+    because no other row of their key has a value in any column in which they have one.
     """
     if how not in ("mean", "typed"):
         raise ValueError(f"unknown way to collapse {how!r}; choose mean or typed")
-    cols = columns_of(df, exclude=[*keys, weight])
+    cols = columns_of(df, exclude=[*keys, weight, unrivalled])
     supported = columns_of(df, NumericType if how == "mean" else AtomicType)
     if unsupported := [name for name in cols if name not in supported]:
         raise TypeError(f"cannot collapse {unsupported} with how={how!r}")
 
-    averaged = cols if how == "mean" else columns_of(df, FractionalType, exclude=[*keys, weight])
-    voted = [name for name in cols if name not in averaged]
     if not cols:
         return df.select(*keys).distinct()
+    averaged = columns_of(df, NumericType if how == "mean" else FractionalType)
+    voted = [name for name in cols if name not in averaged]
+    # The least value is the mode of a column whose only value has skipped the count.
+    summary = df.groupBy(*keys).agg(
+        *(F.min(named(n)).alias(n) if n in voted else _mean(df.schema[n], weight) for n in cols)
+    )
     if not voted:
-        return group_mean(df, keys, averaged, weight)
-    modes = group_mode(df, keys, voted, weight)
-    if not averaged:
-        return modes
-    means = group_mean(df, keys, averaged, weight)
-    return modes.join(*same_keys(means, keys)).select(*keys, *map(named, cols))
+        return summary
+    modes = group_mode(df.where(~F.col(unrivalled)) if unrivalled else df, keys, voted, weight)
+    modes = modes.select(*keys, F.struct(*map(named, voted)).alias("_modes"))
+
+    def collapsed(name: str) -> Column:
+        if name not in voted:
+            return named(name)
+        mode = F.col("_modes")[name]
+        return (F.coalesce(mode, named(name)) if unrivalled else mode).alias(name)
+
+    return summary.join(*same_keys(modes, keys), "left").select(*keys, *map(collapsed, cols))

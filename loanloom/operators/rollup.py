@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.values import named
 from loanloom.operators.collapse import collapse_duplicates
 from loanloom.operators.columns import columns_of, union_all
+from loanloom.operators.joins import same_keys
 from loanloom.sources.scratch import materialize
 from loanloom.threads import in_parallel
 
@@ -30,17 +31,33 @@ def rollup_child(
         raise ValueError(f"the tables may share no column but {link}: {sorted(names)}")
 
     distinct = child.groupBy(*map(named, child.columns)).agg(F.count("*").alias("_copies"))
-    sized, *details = in_parallel(child.sparkSession, materialize, [distinct, *details])
-    sizes = [f"_size_{slot}" for slot in range(len(details))]
-    for detail, size in zip(details, sizes):
+    distinct, *details = in_parallel(child.sparkSession, materialize, [distinct, *details])
+    sizes = {f"_size_{slot}": detail for slot, detail in enumerate(details)}
+    weighted = materialize(_weigh(distinct, sizes, key, link))
+
+    rows = [weighted.drop(*sizes)]
+    for size, detail in sizes.items():
+        owners = weighted.where(F.col(size).isNotNull()).select(
+            key,
+            link,
+            (F.col("_weight") / F.col(size)).alias("_weight"),
+            (F.col("_unrivalled") & (F.col(size) == 1)).alias("_unrivalled"),
+        )
+        rows.append(detail.join(owners, link))
+    return collapse_duplicates(union_all(rows).drop(link), [key], how, "_weight", "_unrivalled")
+
+
+def _weigh(children: DataFrame, sizes: dict[str, DataFrame], key: str, link: str) -> DataFrame:
+    """Give each child its number of rows in each detail table, the number of joined rows that
+    follow from those, and whether it is the only child of its key."""
+    families = children.groupBy(key).agg(F.count("*").alias("_siblings")).where("_siblings > 1")
+    sized = children.join(*same_keys(families, [key]), "left")
+    for size, detail in sizes.items():
         sized = sized.join(detail.groupBy(link).agg(F.count("*").alias(size)), link, "left")
-    joined_rows = math.prod(
-        (F.coalesce(size, F.lit(1)) for size in sizes), start=F.col("_copies").cast("double")
+    factors = (F.coalesce(size, F.lit(1)) for size in sizes)
+    return sized.select(
+        *map(named, columns_of(children, exclude=["_copies"])),
+        *sizes,
+        math.prod(factors, start=F.col("_copies").cast("double")).alias("_weight"),
+        F.isnull("_siblings").alias("_unrivalled"),
     )
-    weighted = materialize(sized.withColumn("_weight", joined_rows))
-
-    rows = [weighted.drop("_copies", *sizes)]
-    for detail, size in zip(details, sizes):
-        share = (F.col("_weight") / F.col(size)).alias("_weight")
-        rows.append(detail.join(weighted.dropna(subset=size).select(key, link, share), link))
-    return collapse_duplicates(union_all(rows).drop(link), [key], how, weight="_weight")

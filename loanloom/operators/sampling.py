@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.draws import hash_draw
 
 METHODS = ("none", "undersample", "oversample")
-TRAIN_SHARE = 0.8
+TRAIN_AND_TEST = (0.8, 0.2)
 
 
 class MissingClassError(ValueError):
@@ -134,7 +134,7 @@ def rebalance(
 
 def split(
     df: DataFrame,
-    weights: Sequence[float] = (TRAIN_SHARE, 0.2),
+    weights: Sequence[float] = TRAIN_AND_TEST,
     seed: int = 0,
     id_cols: Sequence[str] | None = None,
 ) -> list[DataFrame]:
@@ -160,7 +160,7 @@ def split(
 
 def with_split_name(df: DataFrame, id_cols: Sequence[str], seed: int = 0) -> DataFrame:
     """Add split_name, 'train' or 'test': the part that ``split`` gives the row by default."""
-    trains = hash_draw("split", seed, *id_cols) < TRAIN_SHARE
+    trains = hash_draw("split", seed, *id_cols) < TRAIN_AND_TEST[0]
     return df.withColumn("split_name", F.when(trains, "train").otherwise("test"))
 
 

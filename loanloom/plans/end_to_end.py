@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.learning.scoring import Holdout
 from loanloom.learning.traces import OUTCOME_SCHEMA, outcome_row
-from loanloom.operators.sampling import labelled, rebalance, split
+from loanloom.operators.sampling import labelled, rebalance
 from loanloom.plans.selection import (
     TEST_SCORE_SCHEMA,
     SelectionOptions,
@@ -50,17 +50,18 @@ def run_all_stages(
     check_output(spark, source, f"{output}/sampled")
     features = feature_stage(spark, source, f"{output}/features", stored_as, multiline, resume)
     table = labelled(read_model_input(spark, features.path), options.label)
-    ids, seed, run = [options.id_col], options.seed, options.run_name
-    train, validation, untouched = split(table, SPLIT, seed, ids)
-    sampled = rebalance(train, options.label, options.sampling, seed, ids)
+    seed, run = options.seed, options.run_name
+    train, validation, untouched = options.split(table, SPLIT)
+    sampled = rebalance(train, options.label, options.sampling, seed, [options.id_col])
     StageFolder(spark, f"{output}/sampled").write(sampled)
 
-    steering = Holdout(options.examples(train, options.sampling), options.examples(validation), seed)
+    examples = options.examples(train, options.sampling)
+    steering = Holdout(examples, options.examples(validation), seed)
     with steering, options.examples(untouched) as final:
         searches = search_all(steering, options, f"{output}/progress/{run}" if resume else None)
         sizes = {
             "n_features": len(steering.features),
-            "train_rows": steering.train.counts.total,
+            "train_rows": examples.counts.total,
             "validation_rows": steering.test.counts.total,
             "holdout_positives": final.counts.positives,
             "holdout_negatives": final.counts.negatives,
@@ -68,7 +69,7 @@ def run_all_stages(
 
         def result(classifier: str) -> dict:
             steps = searches[classifier]
-            model = steering.train.fit(classifier, steering.kept(steps[-1].current.dropped), seed)
+            model = examples.fit(classifier, steering.kept(steps[-1].current.dropped), seed)
             scores = final.evaluate(model).asDict()
             return {"classifier": classifier} | sizes | outcome_row(steps) | scores
 

@@ -123,7 +123,8 @@ def application_features(tables: Tables) -> Features:
 
 def bureau_features(tables: Tables) -> Features:
     """Per applicant, the latest outside credit with its latest balance; ties are averaged."""
-    credits, balances = _clean({name: tables[name] for name in ("bureau_credits", "bureau_balances")})
+    names = ("bureau_credits", "bureau_balances")
+    credits, balances = _clean({name: tables[name] for name in names})
     rows = rollup_child(
         latest_per_key(credits.rows, [APPLICANT], CREDIT_DAYS),
         [latest_per_key(balances.rows, [CREDIT], [MONTH])],

@@ -48,7 +48,8 @@ def latest_loan_summary(
     and their most frequent count of missed payments. What is unknown is 0."""
     latest = latest_applications(prior_applications.dropna(subset=APPLICANT))
     amounts = group_mean(latest, [APPLICANT], ["amt_credit"], count_as="n_latest")
-    missed = group_mode(latest.join(missed_per_loan(payments), LOAN), [APPLICANT], [MISSED_PAYMENTS])
+    counted = latest.join(missed_per_loan(payments), LOAN)
+    missed = group_mode(counted, [APPLICANT], [MISSED_PAYMENTS])
     return (
         applications.select(APPLICANT)
         .join(amounts.withColumnRenamed("amt_credit", "amt_credit_prev"), APPLICANT, "left")

@@ -57,7 +57,7 @@ def train_model(
     """Fit on the rows of a feature table whose outcome is known, and store the model."""
     if unknown := sorted(set(dropped) - set(table.columns)):
         raise ValueError(f"the table has no features {unknown}")
-    features = columns_of(table, exclude=[APPLICANT, LABEL, *dropped])
+    features = table.drop(APPLICANT, LABEL, *dropped).columns
     with Examples(table, features, LABEL, APPLICANT, sampling, seed) as examples:
         model = examples.fit(classifier, seed=seed)
     model.save(path)

@@ -16,6 +16,7 @@ from loanloom.plans.features import build_feature_table
 from loanloom.plans.lender import APPLICANT, LABEL
 from loanloom.plans.prediction import ApplicationSplit, score_open, train_model
 from loanloom.plans.selection import TEST_SCORE_SCHEMA
+from loanloom.queries.shared_sql import known
 from loanloom.sources.reports import report_frame
 from loanloom.sources.scratch import scratch_folder, write_table
 from loanloom.sources.tables import read_table, read_tables
@@ -53,7 +54,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_VECTORS_SQL = f"""
 SELECT sk_id_curr, target AS label, [{", ".join(SCORECARD_FEATURES)}]::DOUBLE[] AS features
 FROM applications
-WHERE target IN (0, 1) AND NOT isnan(COLUMNS({list(SCORECARD_FEATURES)}))"""
+WHERE target IN (0, 1) AND {known(f"COLUMNS({list(SCORECARD_FEATURES)})")} IS NOT NULL"""
 
 
 def _classify(spark: SparkSession, data_dir: str, classifier: str) -> DataFrame:

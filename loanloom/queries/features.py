@@ -1,6 +1,6 @@
 """The feature table and its three parts.
 
-Which features exist depends on the data, so these queries return one row per key and feature.
+Which features exist depends on the data, so most of these return one row per key and feature.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +115,8 @@ prior_features AS (
     GROUP BY sk_id_curr, source_table, column_type, feature)"""
 
 _FILLS = f"""{_APPLICATION_FEATURES}, {_BUREAU_FEATURES}, {_PRIOR_FEATURES},
-first_features AS (SELECT * EXCLUDE target FROM application_features UNION ALL FROM bureau_features),
+first_features AS (
+    SELECT * EXCLUDE target FROM application_features UNION ALL FROM bureau_features),
 all_features AS (
     FROM first_features
     UNION ALL
@@ -138,6 +139,15 @@ fills AS (
     FROM unfilled GROUP BY feature, source_table, column_type)"""
 
 
+def documents_per_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents came with each application; null if that is unknown for any of them."""
+    applications = features.trim_applications(read_table(spark, data_dir, "applications"))
+    return applications.select(APPLICANT, DOCUMENT_COUNT)
+
+
+DOCUMENT_COUNT_SQL = f"SELECT sk_id_curr, flag_documents FROM {_TRIMMED_APPLICATIONS}"
+
+
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications' own features: dense columns only, documents added up, categories coded."""
     tables = read_tables(spark, data_dir, ["applications"])
@@ -171,6 +181,11 @@ WITH {_PRIOR_FEATURES}
 SELECT sk_id_curr, feature, value AS feature_value FROM prior_features"""
 
 
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table: one numeric row without nulls per application."""
+    return features.build_feature_table(read_tables(spark, data_dir)).rows
+
+
 def fill_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each feature comes from, which value fills its gaps, and how many rows it filled."""
     return features.build_feature_table(read_tables(spark, data_dir)).fill_report()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from loanloom.operators.collapse import collapse_duplicates, group_mean
+from loanloom.operators.collapse import collapse_duplicates, group_mean, group_mode
 from loanloom.operators.columns import columns_of
 from loanloom.operators.history import latest_per_key, with_key_count, with_key_max
 from loanloom.plans.lender import APPLICANT, CREDIT, CREDIT_DAYS, DECISION_DAY, IDS, LOAN, MONTH
@@ -82,6 +82,18 @@ SELECT sk_id_curr, count(*) AS n_rows, avg({known("COLUMNS('^(days|cnt|amt)_')")
 FROM bureau_credits GROUP BY sk_id_curr"""
 
 
+def usual_loan_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent status and days past due over all statements of each shop or cash loan."""
+    statements = read_table(spark, data_dir, "pos_balances")
+    return group_mode(statements, [LOAN], ["name_contract_status", "sk_dpd", "sk_dpd_def"])
+
+
+USUAL_LOAN_STATEMENT_SQL = f"""
+SELECT sk_id_prev, {mode("name_contract_status")} AS name_contract_status,
+       {mode("sk_dpd")} AS sk_dpd, {mode("sk_dpd_def")} AS sk_dpd_def
+FROM pos_balances GROUP BY sk_id_prev"""
+
+
 def collapse_cards_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statements of each card as one typical row: modes of ints and text, means of doubles."""
     statements = read_table(spark, data_dir, "card_balances").drop(APPLICANT, MONTH)

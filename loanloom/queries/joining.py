@@ -1,12 +1,15 @@
-"""Parents beside their children, and parents without any."""
+"""Tables side by side, one after the other, and filtered by each other's keys."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanloom.operators.columns import suffix_collisions
+from loanloom.operators.collapse import split_duplicated
+from loanloom.operators.columns import per_table, suffix_collisions
 from loanloom.operators.joins import attach, join_children, without_children
 from loanloom.plans.features import latest_statements, tag_loan_table
 from loanloom.plans.lender import (
     APPLICANT,
+    CREDIT,
     DECISION_DAY,
     LABEL,
     LOAN,
@@ -20,6 +23,8 @@ from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import read_table, read_tables
 from loanloom.threads import in_parallel
 
+CREDIT_COLUMNS = (APPLICANT, CREDIT, "credit_active", "days_credit", "amt_credit_sum")
+
 
 def applicants_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants with neither an outside credit nor an earlier application."""
@@ -36,6 +41,45 @@ ANTI JOIN bureau_credits USING (sk_id_curr)
 ANTI JOIN prior_applications USING (sk_id_curr)"""
 
 
+def _split_credits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    credits = read_table(spark, data_dir, "bureau_credits")
+    known = credits.where(F.col(APPLICANT).isNotNull()).select(*CREDIT_COLUMNS)
+    return split_duplicated(known, [APPLICANT])
+
+
+def credits_of_repeat_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside credit rows of applicants who have several, and so must be collapsed."""
+    several, _ = _split_credits(spark, data_dir)
+    return several
+
+
+REPEAT_BORROWER_CREDITS_SQL = f"""
+SELECT {", ".join(CREDIT_COLUMNS)} FROM bureau_credits
+QUALIFY count(sk_id_curr) OVER (PARTITION BY sk_id_curr) > 1"""
+
+
+def only_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside credit rows that are their applicant's only one."""
+    _, alone = _split_credits(spark, data_dir)
+    return alone
+
+
+ONLY_CREDITS_SQL = f"""
+SELECT {", ".join(CREDIT_COLUMNS)} FROM bureau_credits
+QUALIFY count(sk_id_curr) OVER (PARTITION BY sk_id_curr) = 1"""
+
+
+def all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan and card statements as one table, matched by column name, repeats included."""
+    return per_table(read_tables(spark, data_dir, STATEMENT_TABLES), lambda table: table)
+
+
+ALL_STATEMENTS_SQL = """
+SELECT 'pos_balances' AS table_name, * FROM pos_balances
+UNION ALL BY NAME
+SELECT 'card_balances' AS table_name, * FROM card_balances"""
+
+
 def application_prior_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application beside its earlier ones, whose same-named columns end in _prev."""
     names = ("applications", "prior_applications")

@@ -79,7 +79,7 @@ GROUP BY a.sk_id_curr"""
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column in each delivered file, to find files that would change the schema."""
+    """The type of each column in each delivered file, to find files that change the schema."""
     lines = read_table(spark, data_dir, "payment_file_lines")
     return infer_column_types(lines, PAYMENT_SCHEMA.names, by=["file_name"])
 

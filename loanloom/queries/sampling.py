@@ -1,4 +1,4 @@
-"""Class balance, splits and the sampling stage."""
+"""Class balance, splits, and the sampling stage with the CSV folders that it reads and writes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from loanloom.operators import sampling
 from loanloom.plans.lender import APPLICANT, LABEL
 from loanloom.plans.stages import sampling_stage
 from loanloom.queries.shared_sql import draw, oversampled
+from loanloom.sources.csv_files import read_csv, write_csv
 from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.stage_folder import StageFolder
 from loanloom.sources.tables import read_table
@@ -112,3 +113,13 @@ def csv_stage_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNCHANGED_APPLICATIONS_SQL = "SELECT * FROM applications"
+
+
+def csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside credits, read back from plain CSV files that come without a schema."""
+    folder = f"{scratch_folder(spark, 'plain-csv')}/bureau_credits"
+    write_csv(read_table(spark, data_dir, "bureau_credits"), folder)
+    return read_csv(spark, folder)
+
+
+UNCHANGED_CREDITS_SQL = "SELECT * FROM bureau_credits"

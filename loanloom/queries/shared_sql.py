@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that the statements of several queries have in common."""
 
 IS_LATE = "coalesce(days_entry_payment > days_instalment, false)"
-IS_SHORT = "coalesce(amt_instalment > amt_payment AND NOT isnan(amt_instalment), false)"
+IS_SHORT = "coalesce(amt_instalment > amt_payment AND amt_instalment::TEXT NOT LIKE '%nan', false)"
 COUNT_MISSED = f"count(*) FILTER ({IS_LATE} OR {IS_SHORT})"
 
 CONFUSION_COUNTS = """
@@ -34,8 +34,8 @@ HOLDS_NO_DATA = f"line_text IN ('', '{','.join(PAYMENT_TYPES)}')"
 
 
 def known(column: str) -> str:
-    """The column with NaN as null."""
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
+    """The column with NaN as null. From Parquet statistics, DuckDB may fold isnan to false."""
+    return f"CASE WHEN {column}::TEXT NOT LIKE '%nan' THEN {column} END"
 
 
 def mode(value: str) -> str:
@@ -80,7 +80,7 @@ def oversampled(rows: str) -> str:
 def spells(text: str, number_type: str) -> str:
     """Whether the text is a plain number of the type."""
     pattern = r"-?[0-9]+(\.[0-9]+)?" if number_type == "DOUBLE" else "-?[0-9]+"
-    return f"(regexp_full_match({text}, '{pattern}') AND try_cast({text} AS {number_type}) NOT NULL)"
+    return f"({text} SIMILAR TO '{pattern}' AND try_cast({text} AS {number_type}) IS NOT NULL)"
 
 
 _FIELDS = [(f"fields[{n}]", *column) for n, column in enumerate(PAYMENT_TYPES.items(), start=1)]
