@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.ml.classification import Classifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.learning.classifiers import Model, new_estimator, without_summary
@@ -21,13 +21,19 @@ from loanloom.operators.sampling import (
 )
 from loanloom.sources.scratch import checkpoint
 
-# A fit makes up to a few hundred passes, so partitions are sized by their work (about 32 MB of
-# feature values), and not by the input's files or the session's shuffle setting.
-VALUES_PER_PARTITION = 4_000_000
+# A fit makes up to a few hundred passes, so partitions are sized by their work and not by the
+# input's files: one per core, but none under 8 MB or over 64 MB of feature values.
+MIN_PARTITION_VALUES = 1_000_000
+MAX_PARTITION_VALUES = 8_000_000
 # Declares the label binary, which spares each fit a pass to find the number of classes.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def _partitions(spark: SparkSession, values: int) -> int:
+    cores = min(spark.sparkContext.defaultParallelism, math.ceil(values / MIN_PARTITION_VALUES))
+    return max(1, cores, math.ceil(values / MAX_PARTITION_VALUES))
+
+
 class Examples:
     """The rows with label 0 or 1, as cached vectors. Use it in a ``with`` block.
 
@@ -51,10 +57,11 @@ class Examples:
             rows = undersample(rows, label, seed, [id_col])
         self.counts = stored = count_classes(rows, label)
         if sampling == "oversample":
-            weight, self.counts = stored.require_both().copies(label), stored.oversampled()
+            self.counts = stored.require_both().oversampled()
+            weight = F.when(F.col(label) == 1, stored.positive_copies).otherwise(1)
 
         self.features = tuple(features)
-        self.partitions = max(1, math.ceil(stored.total * len(features) / VALUES_PER_PARTITION))
+        self.partitions = _partitions(rows.sparkSession, stored.total * len(features))
         placed = rows.repartition(self.partitions, id_col).sortWithinPartitions(id_col)
         self.vectors = assemble(placed, features).select(
             F.col(label).cast("double").alias("label", metadata=BINARY_LABEL),

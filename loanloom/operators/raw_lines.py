@@ -6,14 +6,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
-from loanloom.functions.text import parse_number
+from loanloom.functions.text import DECIMAL_NUMBER, parse_number
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
 # From the narrowest: each type holds every value of the ones before it.
-NUMBER_TYPES = (IntegerType(), LongType(), DoubleType())
+TYPE_NAMES = ("int", "bigint", "double", "string")
 
 
 def _holds_no_data(text: str, columns: Sequence[str]) -> Column:
@@ -66,18 +66,19 @@ def infer_column_types(
         .select(*by, F.posexplode("_fields").alias("position", "field"))
     )
     field = F.col("field")
-    fits = [
-        F.when(parse_number(field, number_type).isNotNull(), width)
-        for width, number_type in enumerate(NUMBER_TYPES)
-    ]
-    text_width = F.lit(len(NUMBER_TYPES))
-    widest = F.coalesce(F.max(F.when(field != "", F.coalesce(*fits, text_width))), text_width)
-    type_names = F.lit([number_type.simpleString() for number_type in NUMBER_TYPES] + ["string"])
+    # A cast that overflows is slow, so whether a number fits an int is told from its bigint.
+    whole = parse_number(field, LongType())
+    width = F.coalesce(
+        (~whole.between(-(2**31), 2**31 - 1)).cast("int"),
+        F.when(field.rlike(DECIMAL_NUMBER), TYPE_NAMES.index("double")),
+        F.when(field != "", TYPE_NAMES.index("string")),
+    )
+    widest = F.coalesce(F.max(width), F.lit(TYPE_NAMES.index("string")))
     return (
         fields.groupBy(*by, "position")
         .agg(
             F.get(F.lit(list(columns)), "position").alias("column_name"),
-            F.get(type_names, widest).alias("inferred_type"),
+            F.get(F.lit(list(TYPE_NAMES)), widest).alias("inferred_type"),
             F.count_if(field != "").alias("n_values"),
             F.count_if(field == "").alias("n_empty"),
         )

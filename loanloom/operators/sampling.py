@@ -1,17 +1,19 @@
-"""Splitting labelled rows and rebalancing their two classes. No row is shuffled."""
+"""Splitting labelled rows and rebalancing their two classes."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import hash_draw
 
 METHODS = ("none", "undersample", "oversample")
 TRAIN_AND_TEST = (0.8, 0.2)
+# The most copies of one row that oversampling leaves to the task that reads the row.
+COPIES_PER_BLOCK = 1000
 
 
 class MissingClassError(ValueError):
@@ -40,16 +42,14 @@ class ClassCounts:
             )
         return self
 
-    def copies(self, label: str) -> Column:
-        """How often a row appears when oversampled: negatives once, positives at least once."""
-        return F.when(F.col(label) == 1, self._positive_copies()).otherwise(1)
+    @property
+    def positive_copies(self) -> int:
+        """How often each positive appears after oversampling."""
+        return max(1, self.negatives // self.positives)
 
     def oversampled(self) -> "ClassCounts":
         """The counts after oversampling."""
-        return ClassCounts(self.positives * self._positive_copies(), self.negatives)
-
-    def _positive_copies(self) -> int:
-        return max(1, self.negatives // self.positives)
+        return ClassCounts(self.positives * self.positive_copies, self.negatives)
 
 
 def labelled(df: DataFrame, label: str) -> DataFrame:
@@ -66,11 +66,11 @@ def count_classes(df: DataFrame, label: str) -> ClassCounts:
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
     """One row per label with n_rows; for 0 and 1, class_ratio is the other class over this one."""
-    counts = count_classes(df, label)
-    other = F.when(F.col(label) == 1, counts.negatives).when(F.col(label) == 0, counts.positives)
-    return df.groupBy(label).agg(
-        F.count("*").alias("n_rows"), (other / F.count("*")).alias("class_ratio")
-    )
+    is_class, n_rows = F.col(label).isin(0, 1), F.col("n_rows")
+    # The two classes' counts share a window; every other label's count is alone in its own.
+    both = F.sum(n_rows).over(Window.partitionBy(F.when(is_class, 0).otherwise(F.col(label))))
+    counts = df.groupBy(label).agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("class_ratio", F.when(is_class, (both - n_rows) / n_rows))
 
 
 def replicate_rows(df: DataFrame, times: Column | int, copy_no: str | None = None) -> DataFrame:
@@ -80,6 +80,27 @@ def replicate_rows(df: DataFrame, times: Column | int, copy_no: str | None = Non
     return copies.drop("_copy_no", "_copy")
 
 
+def _repeat_where(df: DataFrame, chosen: Column, times: int, copy_no: str | None) -> DataFrame:
+    """Emit the chosen rows ``times`` times, and the others once.
+
+    The copies of a very rare class would all come from the few tasks that hold its rows, so they
+    are cut into blocks that are spread over the cluster first.
+    """
+    if times <= COPIES_PER_BLOCK:
+        return replicate_rows(df, F.when(chosen, times).otherwise(1), copy_no)
+    number, first = copy_no or "_copy_no", F.col("_first")
+    starts = F.sequence(F.lit(0), F.lit(times - 1), F.lit(COPIES_PER_BLOCK))
+    block = F.sequence(first, F.least(first + COPIES_PER_BLOCK, F.lit(times)) - 1)
+    copies = (
+        df.where(chosen)
+        .withColumn("_first", F.explode(starts))
+        .repartition(df.sparkSession.sparkContext.defaultParallelism)
+        .withColumn(number, F.explode(block))
+        .drop("_first")
+    )
+    return copies.unionByName(df.where(~chosen).withColumn(number, F.lit(0))).drop("_copy_no")
+
+
 def oversample(
     df: DataFrame, label: str, copy_no: str | None = None, counts: ClassCounts | None = None
 ) -> DataFrame:
@@ -88,7 +109,7 @@ def oversample(
     Passing the table's ``counts`` saves the pass that counts them.
     """
     counts = (counts or count_classes(df, label)).require_both()
-    return replicate_rows(labelled(df, label), counts.copies(label), copy_no)
+    return _repeat_where(labelled(df, label), F.col(label) == 1, counts.positive_copies, copy_no)
 
 
 def undersample(
@@ -171,4 +192,4 @@ def split_then_oversample(
     sides = with_split_name(labelled(df, label), id_cols, seed)
     trains = F.col("split_name") == "train"
     counts = count_classes(sides.where(trains), label).require_both()
-    return replicate_rows(sides, F.when(trains, counts.copies(label)).otherwise(1))
+    return _repeat_where(sides, trains & (F.col(label) == 1), counts.positive_copies, None)

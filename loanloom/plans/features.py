@@ -4,7 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
+from loanloom.functions.values import named
 from loanloom.operators.columns import columns_of, row_sum, suffix_collisions, tag_columns
 from loanloom.operators.encode import CODE_SUFFIX, index_strings
 from loanloom.operators.history import latest_per_key
@@ -98,12 +100,17 @@ def latest_statements(name: str, tagged: DataFrame) -> DataFrame:
 
 
 def _clean(tables: Tables) -> list[Features]:
-    """Prune and code each table on its own, judging by its whole history."""
+    """Prune and code each table on its own, judging by its whole history.
+
+    Whatever is not a number counts as a category.
+    """
     months = [MONTH + suffix for suffix in LOAN_TABLE_SUFFIXES.values()]
 
     def clean(name: str) -> Features:
         dense = prune_null_columns(tables[name], keep=[*STRUCTURAL, *months, DOCUMENT_COUNT])
-        coded, dictionary = index_strings(dense)
+        categories = columns_of(dense, exclude=[*columns_of(dense, NumericType), *IDS, LABEL])
+        as_text = dense.withColumns({column: named(column).cast("string") for column in categories})
+        coded, dictionary = index_strings(as_text, categories)
         codes = [column + CODE_SUFFIX for column in dictionary.columns]
         features = columns_of(coded, exclude=[*IDS, LABEL])
         return Features(coded, {column: Origin(name, column in codes) for column in features})

@@ -9,7 +9,7 @@ from loanloom.operators.collapse import count_where, group_mean, group_mode
 from loanloom.operators.history import latest_per_key
 from loanloom.operators.raw_lines import ACCEPTED, SKIPPED, judge_lines
 from loanloom.plans.lender import APPLICANT, DECISION_DAY, LOAN, MISSED_PAYMENTS
-from loanloom.sources.scratch import write_table
+from loanloom.sources.scratch import materialize, write_table
 from loanloom.threads import in_parallel
 
 PAYMENT_SCHEMA = (
@@ -46,10 +46,10 @@ def latest_loan_summary(
 ) -> DataFrame:
     """Per application, over its latest earlier applications: their number, their mean amount
     and their most frequent count of missed payments. What is unknown is 0."""
-    latest = latest_applications(prior_applications.dropna(subset=APPLICANT))
-    amounts = group_mean(latest, [APPLICANT], ["amt_credit"], count_as="n_latest")
-    counted = latest.join(missed_per_loan(payments), LOAN)
-    missed = group_mode(counted, [APPLICANT], [MISSED_PAYMENTS])
+    loans = latest_applications(prior_applications).select(APPLICANT, LOAN, "amt_credit")
+    loans = materialize(loans.join(missed_per_loan(payments), LOAN, "left").drop(LOAN))
+    amounts = group_mean(loans, [APPLICANT], ["amt_credit"], count_as="n_latest")
+    missed = group_mode(loans, [APPLICANT], [MISSED_PAYMENTS])
     return (
         applications.select(APPLICANT)
         .join(amounts.withColumnRenamed("amt_credit", "amt_credit_prev"), APPLICANT, "left")

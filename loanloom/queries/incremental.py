@@ -9,7 +9,7 @@ from loanloom.queries.payments import PAYMENT_HISTORY_TABLES
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.tables import read_table, read_tables
-from loanloom.streaming.replay import deliveries
+from loanloom.streaming.replay import write_deliveries
 
 _ALL_PAYMENTS = f"""{sql.JUDGED_LINES},
 all_payments AS (
@@ -45,9 +45,9 @@ def latest_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         LOAN, MONTH, "amt_balance", "amt_credit_limit", "name_contract_status", "sk_dpd"
     )
     table = KeyedTable(spark, scratch_folder(spark, "card-statements"), [LOAN], statements.schema)
-    batches = list(enumerate(deliveries(statements, by=statements.columns)))
-    for number, rows in [*batches, batches[0]]:
-        upsert_latest(table, rows, MONTH, f"batch-{number}")
+    batches = write_deliveries(statements, by=statements.columns)
+    for path in batches + batches[:1]:
+        upsert_latest(table, spark.read.schema(statements.schema).parquet(path), MONTH, batch=path)
     return table.read()
 
 

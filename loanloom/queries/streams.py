@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.plans.lender import APPLICANT, LOAN, MONTH
+from loanloom.plans.lender import APPLICANT
 from loanloom.queries import shared_sql as sql
 from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.tables import read_table
@@ -16,8 +16,7 @@ from loanloom.streaming.totals import ConfusionTotals, DropTotals, PaymentTotals
 def stream_missed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's payment counts after all payments have streamed in."""
     job = PaymentTotals(spark, scratch_folder(spark, "payment-totals"))
-    payments = read_table(spark, data_dir, "installment_payments")
-    return replay_rows(job, payments, by=[LOAN, "days_entry_payment"])
+    return replay_rows(job, read_table(spark, data_dir, "installment_payments"))
 
 
 PAYMENT_TOTALS_SQL = f"""
@@ -29,10 +28,7 @@ FROM installment_payments GROUP BY sk_id_prev"""
 def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's collapsed latest statement after all statements have streamed in."""
     job = LatestBalances(spark, scratch_folder(spark, "latest-balances"))
-    statements = read_table(spark, data_dir, "pos_balances").select(
-        LOAN, MONTH, "sk_dpd", "cnt_instalment_future"
-    )
-    return replay_rows(job, statements, by=statements.columns)
+    return replay_rows(job, read_table(spark, data_dir, "pos_balances"))
 
 
 LATEST_BALANCES_SQL = f"""
@@ -64,7 +60,7 @@ def stream_encode_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ApplicationEncoder(spark, scratch_folder(spark, "encoded-applications"))
     job.learn(applications, read_table(spark, data_dir, "bureau_credits"), categories + numbers)
     codes = [f"{name}_indexed" for name in categories]
-    encoded = replay_rows(job, applications, by=[APPLICANT])
+    encoded = replay_rows(job, applications)
     return encoded.select(APPLICANT, *codes, *numbers, "days_credit")
 
 
@@ -84,7 +80,7 @@ FROM applications"""
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts and F1 after all its predictions have streamed in."""
     job = ConfusionTotals(spark, scratch_folder(spark, "confusion-totals"))
-    return replay_rows(job, read_table(spark, data_dir, "prediction_log"), by=[APPLICANT, "run_id"])
+    return replay_rows(job, read_table(spark, data_dir, "prediction_log"))
 
 
 CONFUSION_TOTALS_SQL = f"""
@@ -95,7 +91,7 @@ FROM prediction_log GROUP BY model_name"""
 def stream_drop_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally of dropped features after the whole log has streamed in."""
     job = DropTotals(spark, scratch_folder(spark, "drop-totals"))
-    return replay_rows(job, read_table(spark, data_dir, "drop_log"), by=["line_id"])
+    return replay_rows(job, read_table(spark, data_dir, "drop_log"))
 
 
 DROP_TOTALS_SQL = f"""

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def holds(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether ``path`` is ``folder`` or lies somewhere below it."""
     outer, inner = (
@@ -40,6 +46,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    system, location = _resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Make a new folder that is removed when the application ends."""
     system, location = _resolve(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from loanloom.operators.columns import union_all
 from loanloom.operators.joins import same_keys, with_keys_in
 from loanloom.sources import files
-from loanloom.sources.scratch import write_table
+from loanloom.sources.scratch import materialize, write_table
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class KeyedTable:
             return False
         base, number = commit["base"], len(commit["batches"])
         if number - base >= self.compact_every:
-            rows = self._overlay([*map(self._rows, range(base, number)), rows])
+            rows = self._overlay([*map(self._rows, range(base, number)), materialize(rows)])
             base = number
         write_table(rows, self._folder(number))
         commit = {"base": base, "batches": [*commit["batches"], batch]}

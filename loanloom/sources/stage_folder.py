@@ -21,12 +21,19 @@ class StageFolder:
     spark: SparkSession
     path: str
 
-    def write(self, df: DataFrame, made_from: dict | None = None) -> None:
-        """Replace the folder's content. ``made_from`` names the inputs and settings behind it."""
+    def write(
+        self, df: DataFrame, made_from: dict | None = None, report: dict | None = None
+    ) -> None:
+        """Replace the folder's content.
+
+        ``made_from`` names the inputs and settings behind it, and ``report`` holds any figures
+        that the stage wants kept with it.
+        """
         write_csv(df, self.path)
         manifest = {
             "version": uuid.uuid4().hex,
             "made_from": made_from,
+            "report": report,
             "bytes": files.size_in_bytes(self.spark, self.path),
             "schema": df.schema.jsonValue(),
         }
@@ -36,6 +43,8 @@ class StageFolder:
         """Read all files as one table. Types are inferred only if other tools wrote them."""
         manifest = self._manifest()
         if manifest is None:
+            if self._is_uncommitted():
+                raise OSError(f"{self.path} holds the files of a write that did not finish")
             return read_csv(self.spark, self.path, multiline=multiline)
         if not self._is_whole(manifest):
             raise OSError(f"{self.path} has lost or gained data since it was written")
@@ -52,6 +61,11 @@ class StageFolder:
         manifest = self._manifest()
         return manifest and manifest["version"]
 
+    def report(self) -> dict | None:
+        """The figures that the stage wrote with the folder."""
+        manifest = self._manifest()
+        return manifest and manifest["report"]
+
     @property
     def _manifest_path(self) -> str:
         return f"{self.path}/_manifest.json"
@@ -59,6 +73,11 @@ class StageFolder:
     def _manifest(self) -> dict | None:
         return files.read_json(self.spark, self._manifest_path)
 
+    def _is_uncommitted(self) -> bool:
+        if files.matches_any(self.spark, f"{self.path}/_SUCCESS"):
+            return False
+        return files.matches_any(self.spark, self.path + "/{_temporary,part-*}")
+
     def _is_whole(self, manifest: dict) -> bool:
         own_size = files.size_in_bytes(self.spark, self._manifest_path)
         return files.size_in_bytes(self.spark, self.path) - own_size == manifest["bytes"]

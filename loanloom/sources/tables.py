@@ -30,17 +30,25 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds no table {name}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    stored_as: str | None = None,
+    multiline: bool = True,
+) -> DataFrame:
     """Read one table, with its column names in lower case.
 
-    Jobs go over a table several times, a few columns at a time. CSV is therefore parsed once,
-    into a columnar scratch table. ``multiline`` is as in ``read_csv``.
+    Jobs go over a descriptive table several times, a few columns at a time, so its CSV is parsed
+    once into a columnar scratch table. ``multiline`` is as in ``read_csv``.
     """
-    path = find_table(spark, folder, name)
+    path = find_table(spark, folder, stored_as or name)
     if path.endswith(".parquet"):
         table = spark.read.parquet(path)
     else:
-        table = materialize(StageFolder(spark, path).read(multiline))
+        table = StageFolder(spark, path).read(multiline)
+        if name in DESCRIPTIVE_TABLES:
+            table = materialize(table)
     return table.toDF(*(column.lower() for column in table.columns))
 
 
@@ -52,9 +60,11 @@ def read_tables(
     multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Read several tables by name. ``stored_as`` gives the file names that differ from those."""
-    stored = [(stored_as or {}).get(name, name) for name in names]
-    tables = in_parallel(spark, lambda name: read_table(spark, folder, name, multiline), stored)
-    return dict(zip(names, tables))
+
+    def read(name: str) -> DataFrame:
+        return read_table(spark, folder, name, (stored_as or {}).get(name), multiline)
+
+    return dict(zip(names, in_parallel(spark, read, names)))
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:

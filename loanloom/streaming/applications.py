@@ -50,5 +50,7 @@ class ApplicationEncoder(StreamJob):
 
     def _encode(self, applications: DataFrame) -> DataFrame:
         preprocessor, history = self._learned
+        # Narrowed to the batch first, so that a small batch does not shuffle the whole history.
+        history = history.join(applications.select(APPLICANT), APPLICANT, "left_semi")
         encoded = preprocessor.transform(applications).join(history, APPLICANT, "left")
         return encoded.fillna(0, subset="days_credit")

@@ -8,6 +8,7 @@ from loanloom.operators.columns import union_all
 from loanloom.operators.history import latest_per_key
 from loanloom.plans.lender import LOAN, MONTH
 from loanloom.sources.keyed_table import KeyedTable
+from loanloom.sources.scratch import write_table
 from loanloom.streaming.job import StreamJob
 
 DAYS_PAST_DUE = "sk_dpd"
@@ -39,26 +40,24 @@ class LatestBalances(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         name = str(batch_id)
-        dated = batch.where(F.col(MONTH).isNotNull())
-        left = present(batch.schema[INSTALMENTS_LEFT])
-        figures = {"n_rows": F.lit(1), "left_sum": left, "left_count": left.isNotNull().cast("int")}
-        arriving = dated.select(*TALLY_KEYS, *(v.alias(figure) for figure, v in figures.items()))
-        tallies = (
-            union_all([self.tallies.read(only=dated), arriving])
-            .groupBy(*TALLY_KEYS)
-            .agg(*(F.sum(figure).alias(figure) for figure in figures))
-            .persist()
-        )
-        try:
-            self.tallies.upsert(latest_per_key(tallies, [LOAN], [MONTH]), name)
-        finally:
-            tallies.unpersist()
+        if name not in self.tallies.batches():
+            merged = _add_up(self.tallies.read(only=batch), batch.where(F.col(MONTH).isNotNull()))
+            merged = write_table(merged, f"{self.folder}/merging")
+            self.tallies.upsert(latest_per_key(merged, [LOAN], [MONTH]), name)
         self.current.upsert(_collapse(self.tallies.written_by([name])), name)
 
     def result(self) -> DataFrame:
         return self.current.read()
 
 
+def _add_up(tallies: DataFrame, statements: DataFrame) -> DataFrame:
+    left = present(statements.schema[INSTALMENTS_LEFT])
+    figures = {"n_rows": F.lit(1), "left_sum": left, "left_count": left.isNotNull().cast("int")}
+    arriving = statements.select(*TALLY_KEYS, *(v.alias(name) for name, v in figures.items()))
+    totals = (F.sum(name).alias(name) for name in figures)
+    return union_all([tallies, arriving]).groupBy(*TALLY_KEYS).agg(*totals)
+
+
 def _collapse(tallies: DataFrame) -> DataFrame:
     days = F.col(DAYS_PAST_DUE)
     commonest = F.min(F.when(days.isNotNull(), F.struct(-F.col("n_rows"), days)))

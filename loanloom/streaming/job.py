@@ -1,7 +1,7 @@
 """What all streaming jobs share: stored progress and output that takes each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,12 @@ from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.scratch import write_table
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB and not on the heap, of which each batch uploads only what it has changed.
+STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -65,6 +70,7 @@ class RunningTotals(StreamJob):
 
     key: str
     schema: str
+    state_settings: Mapping[str, str] = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -75,7 +81,7 @@ class RunningTotals(StreamJob):
         """The totals per key."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with _state_on_disk(stream.sparkSession):
+        with _defaults(stream.sparkSession, self.state_settings):
             return super().start(self.aggregate(stream), every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -88,13 +94,13 @@ class RunningTotals(StreamJob):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with their state in RocksDB, not on the heap, unless the session chooses."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session has left unset."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in missing:
+            spark.conf.unset(name)

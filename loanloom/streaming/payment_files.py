@@ -18,12 +18,13 @@ ACCOUNT_FIGURES = ("n_lines", "n_skipped", "n_accepted", "n_rejected", "n_missed
 ACCOUNT_SCHEMA = ", ".join(["file_name string", *(f"{name} bigint" for name in ACCOUNT_FIGURES)])
 
 
-def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
+def watch_files(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
     """A stream of the file_name and line_text of the text files that land below ``inbox``.
 
-    A file may also arrive in parts, as Spark writes it: a folder called file_name=NAME.
+    A file may also arrive in parts, as Spark writes it: a folder called file_name=NAME. Without
+    ``line_end``, a carriage return, a line feed or both end a line.
     """
-    lines = spark.readStream.text(inbox, recursiveFileLookup=True)
+    lines = spark.readStream.text(inbox, lineSep=line_end, recursiveFileLookup=True)
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
     # Spark escapes a value to name the folder, and escapes the whole path again to report it.
     in_parts = F.when(folder != "", unescape_path(unescape_path(folder)))

@@ -1,10 +1,11 @@
-"""Feeding a stored table to a streaming job, to backfill it or to check it against a batch job."""
+"""Feeding a stored table to a job in deliveries, to backfill it or to check it against a batch."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.operators.sampling import split
+from loanloom.sources import files
 from loanloom.sources.scratch import scratch_folder
 from loanloom.streaming.job import StreamJob
 from loanloom.streaming.payment_files import watch_files
@@ -12,37 +13,37 @@ from loanloom.streaming.payment_files import watch_files
 DELIVERIES = 3
 
 
-def deliveries(table: DataFrame, by: list[str], count: int = DELIVERIES) -> list[DataFrame]:
-    """Cut a table into parts that together hold every row, in no order of time.
+def write_deliveries(
+    table: DataFrame, by: Sequence[str], file_format: str = "parquet", folders: Sequence[str] = ()
+) -> list[str]:
+    """Write all rows, in one pass, as several folders in no order of time; return their paths.
 
-    Rows that are equal in ``by`` arrive together.
+    Rows that are equal in ``by`` arrive together. ``folders`` names columns to make subfolders of.
     """
-    return split(table, [1] * count, id_cols=by)
+    spark = table.sparkSession
+    path = f"{scratch_folder(spark, 'deliveries')}/waiting"
+    numbered = table.withColumn("delivery", F.pmod(F.xxhash64(*by), DELIVERIES))
+    numbered.write.partitionBy("delivery", *folders).format(file_format).save(path)
+    return [f"{path}/{n}" for n in files.list_names(spark, path) if n.startswith("delivery=")]
 
 
-def replay_rows(job: StreamJob, table: DataFrame, by: list[str]) -> DataFrame:
+def replay_rows(job: StreamJob, table: DataFrame) -> DataFrame:
     """Deliver ``table`` as Parquet files, and return the job's result."""
     inbox = scratch_folder(job.spark, "inbox")
-    stream = job.spark.readStream.schema(table.schema).parquet(inbox)
-    return _replay(job, stream, deliveries(table, by), lambda w: w.parquet(inbox))
+    stream = job.spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    return _replay(job, stream, write_deliveries(table, table.columns), inbox)
 
 
 def replay_files(job: StreamJob, lines: DataFrame) -> DataFrame:
     """Deliver the lines as text files, each file_name at once, and return the job's result."""
-    inbox = scratch_folder(job.spark, "inbox")
-    parts = deliveries(lines.select("file_name", "line_text"), by=["file_name"])
-    stream = watch_files(job.spark, inbox)
-    return _replay(job, stream, parts, lambda w: w.partitionBy("file_name").text(inbox))
+    inbox, per_file = scratch_folder(job.spark, "inbox"), ["file_name"]
+    deliveries = write_deliveries(lines.select(*per_file, "line_text"), per_file, "text", per_file)
+    return _replay(job, watch_files(job.spark, inbox, line_end="\n"), deliveries, inbox)
 
 
-def _replay(
-    job: StreamJob,
-    stream: DataFrame,
-    parts: list[DataFrame],
-    land: Callable[[DataFrameWriter], None],
-) -> DataFrame:
+def _replay(job: StreamJob, stream: DataFrame, deliveries: list[str], inbox: str) -> DataFrame:
     """The job stops after each delivery, and takes up the next from its stored progress."""
-    for part in parts:
-        land(part.write.mode("append"))
+    for number, delivery in enumerate(deliveries):
+        files.move(job.spark, delivery, f"{inbox}/{number}")
         job.start(stream).awaitTermination()
     return job.result()

@@ -27,6 +27,8 @@ class ConfusionTotals(RunningTotals):
     schema = (
         "model_name string, n_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, f1 double"
     )
+    # One row per model fits on the heap.
+    state_settings = {}
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         scores = binary_metrics(stream, by=[self.key])

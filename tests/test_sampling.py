@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.operators.sampling import (
     MissingClassError,
@@ -45,6 +46,15 @@ def test_oversampling_rounds_down_but_keeps_every_positive(classes, given, expec
     assert sizes(oversample(classes(*given), "y")) == expected
 
 
+def test_the_copies_of_a_very_rare_class_come_from_several_tasks(spark):
+    rows = spark.range(50_502).withColumn("y", (F.col("id") == 0).cast("int"))
+    copies = oversample(rows, "y", copy_no="copy")
+    assert sizes(copies) == (50_501, 50_501, 0)
+    positives = copies.withColumn("task", F.spark_partition_id()).where("y = 1").collect()
+    assert sorted(row.copy for row in positives) == list(range(50_501))
+    assert len({row.task for row in positives}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("id_cols", [["id"], None])
 def test_undersampling_keeps_about_as_many_negatives_as_positives(classes, id_cols):
     positives, negatives, others = sizes(undersample(classes(300, 2700), "y", id_cols=id_cols))

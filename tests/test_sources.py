@@ -56,6 +56,15 @@ def test_only_a_whole_folder_is_finished(spark, table, tmp_path):
         folder.read()
 
 
+def test_the_files_of_an_unfinished_write_are_not_read(spark, tmp_path):
+    (tmp_path / "part-00000.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(OSError, match="did not finish"):
+        StageFolder(spark, str(tmp_path)).read()
+    (tmp_path / "_SUCCESS").touch()
+    for path in (tmp_path, tmp_path / "*"):
+        assert_rows(StageFolder(spark, str(path)).read(), [(1, 2)])
+
+
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n"])
 def test_a_wrong_header_or_value_is_an_error(spark, tmp_path, content):
     (tmp_path / "rows.csv").write_text(content)

@@ -74,6 +74,7 @@ def test_a_restart_keeps_finished_stages_and_replaces_the_rest(
         prepare_training_data(spark, small_dir, str(tmp_path))
     built = StageFolder(spark, str(tmp_path / "features"))
     first_build = built.version()
+    assert built.report()["amt_income"]["rule"] == "mean"
 
     sampled = prepare_training_data(spark, small_dir, str(tmp_path))
     first_sample = sampled.version()

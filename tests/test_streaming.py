@@ -1,5 +1,7 @@
 """Streams that die at the worst moment: after a batch is stored, before Spark records it."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -42,8 +44,10 @@ def deliver(spark, table, tmp_path):
     return feed
 
 
-def test_running_totals_count_no_row_twice(spark, deliver, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_running_totals_count_no_row_twice(spark, deliver, tmp_path, compact_every):
     job = ConfusionTotals(spark, str(tmp_path / "job"))
+    job.table = replace(job.table, compact_every=compact_every)
     schema = "model_name string, label int, prediction int"
     deliver(job, schema, [("a", 1, 1), ("b", 0, 0)], [("a", 0, 1)], [("a", 1, 0)])
     assert_rows(job.result(), [("a", 3, 1, 1, 1, 0, 0.5), ("b", 1, 0, 0, 0, 1, 0.0)])
