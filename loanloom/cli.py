@@ -36,7 +36,7 @@ BAR_WIDTH = 40
 
 def features(spark: SparkSession, args: Arguments) -> None:
     """Build the feature table from the folder of the seven tables."""
-    feature_stage(spark, args.input, args.output, dict(args.table), args.multiline)
+    feature_stage(spark, args.input, args.output, dict(args.table))
 
 
 def sample(spark: SparkSession, args: Arguments) -> None:
@@ -46,9 +46,8 @@ def sample(spark: SparkSession, args: Arguments) -> None:
 
 def prepare(spark: SparkSession, args: Arguments) -> None:
     """Build the feature table and rebalance it; run again, it keeps what was finished."""
-    prepare_training_data(
-        spark, args.input, args.output, args.sampling, args.seed, dict(args.table), args.multiline
-    )
+    stored_as = dict(args.table)
+    prepare_training_data(spark, args.input, args.output, args.sampling, args.seed, stored_as)
 
 
 def select(spark: SparkSession, args: Arguments) -> None:
@@ -69,8 +68,8 @@ def tally(spark: SparkSession, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run every stage, from the seven tables to scores on untouched rows."""
-    options, tables = _selection_options(args), (dict(args.table), args.multiline)
-    result = run_all_stages(spark, args.input, args.output, options, *tables, args.resume)
+    options, stored_as = _selection_options(args), dict(args.table)
+    result = run_all_stages(spark, args.input, args.output, options, stored_as, args.resume)
     result.show(truncate=False, vertical=True)
 
 
@@ -150,12 +149,6 @@ def _table_options(command: argparse.ArgumentParser) -> None:
         metavar="TABLE=FILE",
         help="the file or folder of a table that is not stored under its own name",
     )
-    command.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no CSV field holds a line break, so a large file can be read by many tasks",
-    )
 
 
 def _column_options(command: argparse.ArgumentParser) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.values import named
 from loanloom.learning.vectors import FEATURES, assemble
+from loanloom.sources import files
 
 # Each is used with MLlib's default settings.
 ESTIMATORS = {
@@ -90,7 +91,9 @@ class Model:
     def save(self, path: str) -> None:
         """Store the model as an MLlib pipeline, in place of an earlier one."""
         packer = VectorAssembler(inputCols=list(self.features), outputCol=FEATURES)
-        PipelineModel([packer, self.fitted]).write().overwrite().save(path)
+        writer = PipelineModel([packer, self.fitted]).write()
+        files.require_replaceable(writer.sparkSession, path, output_names="metadata,stages")
+        writer.overwrite().save(path)
 
     @classmethod
     def load(cls, path: str) -> "Model":

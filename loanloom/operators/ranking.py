@@ -14,22 +14,29 @@ def number_rows(
 ) -> DataFrame:
     """Add ``out``, which numbers the rows of each ``by`` group from 0 in the given order.
 
-    A range sort cuts each group into slices. A row's number is its position in its slice plus
-    the sizes of the slices before, so the only window runs over one row per slice.
+    A range sort cuts each group into slices, which ``number_slices`` then strings together.
     """
-    placed = materialize(
-        df.orderBy(*by, *order_by).withColumns(
-            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
-    keys = [*by, "_slice"]
-    so_far = Window.partitionBy(*by).orderBy("_slice")
-    shift = F.sum("size").over(so_far) - F.col("size") - F.col("start")
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = materialize(df.orderBy(*by, *order_by).withColumns(places))
+    return number_slices(placed, "_slice", "_position", out, by)
+
+
+def number_slices(
+    df: DataFrame, slice_col: str, position: str, out: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows from 0, given ordered slices with consecutive positions in each.
+
+    A row's number is its place in its slice plus the sizes of the slices before, so the only
+    window runs over one row per slice. ``out`` takes the place of the two given columns.
+    """
+    keys = [*by, slice_col]
+    so_far = Window.partitionBy(*by).orderBy(slice_col)
+    shift = F.sum("_size").over(so_far) - F.col("_size") - F.col("_start")
     slices = (
-        placed.groupBy(*keys)
-        .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
+        df.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), F.min(position).alias("_start"))
         .select(*keys, shift.alias("_shift"))
     )
-    return placed.join(*same_keys(slices, keys)).select(
-        *df.columns, (F.col("_position") + F.col("_shift")).alias(out)
+    return df.join(*same_keys(slices, keys)).select(
+        *df.drop(slice_col, position).columns, (F.col(position) + F.col("_shift")).alias(out)
     )

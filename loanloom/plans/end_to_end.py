@@ -36,7 +36,6 @@ def run_all_stages(
     output: str,
     options: SelectionOptions = SelectionOptions(),
     stored_as: Mapping[str, str] | None = None,
-    multiline: bool = True,
     resume: bool = False,
 ) -> DataFrame:
     """From the seven tables in ``source`` to a row of ``RESULT_SCHEMA`` per classifier.
@@ -48,7 +47,7 @@ def run_all_stages(
     ``output``. With ``resume``, finished features and search steps are kept.
     """
     check_output(spark, source, f"{output}/sampled")
-    features = feature_stage(spark, source, f"{output}/features", stored_as, multiline, resume)
+    features = feature_stage(spark, source, f"{output}/features", stored_as, resume)
     table = labelled(read_model_input(spark, features.path), options.label)
     seed, run = options.seed, options.run_name
     train, validation, untouched = options.split(table, SPLIT)

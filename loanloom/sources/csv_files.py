@@ -3,7 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loanloom.sources import files
 
 DIALECT = {
     "header": True,
@@ -18,27 +21,32 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Null is written as an empty field and the empty string as a pair of quotes.
     """
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**DIALECT).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Read a file, a folder or a path pattern as one table. A malformed row is an error.
 
     Without a ``schema``, types are inferred in an extra pass over all rows. With one, every
     header must agree with it.
 
-    A file whose text may hold line breaks has to be read by a single task. Pass
-    ``multiline=False`` for large files that have none; a schema without text implies it.
+    A large file is read by many tasks unless its fields hold line breaks. ``multiline`` says
+    whether they do; by default a pass over the raw lines finds out.
     """
-    if schema is None:
-        reader = spark.read.option("inferSchema", True)
-    else:
-        reader = spark.read.schema(schema)
-        multiline = multiline and any(isinstance(f.dataType, StringType) for f in schema)
+    if multiline is None:
+        multiline = _has_line_breaks_in_fields(spark, path)
+    reader = spark.read.option("inferSchema", True) if schema is None else spark.read.schema(schema)
     # An unquoted empty field is null whatever the marker. With a marker that no field holds,
     # a quoted empty field stays the empty string.
     return reader.options(**DIALECT).csv(
         path, nullValue=uuid.uuid4().hex, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
     )
+
+
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """A line that ends inside a quoted field has an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -46,6 +46,32 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file, or the latest write into a folder, was finished; 0 if that is not recorded.
+
+    A folder's own time will not do, since object stores make one up.
+    """
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return status.getModificationTime()
+    marker = f"{path}/_SUCCESS"
+    return changed_at(spark, marker) if exists(spark, marker) else 0
+
+
+def require_replaceable(spark: SparkSession, path: str, output_names: str = "part-*") -> None:
+    """Raise ``FileExistsError`` unless ``path`` is absent or holds nothing but earlier output.
+
+    Spark replaces output by emptying the folder, so a mistyped path could cost other data.
+    """
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return
+    _, pattern = _resolve(spark, f"{path}/{{{output_names},_*,.*}}")
+    if len(system.listStatus(location)) > len(system.globStatus(pattern) or ()):
+        raise FileExistsError(f"{path} holds more than earlier output, so it is not replaced")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     system, location = _resolve(spark, source)

@@ -47,5 +47,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet in place of earlier output, and return the written table."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

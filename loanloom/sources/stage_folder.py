@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from loanloom.sources import files
 from loanloom.sources.csv_files import read_csv, write_csv
@@ -39,17 +39,19 @@ class StageFolder:
         }
         files.write_json(self.spark, self._manifest_path, manifest)
 
-    def read(self, multiline: bool = True) -> DataFrame:
+    def read(self) -> DataFrame:
         """Read all files as one table. Types are inferred only if other tools wrote them."""
         manifest = self._manifest()
         if manifest is None:
             if self._is_uncommitted():
                 raise OSError(f"{self.path} holds the files of a write that did not finish")
-            return read_csv(self.spark, self.path, multiline=multiline)
+            return read_csv(self.spark, self.path)
         if not self._is_whole(manifest):
             raise OSError(f"{self.path} has lost or gained data since it was written")
         schema = StructType.fromJson(manifest["schema"])
-        return read_csv(self.spark, f"{self.path}/part-*", schema, multiline)
+        # One task wrote each file, so one task can read it; no need to look for line breaks first.
+        has_text = any(isinstance(field.dataType, StringType) for field in schema)
+        return read_csv(self.spark, f"{self.path}/part-*", schema, multiline=has_text)
 
     def is_finished(self, made_from: dict | None = None) -> bool:
         """Whether a write with this ``made_from`` completed and its files are all still there."""

@@ -31,22 +31,18 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    stored_as: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, folder: str, name: str, stored_as: str | None = None
 ) -> DataFrame:
     """Read one table, with its column names in lower case.
 
     Jobs go over a descriptive table several times, a few columns at a time, so its CSV is parsed
-    once into a columnar scratch table. ``multiline`` is as in ``read_csv``.
+    once into a columnar scratch table.
     """
     path = find_table(spark, folder, stored_as or name)
     if path.endswith(".parquet"):
         table = spark.read.parquet(path)
     else:
-        table = StageFolder(spark, path).read(multiline)
+        table = StageFolder(spark, path).read()
         if name in DESCRIPTIVE_TABLES:
             table = materialize(table)
     return table.toDF(*(column.lower() for column in table.columns))
@@ -57,16 +53,27 @@ def read_tables(
     folder: str,
     names: Sequence[str] = LENDER_TABLES,
     stored_as: Mapping[str, str] | None = None,
-    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Read several tables by name. ``stored_as`` gives the file names that differ from those."""
 
     def read(name: str) -> DataFrame:
-        return read_table(spark, folder, name, (stored_as or {}).get(name), multiline)
+        return read_table(spark, folder, name, (stored_as or {}).get(name))
 
     return dict(zip(names, in_parallel(spark, read, names)))
 
 
+def describe_tables(
+    spark: SparkSession, folder: str, stored_as: Mapping[str, str] | None = None
+) -> dict[str, list]:
+    """The path, size and time of change of the seven tables, to tell later if they are the same."""
+    stored = {name: (stored_as or {}).get(name, name) for name in LENDER_TABLES}
+    paths = {name: find_table(spark, folder, stored[name]) for name in LENDER_TABLES}
+    return {
+        name: [path, files.size_in_bytes(spark, path), files.changed_at(spark, path)]
+        for name, path in paths.items()
+    }
+
+
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as a CSV folder that ``read_tables`` finds under the table's name."""
     in_parallel(

@@ -1,3 +1,4 @@
+import csv
 from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,10 @@ from pyspark.sql.types import StructType
 from loanloom.sources import files
 from loanloom.sources.csv_files import read_csv, write_csv
 from loanloom.sources.keyed_table import KeyedTable
-from loanloom.sources.scratch import materialize, shared_folder
+from loanloom.sources.scratch import materialize, shared_folder, write_table
 from loanloom.sources.stage_folder import StageFolder
 from loanloom.sources.tables import read_tables
-from loanloom.sources.text_files import read_numbered_lines
+from loanloom.sources.text_files import read_numbered_lines, write_lines
 from tests.comparing import assert_rows
 
 TEXTS = [None, "", " ", "NULL", "\\N", " a ", "a,b", '"', '""', "b\\", '\\"', "l\nf", "c\r\n", "#é"]
@@ -72,6 +73,31 @@ def test_a_wrong_header_or_value_is_an_error(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a "quote"', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_its_fields_hold_line_breaks(
+    spark, configure, tmp_path, note, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
+    rows = [(number, note) for number in range(200)]
+    with open(tmp_path / "rows.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    read = read_csv(spark, str(tmp_path))
+    assert_rows(read, rows)
+    assert (read.rdd.getNumPartitions() > 1) == is_split
+
+
+@pytest.mark.parametrize("write", [write_csv, write_table, write_lines])
+def test_only_earlier_output_is_replaced(table, tmp_path, write):
+    rows, notes = table("line_text string", ["a"]), tmp_path / "notes.txt"
+    write(rows, str(tmp_path))
+    write(rows, str(tmp_path))
+    notes.write_text("not ours")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(rows, str(path))
+    assert notes.read_text() == "not ours"
+
+
 def test_a_table_may_have_another_name_and_upper_case_columns(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'SK_ID_CURR,NAME\r\n1,"a, b"\r\n2,\r\n')
     tables = read_tables(spark, str(tmp_path), ["applications"], {"applications": "export"})

@@ -6,7 +6,7 @@ import pytest
 
 from loanloom.operators.columns import to_long
 from loanloom.operators.sampling import MissingClassError
-from loanloom.plans.stages import prepare_training_data, sampling_stage
+from loanloom.plans.stages import feature_stage, prepare_training_data, sampling_stage
 from loanloom.queries import features
 from loanloom.sources import stage_folder
 from loanloom.sources.csv_files import write_csv
@@ -61,6 +61,13 @@ def test_a_sample_of_an_older_input_is_not_kept(spark, table, tmp_path):
         assert_rows(sampled.read(), [(1, 1, note)])
 
 
+def test_features_of_older_tables_are_not_kept(spark, small_dir, empty_dir, tmp_path):
+    source, output = shutil.copytree(empty_dir, tmp_path / "tables"), str(tmp_path / "features")
+    assert feature_stage(spark, str(source), output, resume=True).read().isEmpty()
+    shutil.copyfile(Path(small_dir) / "applications.parquet", source / "applications.parquet")
+    assert not feature_stage(spark, str(source), output, resume=True).read().isEmpty()
+
+
 def test_a_restart_keeps_finished_stages_and_replaces_the_rest(
     spark, small_dir, tmp_path, monkeypatch
 ):
