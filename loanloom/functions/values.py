@@ -14,7 +14,7 @@ def present(field: StructField) -> Column:
     """The field's value, or null where it is null or NaN."""
     value = named(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        return F.when(~F.isnan(value), value)
+        return F.nanvl(value, F.lit(None))
     return value
 
 
