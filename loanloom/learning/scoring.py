@@ -48,9 +48,13 @@ class Holdout:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._pool.shutdown(cancel_futures=True)
+        self.stop()
         self._resources.close()
 
+    def stop(self) -> None:
+        """Cancel the fits that have not begun, and refuse new ones."""
+        self._pool.shutdown(wait=False, cancel_futures=True)
+
     def kept(self, dropped: frozenset[str]) -> list[str]:
         """The features other than ``dropped``, in table order."""
         return [name for name in self.features if name not in dropped]

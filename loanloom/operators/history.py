@@ -1,16 +1,13 @@
-"""The latest rows of each key's history. The greatest offset is the latest.
-
-A window by key would send a hot key's whole history to one task. These operators aggregate
-instead, which shrinks every key before the shuffle, and join the result back.
-"""
+"""The latest rows of each key's history. The greatest offset is the latest."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import present
-from loanloom.operators.joins import lookup, same_keys
+from loanloom.functions.values import named, present
+from loanloom.operators.hot_keys import SALT, find_hot_keys, own_slice
+from loanloom.operators.joins import lookup, salted
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -18,19 +15,32 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
     Null is one key, but never the greatest offset: a key whose latest rows all have a null in
     ``order_by`` has no row, and older rows do not take their place.
+
+    Each task discards all but its own latest rows before the shuffle. That could still leave too
+    many of a hot key, so those are filtered by their greatest offset and ranked in slices.
     """
-    offsets = {name: present(df.schema[name]).alias(name) for name in order_by}
-    if len(offsets) == 1:
-        greatest = [F.max(*offsets.values()).alias(*offsets)]
-    else:
-        greatest = [F.max(F.struct(*offsets.values()))[name].alias(name) for name in offsets]
-    latest = df.groupBy(*keys).agg(*greatest)
-    dated = df.dropna(subset=list(order_by))
-    return dated.join(*same_keys(latest, [*keys, *order_by]), "left_semi")
+    offsets = [present(df.schema[name]) for name in order_by]
+    moment = F.struct(*offsets) if len(offsets) > 1 else offsets[0]
+    rows, groups = df.where(offsets[0].isNotNull()), list(keys)
+    hot = find_hot_keys(rows, keys, F.max(moment).alias("_latest"))
+    if hot is not None:
+        rows, groups = salted(rows, hot, keys, own_slice()), [*keys, SALT]
+        rows = rows.where(F.isnull("_latest") | (moment == F.col("_latest")))
+
+    newest_first = Window.partitionBy(*groups).orderBy(*(offset.desc() for offset in offsets))
+    return (
+        rows.withColumn("_rank", F.rank().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .dropna(subset=list(order_by))
+        .select(*map(named, df.columns))
+    )
 
 
 def with_key_max(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
-    """Add ``out``, the greatest ``col`` of the row's key. Rows without a key get null."""
+    """Add ``out``, the greatest ``col`` of the row's key. Rows without a key get null.
+
+    Every row is kept here, so a window would send a hot key's whole history to one task.
+    """
     return lookup(df, df.groupBy(key).agg(F.max(col).alias(out)), key)
 
 

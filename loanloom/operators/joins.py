@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
 never splits the right side of a left join. Joins that filter rows are written so that it can.
-Left joins salt their hot keys themselves.
+``lookup`` and ``join_children`` salt their hot keys themselves.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,13 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.columns import union_all
-
-# A key with more rows than this is hot, and is joined in slices of about this size.
-HOT_KEY_ROWS_SETTING = "spark.loanloom.hotKeyRows"
-HOT_KEY_ROWS = 1_000_000
-# Bounds the broadcast list of hot keys. Any further key holds under a ten-thousandth of the
-# rows, and is joined unsalted.
-MAX_SALTED_KEYS = 10_000
+from loanloom.operators.hot_keys import SALT, SLICES, every_slice, find_hot_keys, own_slice
 
 
 def same_keys(right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[Column]]:
@@ -43,31 +37,35 @@ def without_children(parent: DataFrame, children: Iterable[DataFrame], key: str)
     return parent.join(known, key, "left_anti")
 
 
+def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    """Add the figures of ``find_hot_keys``, which are null for other keys, and ``salt``."""
+    joined = rows.join(*same_keys(hot, keys), "left")
+    return joined.select(rows["*"], *hot.drop(*keys).columns).withColumn(SALT, salt)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``, where a key may be hot."""
-    hot = _hot_keys(rows, key)
+    hot = find_hot_keys(rows, [key])
     if hot is None:
         return rows.join(table, key, "left")
-    return (
-        _spread(rows, hot, key)
-        .join(_copy_per_slice(table, hot, key), [key, "_salt"], "left")
-        .drop("_salt", "_slices")
-    )
+    spread = salted(rows, hot, [key], own_slice()).drop(SLICES)
+    copied = salted(table, hot, [key], every_slice())
+    return spread.join(copied, [key, SALT], "left").drop(SALT, SLICES)
 
 
 def join_children(parent: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Left-join ``children``, where a key may be hot, to ``parent``."""
     children = children.where(F.col(key).isNotNull())
-    hot = _hot_keys(children, key)
+    hot = find_hot_keys(children, [key])
     if hot is None:
         return parent.join(children, key, "left")
-    spread = _spread(children, hot, key).withColumn("_matched", F.lit(True))
+    spread = salted(children, hot, [key], own_slice()).drop(SLICES)
     # A hot parent has children, so a slice that happens to get none must not yield a row.
     return (
-        _copy_per_slice(parent, hot, key)
-        .join(spread, [key, "_salt"], "left")
-        .where(F.col("_slices").isNull() | F.col("_matched"))
-        .drop("_salt", "_slices", "_matched")
+        salted(parent, hot, [key], every_slice())
+        .join(spread.withColumn("_matched", F.lit(True)), [key, SALT], "left")
+        .where(F.isnull(SLICES) | F.col("_matched"))
+        .drop(SALT, SLICES, "_matched")
     )
 
 
@@ -81,31 +79,6 @@ def attach(parent: DataFrame, children: Iterable[DataFrame], key: str) -> DataFr
     return parent
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The hot keys and the number of slices for each, ready to broadcast; None if none is hot."""
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    hot = (
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-    )
-    hottest = hot.take(MAX_SALTED_KEYS)
-    return F.broadcast(spark.createDataFrame(hottest, hot.schema)) if hottest else None
-
-
-def _spread(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Salt by input partition: it parts even identical rows, and a retried task salts alike."""
-    salt = F.coalesce(F.pmod(F.spark_partition_id(), "_slices"), F.lit(0))
-    return rows.join(*same_keys(hot, [key]), "left").select(rows["*"], salt.alias("_salt"))
-
-
-def _copy_per_slice(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    salts = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-    return rows.join(hot, key, "left").withColumn("_salt", F.explode(salts))
-
-
 def link_coverage(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Check how well each child table links to its parent, with one row per child_table.
 

@@ -45,11 +45,7 @@ class Preprocessor:
     def save(self, path: str) -> None:
         """Store what was learned, in place of an earlier state."""
         self.dictionary.save(path)
-        # Fill values are stored as text, which a cast turns back into a value of any type.
-        fills = {
-            name: asdict(fill) | {"value": None if fill.value is None else str(fill.value)}
-            for name, fill in self.fills.items()
-        }
+        fills = {name: asdict(fill) for name, fill in self.fills.items()}
         state = {"untouched": self.untouched, "features": self.features, "fills": fills}
         files.write_json(self.dictionary.entries.sparkSession, f"{path}/_state.json", state)
 

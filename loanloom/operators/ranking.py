@@ -16,9 +16,14 @@ def number_rows(
 
     A range sort cuts each group into slices, which ``number_slices`` then strings together.
     """
-    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    places = {
+        # A constant group keeps Spark from warning about the small window over the slices.
+        "_all": F.lit(0),
+        "_slice": F.spark_partition_id(),
+        "_position": F.monotonically_increasing_id(),
+    }
     placed = materialize(df.orderBy(*by, *order_by).withColumns(places))
-    return number_slices(placed, "_slice", "_position", out, by)
+    return number_slices(placed, "_slice", "_position", out, by or ["_all"]).drop("_all")
 
 
 def number_slices(

@@ -16,21 +16,20 @@ from loanloom.operators.rollup import rollup_child
 from loanloom.plans.lender import (
     APPLICANT,
     CREDIT,
-    CREDIT_DAYS,
     DOCUMENT_COUNT,
     DOCUMENT_FLAGS,
+    HISTORIES,
     IDS,
     LABEL,
     LOAN,
     LOAN_TABLE_SUFFIXES,
     MISSED_PAYMENTS,
-    MONTH,
     REDUNDANT,
     SHARED_LOAN_COLUMNS,
     STATEMENT_TABLES,
     STRUCTURAL,
 )
-from loanloom.plans.payments import latest_applications, missed_per_loan
+from loanloom.plans.payments import missed_per_loan
 from loanloom.sources.reports import report_frame
 from loanloom.sources.scratch import materialize
 from loanloom.threads import in_parallel
@@ -94,28 +93,31 @@ def tag_loan_table(name: str, table: DataFrame) -> DataFrame:
     return tag_columns(table, SHARED_LOAN_COLUMNS, LOAN_TABLE_SUFFIXES[name])
 
 
-def latest_statements(name: str, tagged: DataFrame) -> DataFrame:
-    """Each loan's rows at its latest month, of a statement table that has been tagged."""
-    return latest_per_key(tagged, [LOAN], [MONTH + LOAN_TABLE_SUFFIXES[name]])
+def latest_rows(name: str, history: DataFrame) -> DataFrame:
+    """The latest rows of one of the ``HISTORIES``. A loan table must have been tagged."""
+    key, offsets = HISTORIES[name]
+    return latest_per_key(history, [key], offsets)
 
 
-def _clean(tables: Tables) -> list[Features]:
-    """Prune and code each table on its own, judging by its whole history.
+def _clean(name: str, table: DataFrame) -> Features:
+    """Prune a table, and code whatever in it is not a number."""
+    dense = prune_null_columns(table, keep=[*STRUCTURAL, DOCUMENT_COUNT])
+    categories = columns_of(dense, exclude=[*columns_of(dense, NumericType), *STRUCTURAL])
+    as_text = dense.withColumns({column: named(column).cast("string") for column in categories})
+    coded, _ = index_strings(as_text, categories)
+    codes = [column + CODE_SUFFIX for column in categories]
+    features = columns_of(coded, exclude=[*IDS, LABEL])
+    return Features(coded, {column: Origin(name, column in codes) for column in features})
 
-    Whatever is not a number counts as a category.
-    """
-    months = [MONTH + suffix for suffix in LOAN_TABLE_SUFFIXES.values()]
 
-    def clean(name: str) -> Features:
-        dense = prune_null_columns(tables[name], keep=[*STRUCTURAL, *months, DOCUMENT_COUNT])
-        categories = columns_of(dense, exclude=[*columns_of(dense, NumericType), *IDS, LABEL])
-        as_text = dense.withColumns({column: named(column).cast("string") for column in categories})
-        coded, dictionary = index_strings(as_text, categories)
-        codes = [column + CODE_SUFFIX for column in dictionary.columns]
-        features = columns_of(coded, exclude=[*IDS, LABEL])
-        return Features(coded, {column: Origin(name, column in codes) for column in features})
+def _latest_features(histories: Tables) -> list[Features]:
+    """Clean each history, judging by all of its rows, and only then cut it to the latest."""
+
+    def prepare(name: str) -> Features:
+        cleaned = _clean(name, histories[name])
+        return Features(latest_rows(name, cleaned.rows), cleaned.origins)
 
-    return in_parallel(next(iter(tables.values())).sparkSession, clean, tables)
+    return in_parallel(next(iter(histories.values())).sparkSession, prepare, histories)
 
 
 def _origins(parts: Sequence[Features]) -> dict[str, Origin]:
@@ -124,37 +126,25 @@ def _origins(parts: Sequence[Features]) -> dict[str, Origin]:
 
 def application_features(tables: Tables) -> Features:
     """The applications' own features, coded but not filled."""
-    (cleaned,) = _clean({"applications": trim_applications(tables["applications"])})
-    return cleaned
+    return _clean("applications", trim_applications(tables["applications"]))
 
 
 def bureau_features(tables: Tables) -> Features:
     """Per applicant, the latest outside credit with its latest balance; ties are averaged."""
     names = ("bureau_credits", "bureau_balances")
-    credits, balances = _clean({name: tables[name] for name in names})
-    rows = rollup_child(
-        latest_per_key(credits.rows, [APPLICANT], CREDIT_DAYS),
-        [latest_per_key(balances.rows, [CREDIT], [MONTH])],
-        key=APPLICANT,
-        link=CREDIT,
-        how="mean",
-    )
+    credits, balances = _latest_features({name: tables[name] for name in names})
+    rows = rollup_child(credits.rows, [balances.rows], key=APPLICANT, link=CREDIT, how="mean")
     return Features(rows, _origins([credits, balances]))
 
 
 def prior_application_features(tables: Tables) -> Features:
     """Per applicant, the latest earlier application with its latest statements and its missed
     payments. Ties take the mode of ints and codes, and the mean of doubles."""
-    names = ("prior_applications", *STATEMENT_TABLES)
-    prior, *statements = _clean({name: tag_loan_table(name, tables[name]) for name in names})
-    missed = missed_per_loan(tables["installment_payments"])
-    rows = rollup_child(
-        latest_applications(prior.rows).join(missed, LOAN, "left"),
-        [latest_statements(name, part.rows) for name, part in zip(STATEMENT_TABLES, statements)],
-        key=APPLICANT,
-        link=LOAN,
-        how="typed",
-    )
+    tagged = {name: tag_loan_table(name, tables[name]) for name in LOAN_TABLE_SUFFIXES}
+    prior, *statements = _latest_features(tagged)
+    loans = prior.rows.join(missed_per_loan(tables["installment_payments"]), LOAN, "left")
+    details = [part.rows for part in statements]
+    rows = rollup_child(loans, details, key=APPLICANT, link=LOAN, how="typed")
     origins = _origins([prior, *statements]) | {MISSED_PAYMENTS: Origin("installment_payments")}
     return Features(rows, origins)
 

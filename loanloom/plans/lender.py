@@ -21,9 +21,6 @@ MONTH = "months_balance"
 DECISION_DAY = "days_decision"
 CREDIT_DAYS = ("days_credit", "days_credit_update")
 
-# The columns that joins and histories rest on. They stay however many values they lack.
-STRUCTURAL = (*IDS, LABEL, MONTH, DECISION_DAY, *CREDIT_DAYS)
-
 # Application columns that say little beyond what others do.
 REDUNDANT = ("flag_work_phone", "region_rating_client")
 DOCUMENT_FLAGS = tuple(f"flag_document_{number}" for number in range(2, 22))
@@ -39,6 +36,18 @@ LOAN_TABLE_SUFFIXES = {
 }
 STATEMENT_TABLES = ("pos_balances", "card_balances")
 
+# Each history with its key and the offsets that order it, as they are named after suffixing.
+HISTORIES = {
+    "bureau_credits": (APPLICANT, CREDIT_DAYS),
+    "bureau_balances": (CREDIT, (MONTH,)),
+    "prior_applications": (APPLICANT, (DECISION_DAY,)),
+    "pos_balances": (LOAN, (MONTH + LOAN_TABLE_SUFFIXES["pos_balances"],)),
+    "card_balances": (LOAN, (MONTH + LOAN_TABLE_SUFFIXES["card_balances"],)),
+}
+
+# The columns that joins and histories rest on. They stay however many values they lack.
+STRUCTURAL = (*IDS, LABEL, *(offset for _, offsets in HISTORIES.values() for offset in offsets))
+
 # Each parent table with its key and the tables that refer to it by that key.
 LINKS = {
     "applications": (APPLICANT, ("bureau_credits", "prior_applications")),

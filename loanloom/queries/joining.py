@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.collapse import split_duplicated
 from loanloom.operators.columns import per_table, suffix_collisions
 from loanloom.operators.joins import attach, join_children, without_children
-from loanloom.plans.features import latest_statements, tag_loan_table
+from loanloom.plans.features import latest_rows, tag_loan_table
 from loanloom.plans.lender import (
     APPLICANT,
     CREDIT,
@@ -107,7 +107,7 @@ def attach_loan_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def newest(name: str) -> DataFrame:
         statements = read_table(spark, data_dir, name).select(LOAN, *SHARED_LOAN_COLUMNS)
-        return materialize(latest_statements(name, tag_loan_table(name, statements)))
+        return materialize(latest_rows(name, tag_loan_table(name, statements)))
 
     # The counts are joined first, while every loan still has a single row.
     missed = missed_per_loan(read_table(spark, data_dir, "installment_payments"))

@@ -89,9 +89,9 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small JSON object, making its folder if need be."""
+    """Write a small JSON object, making its folder if need be. Dates and decimals become text."""
     system, location = _resolve(spark, path)
-    content = json.dumps(document).encode()
+    content = json.dumps(document, default=str).encode()
     stream = system.create(location, True)
     try:
         stream.write(content)

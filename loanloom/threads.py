@@ -1,7 +1,7 @@
 """Submitting independent Spark jobs side by side, so that small ones share the cluster."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +23,12 @@ def with_job_properties(spark: SparkSession, work: Callable[..., Result]) -> Cal
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Call ``work`` on every item at the same time, and return the results in order."""
+    """Call ``work`` on every item at the same time, and return the results in order.
+
+    If any fail, the earliest error is raised once all calls have ended.
+    """
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(with_job_properties(spark, work), item) for item in items]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]

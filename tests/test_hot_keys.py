@@ -49,6 +49,19 @@ def test_rows_tied_at_the_latest_offset_are_spread(spark):
     assert_spread(latest_per_key(skewed(spark), ["k"], ["t"]), ROWS)
 
 
+def test_old_rows_are_discarded_before_the_only_shuffle(spark):
+    plan = latest_per_key(skewed(spark), ["k"], ["t"])._jdf.queryExecution().executedPlan()
+    _, before_shuffle = plan.toString().split("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in before_shuffle
+
+
+def test_no_slice_of_a_hot_key_keeps_older_rows(spark):
+    month, update = F.floor(F.col("id") / 1000), F.when(F.col("id") % 2 == 0, F.col("id") % 10)
+    ordered = spark.range(ROWS, numPartitions=12).withColumns({"k": F.lit(0), "t": month})
+    latest = latest_per_key(ordered.withColumn("u", update), ["k"], ["t", "u"])
+    assert_rows(latest.select("id"), [(number,) for number in range(ROWS - 992, ROWS, 10)])
+
+
 def test_rows_filtered_by_their_key_are_spread(spark):
     rows = skewed(spark)
     assert_spread(with_keys_in(rows, rows, ["k"]), ROWS)
