@@ -9,7 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A search checkpoints its examples, and every boosted fit its residuals.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for each expression triples the time to plan a wide table.
+    # The feature table alone generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for each expression slows the planning of a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -14,6 +14,8 @@ from loanloom.plans.payments import (
 )
 from loanloom.streaming.job import StreamJob
 
+# What Spark calls the folder of an empty value.
+EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 ACCOUNT_FIGURES = ("n_lines", "n_skipped", "n_accepted", "n_rejected", "n_missed")
 ACCOUNT_SCHEMA = ", ".join(["file_name string", *(f"{name} bigint" for name in ACCOUNT_FIGURES)])
 
@@ -22,12 +24,14 @@ def watch_files(spark: SparkSession, inbox: str, line_end: str | None = None) ->
     """A stream of the file_name and line_text of the text files that land below ``inbox``.
 
     A file may also arrive in parts, as Spark writes it: a folder called file_name=NAME. Without
-    ``line_end``, a carriage return, a line feed or both end a line.
+    ``line_end``, a carriage return, a line feed or both end a line. A name that ends in
+    ._COPYING_ is an upload in progress, and is passed over.
     """
     lines = spark.readStream.text(inbox, lineSep=line_end, recursiveFileLookup=True)
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
     # Spark escapes a value to name the folder, and escapes the whole path again to report it.
-    in_parts = F.when(folder != "", unescape_path(unescape_path(folder)))
+    value = F.when(folder == EMPTY_VALUE_FOLDER, "").otherwise(unescape_path(unescape_path(folder)))
+    in_parts = F.when(folder != "", value)
     file_name = F.coalesce(in_parts, unescape_path(F.col("_metadata.file_name")))
     return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 

@@ -9,6 +9,7 @@ from loanloom.streaming.applications import ApplicationEncoder
 from loanloom.streaming.balances import LatestBalances
 from loanloom.streaming.job import STATE_STORE_SETTING, StreamJob
 from loanloom.streaming.payment_files import PaymentFileLoader, watch_files
+from loanloom.streaming.replay import replay_files
 from loanloom.streaming.totals import ConfusionTotals
 from tests.comparing import assert_rows
 
@@ -78,6 +79,13 @@ def test_arriving_applications_change_nothing_that_was_learned(spark, table, del
     assert_rows(job.result(), [(7, 90.0, 1, -4), (8, 2.0, 2, 0), (9, 2.0, 2, 0)])
 
 
+def test_a_file_in_parts_keeps_an_unusual_name(spark, table, tmp_path):
+    names = ["", " ", "é 支払.csv", "a,b;{c}*[d]?.csv", "100%", ".hidden"]
+    lines = table("file_name string, line_text string", [(name, "") for name in names * 3])
+    job = PaymentFileLoader(spark, str(tmp_path / "job"))
+    assert_rows(replay_files(job, lines), [(name, 3, 3, 0, 0, 0) for name in names])
+
+
 def test_plain_files_are_loaded_once_as_they_land(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -89,6 +97,7 @@ def test_plain_files_are_loaded_once_as_they_land(spark, tmp_path):
     (inbox / "first file.csv").write_bytes(b"1,,1,1,-5,-4,10,10\r\n\r\n1;2\r\n")
     job.start(stream).awaitTermination()
     (inbox / "second.csv").write_text("2,,1,1,-5,-5,10,10\n")
+    (inbox / "still uploading.csv._COPYING_").write_text("3,,1,1")
     run_with_a_crash(job, stream)
     job.start(stream).awaitTermination()
 
