@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach: HDFS, object stores, local."""
 
 import json
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -79,19 +80,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Make a new folder that is removed when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     system, location = _resolve(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small JSON object, making its folder if need be. Dates and decimals become text."""
+    return remove
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, making its folder if need be."""
     system, location = _resolve(spark, path)
-    content = json.dumps(document, default=str).encode()
     stream = system.create(location, True)
     try:
         stream.write(content)
@@ -99,6 +108,11 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small JSON object, making its folder if need be. Dates and decimals become text."""
+    write_bytes(spark, path, json.dumps(document, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read a small JSON object; None if it is absent or its writer died midway.
 

@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,8 @@ from loanloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -22,9 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = _new_path(spark, purpose)
     files.make_temporary_folder(spark, folder)
     return folder
 
@@ -32,9 +42,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a scratch table, for a plan that reads it several times.
 
-    Unlike a cache, the table outlives any executor and tells the optimiser its true size.
+    Unlike a cache, the table outlives any executor and tells the optimiser its true size. It
+    lasts to the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    return write_table(df, f"{scratch_folder(df.sparkSession, 'table')}/rows")
+    return _materialize(df, _scope.get())
+
+
+def _materialize(df: DataFrame, scope: ExitStack | None) -> DataFrame:
+    folder = _new_path(df.sparkSession, "table")
+    remove = files.make_temporary_folder(df.sparkSession, folder)
+    if scope is not None:
+        scope.callback(remove)
+    return write_table(df, f"{folder}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is materialized and its other scratch tables go."""
+
+    @wraps(build)
+    def run(*args: object, **kwargs: object) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            return _materialize(build(*args, **kwargs), outer)
+
+    return run
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,10 +16,13 @@ MAX_THREADS = 16
 
 
 def with_job_properties(spark: SparkSession, work: Callable[..., Result]) -> Callable[..., Result]:
-    """Wrap ``work`` for one call on another thread, under the caller's job group, pool and tags."""
+    """Wrap ``work`` for one call on another thread, under the caller's job group, pool and tags.
+
+    The caller's scratch scope holds there too.
+    """
     inherit = inheritable_thread_target(spark)
     # Without pinned threads there is nothing to inherit, and PySpark hands the session back.
-    return work if inherit is spark else inherit(work)
+    return partial(copy_context().run, work if inherit is spark else inherit(work))
 
 
 def in_parallel(
