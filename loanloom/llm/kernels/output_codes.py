@@ -1,9 +1,12 @@
 """Error-correcting output codes, and their loss-weighted decoding (Escalera et al., 2008)."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
+from loanloom.llm.common.logistic import fit_logistic
+
 MAX_EXHAUSTIVE_CLASSES = 6
 _RANDOM_CODES_TRIED = 200
 
@@ -35,15 +38,56 @@ def bit_reliabilities(code: np.ndarray, margins: np.ndarray, classes: np.ndarray
     return right * code.shape[1] / right.sum(axis=1, keepdims=True)
 
 
-def decode(code: np.ndarray, reliabilities: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """Each row's chance of each class, from its log-odds for the bits.
+def distances(code: np.ndarray, reliabilities: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Each row's distance to each codeword, from its log-odds for the bits.
 
-    The distance to a codeword is the logistic loss of its bits, weighted by their reliability for
-    that class, and chances fall exponentially with it.
+    That is the logistic loss of the codeword's bits, weighted by their reliability for its class.
     """
-    distances = np.logaddexp(0, -margins) @ (reliabilities * (code > 0)).T
-    distances += np.logaddexp(0, margins) @ (reliabilities * (code < 0)).T
+    losses = np.logaddexp(0, -margins) @ (reliabilities * (code > 0)).T
+    losses += np.logaddexp(0, margins) @ (reliabilities * (code < 0)).T
     # Codewords differ in about half their bits, and those all draw on the same evidence.
-    distances /= max(code.shape[1] / 2, 1)
-    chances = np.exp(distances.min(axis=1, keepdims=True) - distances)
-    return chances / chances.sum(axis=1, keepdims=True)
+    return losses / max(code.shape[1] / 2, 1)
+
+
+def decode(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's nearest of two or more classes, its chance, and its lead over the runner-up.
+
+    Chances fall exponentially with the distance.
+    """
+    behind = np.sort(distances, axis=1) - distances.min(axis=1, keepdims=True)
+    return distances.argmin(axis=1), 1 / np.exp(-behind).sum(axis=1), behind[:, 1]
+
+
+@dataclass(frozen=True)
+class Decoder:
+    """Turns the raw outputs of the bits' classifiers into classes.
+
+    A bit's log-odds are its slope times its output, plus its bias.
+    """
+
+    code: np.ndarray
+    slopes: np.ndarray
+    biases: np.ndarray
+    reliabilities: np.ndarray
+    usual_leads: np.ndarray
+
+    @classmethod
+    def fit(cls, code: np.ndarray, outputs: np.ndarray, classes: np.ndarray) -> "Decoder":
+        """Calibrate on examples whose classes are known."""
+        fits = [
+            fit_logistic(np.column_stack([own, np.ones(len(own))]), bits > 0, np.array([1, 0]))
+            for own, bits in zip(outputs.T, code[classes].T)
+        ]
+        slopes, biases = np.transpose(fits)
+        margins = outputs * slopes + biases
+        reliabilities = bit_reliabilities(code, margins, classes)
+        leads = decode(distances(code, reliabilities, margins))[2]
+        examples = np.maximum(np.bincount(classes, minlength=len(code)), 1)
+        usual_leads = np.bincount(classes, leads, len(code)) / examples
+        return cls(code, slopes, biases, reliabilities, usual_leads)
+
+    def __call__(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``decode``, but with each lead as a multiple of the usual one of its class."""
+        margins = outputs * self.slopes + self.biases
+        nearest, chances, leads = decode(distances(self.code, self.reliabilities, margins))
+        return nearest, chances, leads / np.maximum(self.usual_leads[nearest], 1)

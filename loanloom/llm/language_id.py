@@ -15,9 +15,8 @@ from loanloom.llm.common import ragged
 from loanloom.llm.common.batches import Batches, Columns, map_batches, text_function, text_slices
 from loanloom.llm.common.frames import sample_per_class, with_fields
 from loanloom.llm.common.hashing import BASE
-from loanloom.llm.common.logistic import fit_logistic
 from loanloom.llm.common.words import ascii_except, code_points, split_words
-from loanloom.llm.kernels import output_codes
+from loanloom.llm.kernels.output_codes import Decoder, codewords
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -36,46 +35,43 @@ _VALUES_AT_ONCE = 4 << 20
 class LanguageIdentifier:
     """A codeword for each language, and a linear classifier of hashed n-grams for each bit.
 
-    A bit's log-odds are its entry of ``slopes`` times the text's mean of ``weights``, plus its
-    entry of ``biases``. ``MAX_LANGUAGES`` keeps the whole model under 40 MB.
+    ``MAX_LANGUAGES`` keeps the whole model under 40 MB.
     """
 
     languages: tuple[str, ...]
-    code: np.ndarray
-    weights: np.ndarray
-    slopes: np.ndarray
-    biases: np.ndarray
-    reliabilities: np.ndarray
+    weights: np.ndarray | None = None
+    decoder: Decoder | None = None
 
     def identify(self, docs: DataFrame, min_lead: float = 0.5) -> DataFrame:
         """Add ``lang_pred``, the language of the nearest codeword, and ``score``, its chance.
 
-        ``ambiguous`` says that the chance of the runner-up is less than ``min_lead`` lower. Only
-        the text is looked at, and nothing is shuffled. A text that is null or has no letter is
-        ``UNDETERMINED`` with score 0, and ambiguous; so is any text if no language was learned.
+        A text is ``ambiguous`` if that codeword leads the next by less than ``min_lead`` times
+        what is usual for the language, as in a blend of languages or a text of a few words.
+
+        Only the text is looked at, and nothing is shuffled. A text that is null or has no letter
+        is ``UNDETERMINED`` with score 0, and ambiguous; so is any text if no language was learned.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def identify_texts(texts: pa.Array) -> pa.Array:
-            chances = model.value.chances(texts)
-            ranked = np.sort(chances, axis=1)
+            languages, chances, leads = model.value.decode(texts)
+            lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
             return ragged.to_structs(
-                lang_pred=pa.array([UNDETERMINED, *model.value.languages]).take(chances.argmax(1)),
-                score=ranked[:, -1],
-                ambiguous=ranked[:, -1] - ranked[:, :-1].max(axis=1, initial=0) < min_lead,
+                lang_pred=pc.if_else(lettered, languages, UNDETERMINED),
+                score=pc.if_else(lettered, chances, 0.0),
+                ambiguous=pc.if_else(lettered, leads < min_lead, True),
             )
 
         result_type = "struct<lang_pred: string, score: double, ambiguous: boolean>"
         return with_fields(docs, text_function(identify_texts, result_type)("text"))
 
-    def chances(self, texts: pa.Array) -> np.ndarray:
-        """For each text a 0, which stands for no language, and then each language's chance."""
-        chances = np.zeros((len(texts), 1 + len(self.languages)))
-        if self.languages:
-            margins = _evidence(texts, self.weights) * self.slopes + self.biases
-            chances[:, 1:] = output_codes.decode(self.code, self.reliabilities, margins)
-        lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        return chances * lettered.to_numpy(zero_copy_only=False)[:, None]
+    def decode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Each text's nearest language, its chance, and its lead as a multiple of the usual one."""
+        if self.decoder is None:
+            certainty = np.full(len(texts), float(len(self.languages)))
+            return pa.repeat((*self.languages, UNDETERMINED)[0], len(texts)), certainty, certainty
+        nearest, chances, leads = self.decoder(_evidence(texts, self.weights))
+        return pa.array(self.languages).take(nearest), chances, leads
 
 
 def train_language_identifier(docs: DataFrame, calibration_rows: int = 1000) -> LanguageIdentifier:
@@ -91,11 +87,10 @@ def train_language_identifier(docs: DataFrame, calibration_rows: int = 1000) ->
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = tuple(sorted(sizes))
-    code = output_codes.codewords(len(languages))
     if len(languages) < 2:
-        nothing = np.empty(0)
-        return LanguageIdentifier(languages, code, np.empty((FEATURES, 0)), nothing, nothing, code)
+        return LanguageIdentifier(languages)
 
+    code = codewords(len(languages))
     weights = _bit_weights(_gram_counts(rows, languages), code)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -106,16 +101,9 @@ def train_language_identifier(docs: DataFrame, calibration_rows: int = 1000) ->
 
     sample = sample_per_class(rows, "lang", sizes, calibration_rows)
     sample = map_batches(sample, weigh_evidence, "lang int, bits array<double>").toArrow()
-    classes = sample["lang"].to_numpy()
     evidence = pc.list_flatten(sample["bits"]).to_numpy().reshape(-1, code.shape[1])
-    slopes, biases = np.transpose(
-        [
-            fit_logistic(np.column_stack([own, np.ones(len(own))]), bits > 0, np.array([1, 0]))
-            for own, bits in zip(evidence.T, code[classes].T)
-        ]
-    )
-    reliabilities = output_codes.bit_reliabilities(code, evidence * slopes + biases, classes)
-    return LanguageIdentifier(languages, code, weights, slopes, biases, reliabilities)
+    decoder = Decoder.fit(code, evidence, sample["lang"].to_numpy())
+    return LanguageIdentifier(languages, weights, decoder)
 
 
 def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
