@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with more rows than this is hot, and is cut into slices of about this size.
@@ -11,33 +11,49 @@ HOT_KEY_ROWS = 1_000_000
 # Bounds the broadcast list of hot keys. Any further key holds under a ten-thousandth of the
 # rows, and is processed whole like any other.
 MAX_HOT_KEYS = 10_000
+# The chance that a hot key has fewer than half as many rows in the sample is under 1e-14.
+SAMPLED_ROWS_PER_HOT_KEY = 200
 
 SLICES = "_slices"
 SALT = "_salt"
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task should get."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
+def hottest(keys: DataFrame, heat: Column) -> DataFrame | None:
+    """At most ``MAX_HOT_KEYS`` rows, the hottest, ready to broadcast. None if there is no row."""
+    rows = keys.orderBy(heat.desc()).take(MAX_HOT_KEYS)
+    return F.broadcast(keys.sparkSession.createDataFrame(rows, keys.schema)) if rows else None
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame | None:
     """The hot keys with their number of ``SLICES`` and any further aggregates, ready to broadcast.
 
-    None if no key is hot. This costs one pass over the key columns.
+    None if no key is hot. A thin sample names the suspects, so the many other keys are never
+    shuffled. The figures of the suspects, if there are any, come from all their rows.
     """
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    hot = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / slice_rows).cast("int").alias(SLICES), *figures)
-        .where(F.col(SLICES) > 1)
-        .orderBy(F.desc(SLICES))
+    limit = slice_rows(rows.sparkSession)
+    share = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
+    counts = rows.select(F.xxhash64(*keys).alias("_hash")).sample(share, 0).groupBy("_hash").count()
+    suspects = hottest(counts.where(F.col("count") > share * limit / 2), F.col("count"))
+    if suspects is None:
+        return None
+    counted = (
+        rows.join(suspects, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / limit).cast("int").alias(SLICES), *figures)
     )
-    hottest = hot.take(MAX_HOT_KEYS)
-    return F.broadcast(spark.createDataFrame(hottest, hot.schema)) if hottest else None
+    return hottest(counted.where(F.col(SLICES) > 1), F.col(SLICES))
 
 
 def own_slice() -> Column:
     """The slice of a row that has been joined to the hot keys; 0 if its key is not hot.
 
     It follows from the row's input partition, which parts even identical rows and stays the same
-    when a task is retried.
+    when a task is retried. Rows that arrive in one partition stay together, as they fit a task.
     """
     return F.coalesce(F.pmod(F.spark_partition_id(), SLICES), F.lit(0))
 

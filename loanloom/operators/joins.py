@@ -2,16 +2,27 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
 never splits the right side of a left join. Joins that filter rows are written so that it can.
-``lookup`` and ``join_children`` salt their hot keys themselves.
+``lookup``, ``join_children`` and ``attach`` salt their hot keys themselves.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.columns import union_all
-from loanloom.operators.hot_keys import SALT, SLICES, every_slice, find_hot_keys, own_slice
+from loanloom.operators.hot_keys import (
+    SALT,
+    SLICES,
+    every_slice,
+    find_hot_keys,
+    hottest,
+    own_slice,
+    slice_rows,
+)
+from loanloom.sources.scratch import materialize
 
 
 def same_keys(right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[Column]]:
@@ -72,11 +83,46 @@ def join_children(parent: DataFrame, children: DataFrame, key: str) -> DataFrame
 def attach(parent: DataFrame, children: Iterable[DataFrame], key: str) -> DataFrame:
     """Left-join several child tables on one key; a parent gets every combination of its rows.
 
+    A key is hot by its number of combinations. Its rows in each child table are then cut into
+    slices, and each combination of slices is a cell of a grid, joined by a task of its own.
+
     To aggregate such a join, use ``rollup_child``, which never builds the combinations.
     """
-    for child in children:
-        parent = join_children(parent, child, key)
-    return parent
+    children = [child.where(F.col(key).isNotNull()) for child in children]
+    grids = _grids(children, key) if children else None
+    if grids is None:
+        return reduce(lambda joined, child: joined.join(child, key, "left"), children, parent)
+
+    slices = [F.greatest(F.col("_grid")[axis], F.lit(1)) for axis in range(len(children))]
+    cells = F.sequence(F.lit(0), math.prod(slices) - 1)
+    # Without this shuffle, small children would be broadcast to the one task that has the parent.
+    partitions = int(parent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = salted(parent, grids, [key], F.explode(cells)).repartition(partitions, key, SALT)
+    for axis, child in enumerate(children):
+        # A stored table gives its rows the same numbers when a task is retried.
+        numbered = materialize(child).withColumn("_row", F.monotonically_increasing_id())
+        own, step = F.col("_row") % slices[axis], math.prod(slices[:axis])
+        own_cells = F.filter(cells, lambda cell: F.floor(cell / step) % slices[axis] == own)
+        spread = salted(numbered, grids, [key], F.explode(own_cells)).drop("_grid")
+        # A cell that gets none of a key's rows must not pass for a parent without children.
+        matched = (slices[axis] == 1) | F.isnotnull("_row")
+        joined = joined.join(spread, [key, SALT], "left").where(matched).drop("_row")
+    return joined.drop(SALT, "_grid")
+
+
+def _grids(children: Sequence[DataFrame], key: str) -> DataFrame | None:
+    """The keys with too many combinations for one task, and each child's number of slices."""
+    limit, axes = slice_rows(children[0].sparkSession), range(len(children))
+    sizes = (
+        union_all(child.select(key, F.lit(axis).alias("axis")) for axis, child in zip(axes, children))
+        .groupBy(key)
+        .agg(*(F.count_if(F.col("axis") == axis).alias(f"_{axis}") for axis in axes))
+    )
+    rows = [F.greatest(F.col(f"_{axis}"), F.lit(1.0)) for axis in axes]
+    combinations = math.prod(rows)
+    power = 1 - math.log(limit) / F.log(combinations)
+    grid = F.array(*(F.ceil(own**power).cast("int") for own in rows)).alias("_grid")
+    return hottest(sizes.where(combinations > limit).select(key, grid), F.array_max("_grid"))
 
 
 def link_coverage(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:

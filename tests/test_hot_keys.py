@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from loanloom.operators.collapse import collapse_duplicates, split_duplicated
 from loanloom.operators.encode import index_strings
 from loanloom.operators.history import latest_per_key, with_key_max
+from loanloom.operators.hot_keys import find_hot_keys
 from loanloom.operators.impute import Roles, impute_by_role
-from loanloom.operators.joins import join_children, lookup, with_keys_in
+from loanloom.operators.joins import attach, join_children, lookup, with_keys_in
 from loanloom.operators.profile import prune_null_columns
 from loanloom.operators.rollup import rollup_child
 from tests.comparing import assert_rows
@@ -90,6 +91,33 @@ def test_a_slice_without_children_adds_no_row(spark):
     assert join_children(spark.range(1).toDF("k"), children, "k").count() == HOT_ROWS
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+@pytest.mark.parametrize("sizes", [(400, 300), (HOT_ROWS, 3), (HOT_ROWS, 0)])
+def test_the_combinations_of_one_parent_are_spread(spark, configure, sizes, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    children = [
+        spark.range(size, numPartitions=1).select(F.lit(0).alias("k"), F.lit(1).alias(name))
+        for name, size in zip("ab", sizes)
+    ]
+    assert_spread(attach(spark.range(2).toDF("k"), children, "k"), 1 + sizes[0] * max(sizes[1], 1))
+
+
+def test_a_grid_gives_the_rows_of_plain_joins(spark, table, configure):
+    configure({"spark.loanloom.hotKeyRows": 10})
+    parents = table("k long", [0, 0, 1, 2, 3, 4, None])
+    a, b, c = (
+        spark.range(size).select((F.col("id") % keys).alias("k"), (F.col("id") % 7).alias(name))
+        for name, size, keys in [("a", 40, 4), ("b", 20, 3), ("c", 3, 2)]
+    )
+    plain = parents.join(a, "k", "left").join(b, "k", "left").join(c, "k", "left")
+    assert_rows(attach(parents, [a, b, c], "k"), plain.collect())
+
+
+def test_hot_keys_have_the_figures_of_all_their_rows(spark):
+    assert_rows(find_hot_keys(skewed(spark), ["k"], F.count("*")), [(0, 8, HOT_ROWS)])
+    assert find_hot_keys(skewed(spark), ["payload"]) is None
+
+
 def test_a_rollup_never_builds_the_combinations_of_a_hot_child(spark, table):
     # Joined, these rows would be 3 * 120,000 * 120,000.
     child = table("k int, link int, own int", [(7, 1, 5)] * 3 + [(7, 2, 4)])
