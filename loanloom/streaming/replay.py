@@ -11,6 +11,7 @@ from loanloom.streaming.job import StreamJob
 from loanloom.streaming.payment_files import watch_files
 
 DELIVERIES = 3
+_ESCAPE = "\x1b"
 
 
 def write_deliveries(
@@ -37,8 +38,12 @@ def replay_rows(job: StreamJob, table: DataFrame) -> DataFrame:
 def replay_files(job: StreamJob, lines: DataFrame) -> DataFrame:
     """Deliver the lines as text files, each file_name at once, and return the job's result."""
     inbox, per_file = scratch_folder(job.spark, "inbox"), ["file_name"]
-    deliveries = write_deliveries(lines.select(*per_file, "line_text"), per_file, "text", per_file)
-    return _replay(job, watch_files(job.spark, inbox, line_end="\n"), deliveries, inbox)
+    # Any line may come first in its file, where a reader would drop a leading byte-order mark.
+    escaped = F.regexp_replace("line_text", f"^(?=[\ufeff{_ESCAPE}])", _ESCAPE)
+    deliveries = write_deliveries(lines.select(*per_file, escaped), per_file, "text", per_file)
+    landed = watch_files(job.spark, inbox, line_end="\n")
+    stream = landed.withColumn("line_text", F.regexp_replace("line_text", f"^{_ESCAPE}", ""))
+    return _replay(job, stream, deliveries, inbox)
 
 
 def _replay(job: StreamJob, stream: DataFrame, deliveries: list[str], inbox: str) -> DataFrame:

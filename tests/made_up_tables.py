@@ -25,6 +25,7 @@ OFFSETS = [-3, -2, -1, -1, None]
 PAYMENT_LINES = [
     ",".join(PAYMENT_SCHEMA.names),
     ",".join(PAYMENT_SCHEMA.names).upper(),
+    "\ufeff" + ",".join(PAYMENT_SCHEMA.names),
     "",
     " ",
     ",,,,,,,",

@@ -86,6 +86,12 @@ def test_a_file_in_parts_keeps_an_unusual_name(spark, table, tmp_path):
     assert_rows(replay_files(job, lines), [(name, 3, 3, 0, 0, 0) for name in names])
 
 
+def test_a_byte_order_mark_within_the_data_is_judged_as_in_a_batch(spark, table, tmp_path):
+    lines = table("file_name string, line_text string", [("a", "\ufeff1,,,,,,,"), ("b", "\x1b")])
+    accounts = replay_files(PaymentFileLoader(spark, str(tmp_path)), lines)
+    assert_rows(accounts.select("file_name", "n_rejected"), [("a", 1), ("b", 1)])
+
+
 def test_plain_files_are_loaded_once_as_they_land(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
