@@ -20,7 +20,7 @@ ENTRY_SCHEMA = "column_name string, category string, code int, n_rows bigint"
 # A column with few, short categories is coded by an expression, without any join.
 INLINE_CATEGORIES = 40
 INLINE_CATEGORY_BYTES = 200
-# A larger dictionary is broadcast up to this measured size, and shuffled beyond it.
+# A table's larger dictionaries are broadcast up to this measured size in all, and shuffled beyond.
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_ENTRY = 48
 
@@ -69,7 +69,9 @@ class CategoryDictionary:
                 known = F.map_from_arrays(F.lit(categories), F.lit(numbers))
                 code = F.try_element_at(known, named(name))
             else:
-                coded = self._join_codes(coded, name, out, summary.bytes <= broadcast_bytes)
+                small = summary.bytes <= broadcast_bytes
+                broadcast_bytes -= summary.bytes if small else 0
+                coded = self._join_codes(coded, name, out, small)
                 code = named(out)
             expressions.append(F.coalesce(code, F.lit(summary.size)).alias(out))
         return coded.select(*map(named, columns_of(df, exclude=self.columns)), *expressions)

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from loanloom.functions.values import named
 from loanloom.operators.columns import columns_of, row_sum, suffix_collisions, tag_columns
-from loanloom.operators.encode import CODE_SUFFIX, index_strings
+from loanloom.operators.encode import CODE_SUFFIX, CategoryDictionary
 from loanloom.operators.history import latest_per_key
 from loanloom.operators.impute import Fill, Roles, impute_by_role
 from loanloom.operators.profile import prune_null_columns
@@ -31,7 +31,7 @@ from loanloom.plans.lender import (
 )
 from loanloom.plans.payments import missed_per_loan
 from loanloom.sources.reports import report_frame
-from loanloom.sources.scratch import materialize
+from loanloom.sources.scratch import keeps_only_result
 from loanloom.threads import in_parallel
 
 Tables = Mapping[str, DataFrame]
@@ -100,24 +100,23 @@ def latest_rows(name: str, history: DataFrame) -> DataFrame:
 
 
 def _clean(name: str, table: DataFrame) -> Features:
-    """Prune a table, and code whatever in it is not a number."""
+    """Prune a table and code whatever in it is not a number, judging by all of its rows.
+
+    Of a history only the latest rows are kept, and so only those are given their codes.
+    """
     dense = prune_null_columns(table, keep=[*STRUCTURAL, DOCUMENT_COUNT])
     categories = columns_of(dense, exclude=[*columns_of(dense, NumericType), *STRUCTURAL])
     as_text = dense.withColumns({column: named(column).cast("string") for column in categories})
-    coded, _ = index_strings(as_text, categories)
+    dictionary = CategoryDictionary.fit(as_text, categories)
+    coded = dictionary.transform(latest_rows(name, as_text) if name in HISTORIES else as_text)
     codes = [column + CODE_SUFFIX for column in categories]
     features = columns_of(coded, exclude=[*IDS, LABEL])
     return Features(coded, {column: Origin(name, column in codes) for column in features})
 
 
 def _latest_features(histories: Tables) -> list[Features]:
-    """Clean each history, judging by all of its rows, and only then cut it to the latest."""
-
-    def prepare(name: str) -> Features:
-        cleaned = _clean(name, histories[name])
-        return Features(latest_rows(name, cleaned.rows), cleaned.origins)
-
-    return in_parallel(next(iter(histories.values())).sparkSession, prepare, histories)
+    spark = next(iter(histories.values())).sparkSession
+    return in_parallel(spark, lambda name: _clean(name, histories[name]), histories)
 
 
 def _origins(parts: Sequence[Features]) -> dict[str, Origin]:
@@ -167,13 +166,20 @@ def build_feature_table(tables: Tables) -> FeatureTable:
     Fill values are statistics over all applications after the joins. The label is never filled.
     """
     parts = (application_features, bureau_features, prior_application_features)
-    spark = tables["applications"].sparkSession
-    base, *histories = in_parallel(spark, lambda part: part(tables), parts)
-    joined = join_features(base, histories, APPLICANT)
+    spark, origins = tables["applications"].sparkSession, {}
+
+    @keeps_only_result
+    def join_parts() -> DataFrame:
+        base, *histories = in_parallel(spark, lambda part: part(tables), parts)
+        joined = join_features(base, histories, APPLICANT)
+        origins.update(joined.origins)
+        return joined.rows
+
+    rows = join_parts()
     roles = Roles(
         untouched=[APPLICANT, LABEL],
-        codes=[name for name, origin in joined.origins.items() if origin.is_code],
-        children=[name for name in joined.origins if name not in base.origins],
+        codes=[name for name, origin in origins.items() if origin.is_code],
+        children=[name for name, origin in origins.items() if origin.table != "applications"],
     )
-    filled, fills = impute_by_role(materialize(joined.rows), roles)
-    return FeatureTable(filled, joined.origins, fills)
+    filled, fills = impute_by_role(rows, roles)
+    return FeatureTable(filled, origins, fills)

@@ -134,5 +134,5 @@ class MissedPaymentFeature:
         return changes
 
     def _feature_of(self, loans: DataFrame) -> DataFrame:
-        counted = loans.join(self.counts.table.read(), LOAN)
+        counted = loans.join(self.counts.table.read(only=loans), LOAN)
         return group_mode(counted, [APPLICANT], [MISSED_PAYMENTS])

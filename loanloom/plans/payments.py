@@ -9,7 +9,7 @@ from loanloom.operators.collapse import count_where, group_mean, group_mode
 from loanloom.operators.history import latest_per_key
 from loanloom.operators.raw_lines import ACCEPTED, SKIPPED, judge_lines
 from loanloom.plans.lender import APPLICANT, DECISION_DAY, LOAN, MISSED_PAYMENTS
-from loanloom.sources.scratch import materialize, write_table
+from loanloom.sources.scratch import materialize, scratch_scope, write_table
 from loanloom.threads import in_parallel
 
 PAYMENT_SCHEMA = (
@@ -100,9 +100,10 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(~F.col("line_status").isin(ACCEPTED, SKIPPED)).drop(*PAYMENT_SCHEMA.names)
 
 
+@scratch_scope()
 def ingest_payment_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the tables ``accepted`` and ``quarantine``. A rerun replaces both."""
-    judged = judge_payment_lines(lines)
+    judged = materialize(judge_payment_lines(lines))
     outputs = {"accepted": accepted_rows(judged), "quarantine": rejected_lines(judged)}
     accepted, quarantine = in_parallel(
         lines.sparkSession, lambda name: write_table(outputs[name], f"{folder}/{name}"), outputs

@@ -14,6 +14,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Bounds the task that must read a whole file because its fields hold line breaks.
+MAX_ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -22,7 +24,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Null is written as an empty field and the empty string as a pair of quotes.
     """
     files.require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**DIALECT).csv(path)
+    df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
@@ -37,7 +39,7 @@ def read_csv(
     whether they do; by default a pass over the raw lines finds out.
     """
     if multiline is None:
-        multiline = _has_line_breaks_in_fields(spark, path)
+        multiline = has_line_breaks_in_fields(spark, path)
     reader = spark.read.option("inferSchema", True) if schema is None else spark.read.schema(schema)
     # An unquoted empty field is null whatever the marker. With a marker that no field holds,
     # a quoted empty field stays the empty string.
@@ -46,7 +48,7 @@ def read_csv(
     )
 
 
-def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    """A line that ends inside a quoted field has an odd number of quotes."""
+def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside a quoted field, and so has an odd number of quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.operators.columns import union_all
 from loanloom.operators.joins import same_keys, with_keys_in
 from loanloom.sources import files
-from loanloom.sources.scratch import materialize, write_table
+from loanloom.sources.scratch import materialize, scratch_scope, write_table
+
+BUCKETS = 16
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,9 @@ class KeyedTable:
     So a failed batch leaves the table as it was, and a repeated one has no effect. Every
     ``compact_every`` batches the whole table is written, and older folders are no longer read.
     Nothing is ever deleted. The table takes one writer at a time.
+
+    A folder with the whole table has a subfolder for each of ``BUCKETS`` hashes of the keys, so
+    that a reader of a few keys opens only theirs.
     """
 
     spark: SparkSession
@@ -36,14 +42,18 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, those of the keys that occur in it."""
         commit = self._commit()
-        folders = [self._rows(n) for n in range(commit["base"], len(commit["batches"]))]
-        return self._overlay(folders, only) if folders else self._read_folders()
+        if not commit["batches"]:
+            return self._read_folders()
+        base, *later = map(self._folder, range(commit["base"], len(commit["batches"])))
+        needed = [base] if only is None else self._buckets_of(only, base)
+        return self._overlay([self._read_folders(*needed), *map(self._read_folders, later)], only)
 
     def written_by(self, batches: Sequence[str]) -> DataFrame:
         """The rows that these batches wrote. They cover every key that the batches changed."""
         applied = self.batches()
         return self._read_folders(*(self._folder(applied.index(batch)) for batch in batches))
 
+    @scratch_scope()
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Replace the rows of the keys in ``rows``. False if ``batch`` was applied before."""
         commit = self._commit()
@@ -51,9 +61,13 @@ class KeyedTable:
             return False
         base, number = commit["base"], len(commit["batches"])
         if number - base >= self.compact_every:
-            rows = self._overlay([*map(self._rows, range(base, number)), materialize(rows)])
+            earlier = (self._read_folders(self._folder(n)) for n in range(base, number))
+            rows = self._overlay([*earlier, materialize(rows)])
             base = number
-        write_table(rows, self._folder(number))
+        if number == base:
+            self._write_buckets(rows, self._folder(number))
+        else:
+            write_table(rows, self._folder(number))
         commit = {"base": base, "batches": [*commit["batches"], batch]}
         files.write_json(self.spark, f"{self.path}/commits/{number:08d}.json", commit)
         return True
@@ -80,8 +94,20 @@ class KeyedTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/rows/{number:08d}"
 
-    def _rows(self, number: int) -> DataFrame:
-        return self._read_folders(self._folder(number))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), BUCKETS)
+
+    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+        files.require_replaceable(self.spark, folder, f"{_BUCKET}=*")
+        placed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        placed.write.mode("overwrite").partitionBy(_BUCKET).parquet(folder)
+
+    def _buckets_of(self, only: DataFrame, folder: str) -> list[str]:
+        """The subfolders in which the keys of ``only`` can be."""
+        touched = {row[0] for row in only.select(self._bucket()).distinct().collect()}
+        others = {f"{_BUCKET}={bucket}" for bucket in range(BUCKETS) if bucket not in touched}
+        names = (name for name in files.list_names(self.spark, folder) if name[0] not in "._")
+        return [f"{folder}/{name}" for name in names if name not in others]
 
     def _read_folders(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

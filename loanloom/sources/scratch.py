@@ -76,11 +76,15 @@ def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFram
     return run
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that checkpoints have a place, in the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` in the shared folder, keeping its partitions and row order."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    enable_checkpoints(df.sparkSession)
     return df.checkpoint()
 
 

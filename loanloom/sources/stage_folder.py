@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from loanloom.sources import files
-from loanloom.sources.csv_files import read_csv, write_csv
+from loanloom.sources.csv_files import has_line_breaks_in_fields, read_csv, write_csv
 
 
 @dataclass(frozen=True)
 class StageFolder:
     """A folder of CSV files and a manifest, which is written last.
 
-    The manifest spares readers the inference of types. It also tells a restarted run whether
-    the folder is whole and what it was made from.
+    The manifest tells readers the types, and whether the files can be split among tasks. It also
+    tells a restarted run whether the folder is whole and what it was made from.
     """
 
     spark: SparkSession
@@ -30,12 +30,14 @@ class StageFolder:
         that the stage wants kept with it.
         """
         write_csv(df, self.path)
+        has_text = any(isinstance(field.dataType, StringType) for field in df.schema)
         manifest = {
             "version": uuid.uuid4().hex,
             "made_from": made_from,
             "report": report,
             "bytes": files.size_in_bytes(self.spark, self.path),
             "schema": df.schema.jsonValue(),
+            "multiline": has_text and has_line_breaks_in_fields(self.spark, self.path),
         }
         files.write_json(self.spark, self._manifest_path, manifest)
 
@@ -49,9 +51,7 @@ class StageFolder:
         if not self._is_whole(manifest):
             raise OSError(f"{self.path} has lost or gained data since it was written")
         schema = StructType.fromJson(manifest["schema"])
-        # One task wrote each file, so one task can read it; no need to look for line breaks first.
-        has_text = any(isinstance(field.dataType, StringType) for field in schema)
-        return read_csv(self.spark, f"{self.path}/part-*", schema, multiline=has_text)
+        return read_csv(self.spark, f"{self.path}/part-*", schema, manifest.get("multiline"))
 
     def is_finished(self, made_from: dict | None = None) -> bool:
         """Whether a write with this ``made_from`` completed and its files are all still there."""

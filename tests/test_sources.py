@@ -9,10 +9,17 @@ from pyspark.sql.types import StructType
 from loanloom.sources import files
 from loanloom.sources.csv_files import read_csv, write_csv
 from loanloom.sources.keyed_table import KeyedTable
-from loanloom.sources.scratch import materialize, shared_folder, write_table
+from loanloom.sources.scratch import (
+    keeps_only_result,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    write_table,
+)
 from loanloom.sources.stage_folder import StageFolder
 from loanloom.sources.tables import read_tables
 from loanloom.sources.text_files import read_numbered_lines, write_lines
+from loanloom.threads import in_parallel
 from tests.comparing import assert_rows
 
 TEXTS = [None, "", " ", "NULL", "\\N", " a ", "a,b", '"', '""', "b\\", '\\"', "l\nf", "c\r\n", "#é"]
@@ -27,6 +34,15 @@ def test_every_value_survives_a_stage_folder(spark, table, tmp_path):
     assert sorted(repr(tuple(row)) for row in folder.read().collect()) == sorted(map(repr, rows))
 
 
+def test_a_stage_file_with_text_on_single_lines_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    rows = spark.range(10_000, numPartitions=1).selectExpr("id", "concat('a,\"', id) AS note")
+    folder = StageFolder(spark, str(tmp_path / "stage"))
+    folder.write(rows)
+    assert folder.read().rdd.getNumPartitions() > 5
+    assert_rows(folder.read(), rows.collect())
+
+
 def test_a_stage_folder_keeps_types_that_inference_would_change(spark, table, tmp_path):
     rows = table("small bigint, digits string", [(1, "007")])
     folder = StageFolder(spark, str(tmp_path / "stage"))
@@ -134,6 +150,31 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, table):
     assert shared_folder(spark).removeprefix("file:") in stored
 
 
+def test_scratch_tables_go_with_their_scope_and_only_a_result_stays(spark):
+    def is_there(stored) -> bool:
+        return files.exists(spark, stored.inputFiles()[0])
+
+    @keeps_only_result
+    def build():
+        steps.extend(in_parallel(spark, materialize, [spark.range(2), spark.range(1)]))
+        return steps[0].union(steps[1])
+
+    steps = []
+    with scratch_scope():
+        result = build()
+        assert not any(map(is_there, steps))
+        assert_rows(result, [(0,), (0,), (1,)])
+    assert not is_there(result)
+
+
+def test_a_reader_of_one_key_opens_one_bucket(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], "id long")
+    stored.upsert(spark.range(1000), "start")
+    found = stored.read(only=table("id int", [7]))
+    assert len(found.inputFiles()) == 1 < len(stored.read().inputFiles())
+    assert_rows(found, [(7,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -7,9 +7,10 @@ import pytest
 from loanloom.operators.columns import to_long
 from loanloom.operators.sampling import MissingClassError
 from loanloom.plans.stages import feature_stage, prepare_training_data, sampling_stage
-from loanloom.queries import features
-from loanloom.sources import stage_folder
+from loanloom.queries import classification, features, histories
+from loanloom.sources import files, stage_folder
 from loanloom.sources.csv_files import write_csv
+from loanloom.sources.scratch import shared_folder
 from loanloom.sources.stage_folder import StageFolder
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -22,6 +23,38 @@ def test_the_wide_table_has_one_row_per_application(spark, small_dir):
     assert_matches_sql(to_long(wide, wide.columns[:2]), features.FEATURE_TABLE_SQL, small_dir)
 
 
+def test_the_feature_stage_takes_few_jobs_and_leaves_no_scratch_table(spark, small_dir, tmp_path):
+    before = files.list_names(spark, shared_folder(spark))
+    spark.sparkContext.setJobGroup("feature-stage", "counted")
+    feature_stage(spark, small_dir, str(tmp_path / "features"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("feature-stage")) <= 140
+    assert files.list_names(spark, shared_folder(spark)) == before
+
+
+def test_untied_latest_applications_go_to_a_side_table(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "scratch_folder", lambda *_: str(tmp_path))
+    histories.tied_latest_applications(spark, small_dir)
+    alone = """
+        SELECT any_value(sk_id_prev) AS sk_id_prev
+        FROM (FROM prior_applications WHERE sk_id_curr IS NOT NULL
+              QUALIFY days_decision = max(days_decision) OVER (PARTITION BY sk_id_curr))
+        GROUP BY sk_id_curr HAVING count(*) = 1"""
+    side = spark.read.parquet(str(tmp_path / "single_latest_applications"))
+    assert_matches_sql(side.select("sk_id_prev"), alone, small_dir)
+
+
+def test_rows_that_cannot_be_packed_are_set_aside(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(classification, "scratch_folder", lambda *_: str(tmp_path))
+    classification.assemble_features(spark, medium_dir)
+    others = f"""
+        SELECT sk_id_curr FROM applications WHERE target IN (0, 1)
+        EXCEPT SELECT sk_id_curr FROM ({classification.FEATURE_VECTORS_SQL})"""
+    aside = spark.read.parquet(str(tmp_path / "incomplete")).select("sk_id_curr")
+    assert not aside.isEmpty()
+    assert_matches_sql(aside, others, medium_dir)
+
+
 def test_applications_without_any_history_get_zeros(spark, small_dir, empty_dir, tmp_path):
     shutil.copytree(empty_dir, tmp_path, dirs_exist_ok=True)
     shutil.copyfile(Path(small_dir) / "applications.parquet", tmp_path / "applications.parquet")
