@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 
 def named(name: str) -> Column:
@@ -18,6 +18,25 @@ def present(field: StructField) -> Column:
     return value
 
 
+def order_free_mean(field: StructField, weight: Column | None = None) -> Column:
+    """The mean of the field's present values, as a double; a row counts ``weight`` times.
+
+    The last bits of a plain sum of doubles depend on the order of the rows, and a search can turn
+    on such a bit. So each value is cut into its whole part, the next 24 bits and the rest. The
+    first two add up exactly, and the rounding of the third lies far below the last bit of a mean
+    of everyday size. No precision is given up.
+    """
+    value = present(field).cast("double")
+    count = F.count(value) if weight is None else F.sum(F.when(value.isNotNull(), weight))
+    term = value if weight is None else value * weight
+    if isinstance(field.dataType, IntegralType):
+        return F.try_divide(F.sum(term), count)
+    whole = F.rint(term)
+    fraction = F.nanvl(term - whole, F.lit(0.0)) * 2.0**24
+    fractions = F.sum(F.rint(fraction)) + F.sum(fraction - F.rint(fraction))
+    return F.try_divide(F.sum(whole) + fractions * 2.0**-24, count)
+
+
 def exceeds(left: Column, right: Column) -> Column:
     """Whether ``left > right``; false if either is null or NaN, which Spark sorts above all."""
     return F.coalesce((left > right) & ~F.isnan(left), F.lit(False))

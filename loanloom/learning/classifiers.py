@@ -1,102 +1,126 @@
-"""The five binary classifiers, and the models fitted with them."""
+"""The classifiers that a search can use: the built-in five, and any that the caller configures."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 
-from pyspark import SparkContext
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (
-    ClassificationModel,
     Classifier,
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    ProbabilisticClassificationModel,
+    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from loanloom.functions.values import named
-from loanloom.learning.vectors import FEATURES, assemble
-from loanloom.sources import files
-
-# Each is used with MLlib's default settings.
-ESTIMATORS = {
-    "logistic": LogisticRegression,
-    "decision_tree": DecisionTreeClassifier,
-    "random_forest": RandomForestClassifier,
-    "gradient_boost": GBTClassifier,
-    "linear_svc": LinearSVC,
+from pyspark.ml.feature import StandardScaler
+
+from loanloom.learning.linear import HINGE, LOGISTIC, Linear
+from loanloom.learning.vectors import FEATURES
+
+# One of ``CLASSIFIERS``, a linear classifier, an MLlib classifier, a pipeline from the column
+# ``features`` to one, or a function that makes either of those for a number of features.
+Learner = str | Linear | Estimator | Callable[[int], Estimator]
+
+# The tree models have MLlib's default settings.
+BUILT_IN: dict[str, Learner] = {
+    "logistic": Linear(LOGISTIC),
+    "decision_tree": lambda width: DecisionTreeClassifier(),
+    "random_forest": lambda width: RandomForestClassifier(),
+    "gradient_boost": lambda width: GBTClassifier(),
+    "linear_svc": Linear(HINGE),
 }
-CLASSIFIERS = tuple(ESTIMATORS)
-
-
-def check_classifiers(names: Iterable[str]) -> None:
-    """Raise ``ValueError`` unless every name is one of ``CLASSIFIERS``."""
-    if unknown := [name for name in names if name not in ESTIMATORS]:
-        raise ValueError(f"unknown classifiers {unknown}; choose from {CLASSIFIERS}")
-
-
-def new_estimator(classifier: str | Classifier, seed: int = 0) -> Classifier:
-    """A seeded estimator for one of ``CLASSIFIERS``, or a copy of any MLlib classifier."""
-    if not isinstance(classifier, str):
-        return classifier.copy()
-    check_classifiers([classifier])
-    estimator = ESTIMATORS[classifier]()
-    return estimator.setSeed(seed) if estimator.hasParam("seed") else estimator
-
-
-def without_summary(fitted: ClassificationModel) -> ClassificationModel:
-    """Drop a model's training summary, which would travel with it to every scoring task.
-
-    The summary refers to the session, and Spark cannot serialise a session in which anyone has
-    used an ``Observation``. PySpark has no call for this.
-    """
-    if getattr(fitted, "hasSummary", False):
-        fitted._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
-    return fitted
-
-
-@dataclass(frozen=True)
-class Model:
-    """A fitted classifier and the names of its features, in order."""
-
-    features: tuple[str, ...]
-    fitted: ClassificationModel
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add score and prediction to rows that have the model's features.
-
-        The score is the probability of class 1, or the margin if the model has no probabilities.
-        """
-        return self.predict_vectors(assemble(df, self.features))
-
-    def predict_vectors(self, vectors: DataFrame) -> DataFrame:
-        """As ``predict``, for rows whose features are packed already."""
-        if isinstance(self.fitted, ProbabilisticClassificationModel):
-            output, threshold = self.fitted.getProbabilityCol(), 0.5
-        else:
-            output, threshold = self.fitted.getRawPredictionCol(), 0.0
-        given = [named(name) for name in vectors.columns if name != FEATURES]
-        return (
-            self.fitted.transform(vectors)
-            .select(*given, vector_to_array(F.col(output))[1].alias("score"))
-            .withColumn("prediction", (F.col("score") > threshold).cast("int"))
-        )
-
-    def save(self, path: str) -> None:
-        """Store the model as an MLlib pipeline, in place of an earlier one."""
-        packer = VectorAssembler(inputCols=list(self.features), outputCol=FEATURES)
-        writer = PipelineModel([packer, self.fitted]).write()
-        files.require_replaceable(writer.sparkSession, path, output_names="metadata,stages")
-        writer.overwrite().save(path)
-
-    @classmethod
-    def load(cls, path: str) -> "Model":
-        """Read a stored model."""
-        packer, fitted = PipelineModel.load(path).stages
-        return cls(tuple(packer.getInputCols()), fitted)
+CLASSIFIERS = tuple(BUILT_IN)
+
+# The values among which tuning chooses.
+DEPTHS = (3, 4, 5, 6, 7, 8)
+PENALTIES = (0, 0.0001, 0.001, 0.01, 0.1, 1)
+
+
+def perceptron(*hidden_layers: int) -> Learner:
+    """A network with layers of so many sigmoid units, on standardised features."""
+
+    def build(width: int) -> Pipeline:
+        scaler = StandardScaler(withMean=True, inputCol=FEATURES, outputCol="_standardised")
+        layers = [width, *hidden_layers, 2]
+        network = MultilayerPerceptronClassifier(featuresCol="_standardised", layers=layers)
+        return Pipeline(stages=[scaler, network])
+
+    return build
+
+
+def resolve(learner: Learner) -> Learner:
+    """The classifier that a name stands for; any other learner as it is."""
+    if isinstance(learner, str) and learner in BUILT_IN:
+        return BUILT_IN[learner]
+    if isinstance(learner, (Linear, Estimator)) or callable(learner):
+        return learner
+    raise ValueError(f"unknown classifier {learner!r}; choose from {CLASSIFIERS} or configure one")
+
+
+def by_name(classifiers: Iterable[str] | Mapping[str, Learner]) -> dict[str, Learner]:
+    """The caller's named classifiers, or the built-in ones of these names."""
+    named = classifiers if isinstance(classifiers, Mapping) else {n: n for n in classifiers}
+    if unnamed := [name for name in named if not isinstance(name, str)]:
+        raise ValueError(f"unknown classifiers {unnamed}; map a name to each configured one")
+    return {name: resolve(learner) for name, learner in named.items()}
+
+
+def new_stages(learner: Learner, width: int, seed: int = 0) -> list[Estimator]:
+    """Copies of an MLlib learner's stages. The last is its classifier, seeded unless it was."""
+    *steps, classifier = _copied_stages(learner, width)
+    if not isinstance(classifier, Classifier):
+        raise ValueError(f"unknown classifier {classifier!r}")
+    if classifier.hasParam("seed") and not classifier.isSet("seed"):
+        classifier.setSeed(seed)
+    if not steps:
+        classifier.setFeaturesCol(FEATURES)
+    return [*steps, classifier.setLabelCol("label")]
+
+
+def describe(learner: Learner, width: int, seed: int = 0) -> str:
+    """All of a learner's settings, in the same words in every process."""
+    if isinstance(learner, Linear):
+        return repr(learner)
+    described = []
+    for stage in new_stages(learner, width, seed):
+        settings = sorted((param.name, value) for param, value in stage.extractParamMap().items())
+        described.append(f"{type(stage).__name__}{settings}".replace(stage.uid, ""))
+    return " ".join(described)
+
+
+def tunable_values(learner: Learner, width: int) -> tuple[float, ...]:
+    """A learner's own depth or penalty, and then the others that tuning tries."""
+    if isinstance(learner, Linear):
+        values = (learner.penalty, *PENALTIES)
+    else:
+        classifier = new_stages(learner, width)[-1]
+        name = _tuned_parameter(classifier)
+        values = (classifier.getOrDefault(name), *(DEPTHS if name == "maxDepth" else PENALTIES))
+    return tuple(dict.fromkeys(map(float, values)))
+
+
+def tuned(learner: Learner, setting: float | None) -> Learner:
+    """The learner with ``setting`` as its depth or penalty; unchanged for None."""
+    if setting is None:
+        return learner
+    if isinstance(learner, Linear):
+        return replace(learner, penalty=setting)
+
+    def build(width: int) -> Pipeline:
+        *steps, classifier = _copied_stages(learner, width)
+        classifier.set(classifier.getParam(_tuned_parameter(classifier)), setting)
+        return Pipeline(stages=[*steps, classifier])
+
+    return build
+
+
+def _copied_stages(learner: Learner, width: int) -> list[Estimator]:
+    estimator = learner if isinstance(learner, Estimator) else learner(width)
+    stages = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+    return [stage.copy() for stage in stages]
+
+
+def _tuned_parameter(classifier: Classifier) -> str:
+    for name in ("maxDepth", "regParam"):
+        if classifier.hasParam(name):
+            return name
+    raise ValueError(f"{type(classifier).__name__} has neither a depth nor a penalty to tune")

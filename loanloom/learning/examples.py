@@ -1,18 +1,25 @@
 """Labelled rows, packed and cached once for all the models fitted or scored on them."""
 
 import math
+import threading
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import cached_property
 
-from pyspark.ml.classification import Classifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanloom.learning.classifiers import Model, new_estimator, without_summary
+from loanloom.functions.scores import CONFUSION_CELLS, confusion_counts
+from loanloom.functions.values import named
+from loanloom.learning.blocks import Block, Blocks
+from loanloom.learning.classifiers import Learner, new_stages, resolve
+from loanloom.learning.linear import Linear, fit_planes
+from loanloom.learning.models import LinearModel, MLlibModel, Model, drop_summary
 from loanloom.learning.vectors import FEATURES, assemble, narrow
-from loanloom.operators.metrics import binary_metrics
 from loanloom.operators.sampling import (
+    ClassCounts,
     check_method,
     count_classes,
     labelled,
@@ -21,21 +28,23 @@ from loanloom.operators.sampling import (
 )
 from loanloom.sources.scratch import checkpoint
 
-# A fit makes up to a few hundred passes, so partitions are sized by their work and not by the
-# input's files: one per core, but none under 8 MB or over 64 MB of feature values.
-MIN_PARTITION_VALUES = 1_000_000
+MIN_PARTITION_VALUES = 250_000
 MAX_PARTITION_VALUES = 8_000_000
 # Declares the label binary, which spares each fit a pass to find the number of classes.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _partitions(spark: SparkSession, values: int) -> int:
-    cores = min(spark.sparkContext.defaultParallelism, math.ceil(values / MIN_PARTITION_VALUES))
-    return max(1, cores, math.ceil(values / MAX_PARTITION_VALUES))
+def partitions_for(values: int) -> int:
+    """How many partitions so many feature values get. Both their number and size grow, to 64 MB.
+
+    MLlib seeds its samples per partition, so the number must not depend on the cluster.
+    """
+    balanced = math.sqrt(values / MIN_PARTITION_VALUES)
+    return math.ceil(max(1, balanced, values / MAX_PARTITION_VALUES))
 
 
 class Examples:
-    """The rows with label 0 or 1, as cached vectors. Use it in a ``with`` block.
+    """The rows with label 0 or 1. Use it in a ``with`` block, which releases what gets cached.
 
     Rows are placed and ordered by their id, so the same rows give the same fit however the
     input was divided into files.
@@ -49,64 +58,118 @@ class Examples:
         id_col: str,
         sampling: str = "none",
         seed: int = 0,
+        counts: ClassCounts | None = None,
     ):
-        """``sampling`` rebalances the rows. Oversampling weights them instead of copying them."""
+        """``sampling`` rebalances the rows. Oversampling weights them instead of copying them.
+
+        Passing the rows' ``counts`` saves the pass that counts them.
+        """
         check_method(sampling)
         rows, weight = labelled(rows, label), F.lit(1)
         if sampling == "undersample":
-            rows = undersample(rows, label, seed, [id_col])
-        self.counts = stored = count_classes(rows, label)
+            rows, counts = undersample(rows, label, seed, [id_col], counts), None
+        self.counts = stored = counts or count_classes(rows, label)
         if sampling == "oversample":
             self.counts = stored.require_both().oversampled()
             weight = F.when(F.col(label) == 1, stored.positive_copies).otherwise(1)
 
-        self.features = tuple(features)
-        self.partitions = _partitions(rows.sparkSession, stored.total * len(features))
+        self.spark, self.features = rows.sparkSession, tuple(features)
+        self.partitions = partitions_for(stored.total * len(features))
         placed = rows.repartition(self.partitions, id_col).sortWithinPartitions(id_col)
-        self.vectors = assemble(placed, features).select(
+        self._rows = placed.select(
             F.col(label).cast("double").alias("label", metadata=BINARY_LABEL),
             weight.cast("double").alias("weight"),
-            FEATURES,
+            *(named(name).cast("double").alias(f"_{n}") for n, name in enumerate(features)),
         )
+        self._vectors = self._blocks = None
+        self._caching, self._cached = threading.Lock(), ExitStack()
 
     def __enter__(self) -> "Examples":
-        # Every pass of every fit ships the rows' lineage to its tasks, so it is cut here. A lost
-        # executor's partitions are then read back instead of being shuffled again.
-        self.vectors = checkpoint(self.vectors).persist()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.vectors.unpersist()
+        self._cached.close()
+
+    @property
+    def vectors(self) -> DataFrame:
+        """The label, weight and features of the rows, as MLlib takes them."""
+        with self._caching:
+            if self._vectors is None:
+                packed = assemble(self._rows, self._rows.columns[2:])
+                # Every pass of every fit ships the rows' lineage to its tasks, so it is cut here.
+                # A lost executor's partitions are then read back instead of being shuffled again.
+                self._vectors = checkpoint(packed.select("label", "weight", FEATURES)).persist()
+                self._cached.callback(self._vectors.unpersist)
+            return self._vectors
+
+    @property
+    def blocks(self) -> Blocks:
+        """The same, as the linear classifiers take them."""
+        with self._caching:
+            if self._blocks is None:
+                self._blocks = Blocks(self._rows)
+                self._cached.callback(self._blocks.release)
+            return self._blocks
 
     @cached_property
     def fingerprint(self) -> str:
         """A checksum of the labels, weights and feature values, whatever their order."""
-        row_hash = F.xxhash64("label", "weight", vector_to_array(F.col(FEATURES)))
-        return str(self.vectors.agg(F.sum(row_hash.cast("decimal(38, 0)"))).collect()[0][0])
+        return str(self._rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).collect()[0][0])
 
-    def fit(
-        self, classifier: str | Classifier, features: Sequence[str] | None = None, seed: int = 0
-    ) -> Model:
-        """Fit a classifier, named or any of MLlib's, on some features; by default on all."""
+    def fit(self, learner: Learner, features: Sequence[str] | None = None, seed: int = 0) -> Model:
+        """Fit a classifier on some features; by default on all."""
+        learner, features = resolve(learner), self.features if features is None else tuple(features)
+        if isinstance(learner, Linear):
+            return self.fit_linear([(learner, features)])[0]
         self.counts.require_both()
-        features = self.features if features is None else tuple(features)
         vectors = narrow(self.vectors, self.features, features)
-        estimator = new_estimator(classifier, seed).setFeaturesCol(FEATURES).setLabelCol("label")
+        *steps, classifier = new_stages(learner, len(features), seed)
         # A bootstrap draws copies one by one, but would take or leave a weighted row as a whole.
-        if estimator.hasParam("bootstrap") or not estimator.hasParam("weightCol"):
+        if steps or classifier.hasParam("bootstrap") or not classifier.hasParam("weightCol"):
             vectors = replicate_rows(vectors, F.col("weight"))
         else:
-            estimator.setWeightCol("weight")
-        return Model(features, without_summary(estimator.fit(vectors)))
+            classifier.setWeightCol("weight")
+        stages = Pipeline(stages=[*steps, classifier]).fit(vectors).stages
+        drop_summary(stages[-1])
+        return MLlibModel(features, stages)
+
+    def fit_linear(self, jobs: Sequence[tuple[Linear, Sequence[str]]]) -> list[LinearModel]:
+        """Fit linear classifiers, each on its own features, in the same passes over the rows."""
+        self.counts.require_both()
+        planes = fit_planes(self.blocks, [(linear, self._places(own)) for linear, own in jobs])
+        return [LinearModel(tuple(own), linear, plane) for (linear, own), plane in zip(jobs, planes)]
 
     def evaluate(self, model: Model) -> Row:
-        """The model's ``binary_metrics`` on these rows, each counted once."""
-        vectors = narrow(self.vectors, self.features, model.features)
-        return binary_metrics(model.predict_vectors(vectors)).collect()[0]
+        """A model's tp, fp, fn, tn, accuracy and f1 on these rows, each once, and its n_trees."""
+        if isinstance(model, LinearModel):
+            return self.evaluate_linear([model])[0]
+        predicted = model.predict_vectors(narrow(self.vectors, self.features, model.features))
+        return _scores(model, *predicted.agg(*confusion_counts()[1:]).collect()[0])
+
+    def evaluate_linear(self, models: Sequence[LinearModel]) -> list[Row]:
+        """``evaluate`` for several linear models, in one pass."""
+        rules = [(self._places(m.features), m.plane, m.settings.least_margin) for m in models]
+
+        def count(rows: Block) -> list[np.ndarray]:
+            counts = []
+            for places, (intercept, weights, centres), least in rules:
+                called = (rows.features[:, places] - centres) @ weights + intercept > least
+                cells = [(rows.labels == a) & (called == b) for a, b in CONFUSION_CELLS.values()]
+                counts.append(np.sum(cells, axis=1))
+            return counts
+
+        counts = self.blocks.sum(count) or np.zeros((len(models), len(CONFUSION_CELLS)), int)
+        return [_scores(model, *own.tolist()) for model, own in zip(models, counts)]
+
+    def _places(self, features: Sequence[str]) -> list[int]:
+        return [self.features.index(name) for name in features]
+
+
+def _scores(model: Model, tp: int, fp: int, fn: int, tn: int) -> Row:
+    accuracy, f1 = (tp + tn) / max(tp + fp + fn + tn, 1), 2 * tp / max(2 * tp + fp + fn, 1)
+    return Row(tp=tp, fp=fp, fn=fn, tn=tn, accuracy=accuracy, f1=f1, n_trees=model.n_trees)
 
 
-def fit_predict(
-    classifier: str | Classifier, train: Examples, test: DataFrame, seed: int = 0
-) -> DataFrame:
+def fit_predict(learner: Learner, train: Examples, test: DataFrame, seed: int = 0) -> DataFrame:
     """Fit on all features of ``train``, and add score and prediction to ``test``."""
-    return train.fit(classifier, seed=seed).predict(test)
+    return train.fit(learner, seed=seed).predict(test)

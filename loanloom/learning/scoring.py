@@ -1,14 +1,18 @@
 """Scoring feature subsets: fit on the training rows, measure on the test rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
+from itertools import repeat
+from typing import NamedTuple
 
-from pyspark.ml.classification import Classifier
 from pyspark.sql import Row
 
+from loanloom.learning.classifiers import Learner, resolve, tuned
 from loanloom.learning.examples import Examples
-from loanloom.learning.search import Scorer
+from loanloom.learning.linear import Linear
+from loanloom.learning.models import Model
+from loanloom.learning.search import Dropped, Scorer
 from loanloom.threads import with_job_properties
 
 METRICS = ("f1", "accuracy")
@@ -24,6 +28,14 @@ def check_metric(metric: str) -> None:
         raise ValueError(f"unknown metric {metric!r}; choose from {METRICS}")
 
 
+class Candidate(NamedTuple):
+    """A classifier without some features, and with another depth or penalty if one is given."""
+
+    learner: Learner
+    dropped: Dropped = Dropped()
+    setting: float | None = None
+
+
 class Holdout:
     """One cached split that any number of fits share. Use it in a ``with`` block.
 
@@ -33,11 +45,11 @@ class Holdout:
 
     def __init__(self, train: Examples, test: Examples, seed: int = 0):
         self.train, self.test, self.seed = train, test, seed
-        self.features = train.features
-        self.spark = train.vectors.sparkSession
+        self.spark, self.features = train.spark, train.features
         tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        self._pool = ThreadPoolExecutor(min(MAX_CONCURRENT_FITS, max(2, tasks // train.partitions)))
-        self._fits: dict[tuple, Future[Row]] = {}
+        self._room = min(MAX_CONCURRENT_FITS, max(1, tasks // train.partitions))
+        self._pool = ThreadPoolExecutor(max(2, self._room))
+        self._fits: dict[Candidate, Future[dict[Candidate, Row]]] = {}
 
     def __enter__(self) -> "Holdout":
         self.train.counts.require_both()
@@ -55,41 +67,47 @@ class Holdout:
         """Cancel the fits that have not begun, and refuse new ones."""
         self._pool.shutdown(wait=False, cancel_futures=True)
 
-    def kept(self, dropped: frozenset[str]) -> list[str]:
+    def kept(self, dropped: Dropped) -> list[str]:
         """The features other than ``dropped``, in table order."""
         return [name for name in self.features if name not in dropped]
 
-    def submit(
-        self, classifier: str | Classifier, dropped: frozenset[str] = frozenset()
-    ) -> Future[Row]:
-        """The coming test metrics of a fit without the ``dropped`` features.
+    def fit(self, candidate: Candidate) -> Model:
+        """The candidate's model, fitted on the training rows."""
+        return self.train.fit(*self._job(candidate), self.seed)
 
-        A subset that the classifier has been fitted on before is not fitted again.
+    def measure(self, candidates: Sequence[Candidate]) -> Iterator[Row]:
+        """The test figures of each candidate, in order. None is ever fitted twice.
+
+        The linear ones share their passes. The others start ahead of their turn only as far as the
+        cluster has room, so a search that stops reading leaves no large fit running for nothing.
         """
+        candidates = [own._replace(learner=resolve(own.learner)) for own in candidates]
+        self._start(self._fit_linear, [own for own in candidates if isinstance(own.learner, Linear)])
+        for turn, candidate in enumerate(candidates):
+            for upcoming in candidates[turn : turn + self._room]:
+                self._start(self._fit_each, [upcoming])
+            yield self._fits[candidate].result()[candidate]
+
+    def scorer(self, learner: Learner, metric: str = "f1") -> Scorer:
+        """A function from sets of dropped features to their scores, in order, for a search."""
+        check_metric(metric)
 
-        def fit_and_measure() -> Row:
-            return self.test.evaluate(self.train.fit(classifier, self.kept(dropped), self.seed))
+        def score(subsets: Sequence[Dropped], settings: Sequence[float] = ()) -> Iterator[float]:
+            candidates = list(map(Candidate, repeat(learner), subsets, settings or repeat(None)))
+            return (figures[metric] for figures in self.measure(candidates))
 
-        fit = self._fits.get((classifier, dropped))
-        if fit is None or fit.cancelled():
-            fit = self._pool.submit(with_job_properties(self.spark, fit_and_measure))
-            self._fits[classifier, dropped] = fit
-        return fit
+        return score
 
-    def scorer(self, classifier: str | Classifier, metric: str = "f1") -> Scorer:
-        """A function from sets of dropped features to their scores, in order, for a search.
+    def _start(self, fit: Callable, candidates: Sequence[Candidate]) -> None:
+        if new := [own for own in dict.fromkeys(candidates) if own not in self._fits]:
+            work = with_job_properties(self.spark, lambda: dict(zip(new, fit(new))))
+            self._fits.update(dict.fromkeys(new, self._pool.submit(work)))
 
-        The fits run side by side. If the search stops reading, those not yet begun are cancelled.
-        """
-        check_metric(metric)
+    def _job(self, candidate: Candidate) -> tuple[Learner, list[str]]:
+        return tuned(candidate.learner, candidate.setting), self.kept(candidate.dropped)
 
-        def score(candidates: Sequence[frozenset[str]]) -> Iterator[float]:
-            fits = [self.submit(classifier, dropped) for dropped in candidates]
-            try:
-                for fit in fits:
-                    yield fit.result()[metric]
-            finally:
-                for fit in fits:
-                    fit.cancel()
+    def _fit_linear(self, candidates: Sequence[Candidate]) -> list[Row]:
+        return self.test.evaluate_linear(self.train.fit_linear(list(map(self._job, candidates))))
 
-        return score
+    def _fit_each(self, candidates: Sequence[Candidate]) -> list[Row]:
+        return [self.test.evaluate(self.fit(own)) for own in candidates]

@@ -1,4 +1,4 @@
-"""Hill climbing and simulated annealing over feature subsets.
+"""Hill climbing, simulated annealing and joint tuning over feature subsets.
 
 A subset is given by the features that it drops. A search decides only which subsets to fit
 next; its scorer fits and measures them on the cluster.
@@ -7,10 +7,11 @@ next; its scorer fits and measures them on the cluster.
 import math
 import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 Dropped = frozenset[str]
-Scorer = Callable[[Sequence[Dropped]], Iterable[float]]
+# Takes subsets, and from a search that tunes also a setting for each, and gives their scores.
+Scorer = Callable[..., Iterable[float]]
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,11 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Trial:
-    """A subset and its score."""
+    """A subset and its score; in a search that tunes, also the depth or penalty it was fitted at."""
 
     dropped: Dropped
     score: float
+    setting: float | None = None
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,8 @@ class Step:
     """One look at the neighbours. Step 0 scores all features.
 
     ``chosen`` is the index of the trial that was considered for a move, and ``current`` is where
-    the search stands afterwards. The last three fields belong to annealing.
+    the search stands afterwards. ``patience`` counts down the steps that may yet pass without a
+    move. The last two fields belong to annealing.
     """
 
     number: int
@@ -99,6 +102,15 @@ def _start(score: Scorer, patience: int | None = None) -> Step:
     return Step(0, (everything,), 0, True, everything, patience)
 
 
+def _first_better(number: int, trials: Iterable[Trial], current: Trial) -> Step:
+    tried = []
+    for trial in trials:
+        tried.append(trial)
+        if trial.score > current.score:
+            return Step(number, tuple(tried), len(tried) - 1, True, trial)
+    return Step(number, tuple(tried), None, False, current)
+
+
 def baseline(
     score: Scorer, features: Sequence[str], settings: SearchSettings, after: Step | None = None
 ) -> Iterator[Step]:
@@ -120,14 +132,7 @@ def hill_climb(
     while step.accepted and len(features) > 1:
         number, current = step.number + 1, step.current
         neighbors = draw_neighbors(features, current.dropped, settings, settings.random_at(number))
-        tried = []
-        for trial in _trials(score, neighbors):
-            tried.append(trial)
-            if trial.score > current.score:
-                step = Step(number, tuple(tried), len(tried) - 1, True, trial)
-                break
-        else:
-            step = Step(number, tuple(tried), None, False, current)
+        step = _first_better(number, _trials(score, neighbors), current)
         yield step
 
 
@@ -162,4 +167,44 @@ def anneal(
         yield step
 
 
-STRATEGIES = {"baseline": baseline, "hill_climb": hill_climb, "simulated_annealing": anneal}
+def tune_jointly(
+    score: Scorer,
+    features: Sequence[str],
+    settings: SearchSettings,
+    after: Step | None = None,
+    *,
+    values: Sequence[float],
+) -> Iterator[Step]:
+    """Climb over subsets in odd steps, and in even ones over the ``values`` of a model's setting.
+
+    It starts from the first value, and ends when neither kind of step finds a move. Yields every
+    step. Given ``after``, it continues the search from that step.
+    """
+
+    def trials(subsets: Sequence[Dropped], at: Sequence[float]) -> Iterator[Trial]:
+        return map(Trial, subsets, score(subsets, at), at)
+
+    step = after
+    if step is None:
+        (everything,) = trials([Dropped()], values[:1])
+        step = Step(0, (everything,), 0, True, everything, patience=2)
+        yield step
+    while step.patience:
+        number, current = step.number + 1, step.current
+        if number % 2:
+            subsets = draw_neighbors(features, current.dropped, settings, settings.random_at(number))
+            at = [current.setting] * len(subsets)
+        else:
+            at = [value for value in values if value != current.setting]
+            subsets = [current.dropped] * len(at)
+        moved = _first_better(number, trials(subsets, at), current)
+        step = replace(moved, patience=2 if moved.accepted else step.patience - 1)
+        yield step
+
+
+STRATEGIES = {
+    "baseline": baseline,
+    "hill_climb": hill_climb,
+    "simulated_annealing": anneal,
+    "joint_tuning": tune_jointly,
+}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType, NumericType, StructField
 
-from loanloom.functions.values import named, present
+from loanloom.functions.values import named, order_free_mean, present
 from loanloom.operators.columns import columns_of
 from loanloom.operators.joins import same_keys
 
@@ -50,11 +50,7 @@ def group_mean(
 
 
 def _mean(field: StructField, weight: str | None) -> Column:
-    value = present(field).cast("double")
-    if weight is None:
-        return F.avg(value).alias(field.name)
-    counted = F.when(value.isNotNull(), F.col(weight))
-    return F.try_divide(F.sum(value * F.col(weight)), F.sum(counted)).alias(field.name)
+    return order_free_mean(field, F.col(weight) if weight else None).alias(field.name)
 
 
 def group_mode(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
-from loanloom.functions.values import present
+from loanloom.functions.values import order_free_mean, present
 from loanloom.operators.collapse import group_mode
 from loanloom.threads import in_parallel
 
@@ -60,12 +60,12 @@ def learn_fills(df: DataFrame, rules: Mapping[str, str]) -> dict[str, Fill]:
     if not rules:
         return {}
 
-    statistics = {"max": F.max, "mean": F.avg}
+    statistics = {"max": lambda field: F.max(present(field)), "mean": order_free_mean}
     summaries = []
     for name, rule in rules.items():
-        value = present(df.schema[name])
-        statistic = statistics[rule](value) if rule in statistics else F.lit(0)
-        summaries.append(F.struct(statistic, F.count_if(F.isnull(value))).alias(name))
+        field = df.schema[name]
+        statistic = statistics[rule](field) if rule in statistics else F.lit(0)
+        summaries.append(F.struct(statistic, F.count_if(F.isnull(present(field)))).alias(name))
     plans = [df.agg(*summaries)]
     if voted := [name for name, rule in rules.items() if rule == "mode"]:
         plans.append(group_mode(df, [], voted))

@@ -10,6 +10,7 @@ from loanloom.operators.sampling import labelled, rebalance
 from loanloom.plans.selection import (
     TEST_SCORE_SCHEMA,
     SelectionOptions,
+    final_candidates,
     read_model_input,
     search_all,
     tally_stage,
@@ -17,7 +18,7 @@ from loanloom.plans.selection import (
 )
 from loanloom.plans.stages import check_output, feature_stage
 from loanloom.sources.reports import report_frame
-from loanloom.sources.scratch import write_table
+from loanloom.sources.scratch import scratch_scope, write_table
 from loanloom.sources.stage_folder import StageFolder
 from loanloom.threads import in_parallel
 
@@ -30,6 +31,7 @@ RESULT_SCHEMA = (
 )
 
 
+@scratch_scope()
 def run_all_stages(
     spark: SparkSession,
     source: str,
@@ -65,14 +67,11 @@ def run_all_stages(
             "holdout_positives": final.counts.positives,
             "holdout_negatives": final.counts.negatives,
         }
-
-        def result(classifier: str) -> dict:
-            steps = searches[classifier]
-            model = examples.fit(classifier, steering.kept(steps[-1].current.dropped), seed)
-            scores = final.evaluate(model).asDict()
-            return {"classifier": classifier} | sizes | outcome_row(steps) | scores
-
-        rows = in_parallel(spark, result, searches)
+        models = in_parallel(spark, steering.fit, final_candidates(searches, options))
+        rows = [
+            {"classifier": name} | sizes | outcome_row(steps) | final.evaluate(model).asDict()
+            for (name, steps), model in zip(searches.items(), models)
+        ]
 
     write_logs(spark, searches, output, run)
     tally_stage(spark, f"{output}/drop_log", f"{output}/tally")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from loanloom.learning.classifiers import Model
+from loanloom.functions.values import order_free_mean
+from loanloom.learning.classifiers import Learner
 from loanloom.learning.examples import Examples
+from loanloom.learning.models import Model, load_model
 from loanloom.learning.scoring import Holdout
 from loanloom.operators.columns import columns_of
-from loanloom.operators.impute import apply_fills, learn_fills
-from loanloom.operators.sampling import labelled, split
+from loanloom.operators.sampling import ClassCounts, labelled, split
 from loanloom.plans.lender import APPLICANT, DOCUMENT_FLAGS, LABEL
 from loanloom.sources.scratch import write_table
 
@@ -26,16 +27,20 @@ class ApplicationSplit:
     def __init__(self, applications: DataFrame, seed: int = 0):
         self.seed = seed
         self.features = columns_of(applications, NumericType, [APPLICANT, LABEL, *DOCUMENT_FLAGS])
-        numbers = labelled(applications, LABEL).select(
-            APPLICANT, LABEL, *(F.col(name).cast("double") for name in self.features)
-        )
+        numbers = labelled(applications, LABEL).select(APPLICANT, LABEL, *self.features)
         train, test = split(numbers, seed=seed, id_cols=[APPLICANT])
-        fills = learn_fills(train, dict.fromkeys(self.features, "mean"))
-        self.train, self.test = apply_fills(train, fills), apply_fills(test, fills)
+        means = [order_free_mean(train.schema[name]) for name in self.features]
+        classes = [F.count_if(F.col(LABEL) == value) for value in (1, 0)]
+        positives, negatives, *means = train.agg(*classes, *means).collect()[0]
+        self._counts = ClassCounts(positives, negatives)
+        fills = {name: mean or 0.0 for name, mean in zip(self.features, means)}
+        doubles = {name: F.col(name).cast("double") for name in self.features}
+        self.train, self.test = (side.withColumns(doubles).fillna(fills) for side in (train, test))
 
     def training_examples(self, sampling: str = "oversample") -> Examples:
         """The training rows, rebalanced."""
-        return Examples(self.train, self.features, LABEL, APPLICANT, sampling, self.seed)
+        columns = self.features, LABEL, APPLICANT
+        return Examples(self.train, *columns, sampling, self.seed, self._counts)
 
     def test_examples(self) -> Examples:
         """The test rows."""
@@ -49,7 +54,7 @@ class ApplicationSplit:
 def train_model(
     table: DataFrame,
     path: str,
-    classifier: str = "logistic",
+    classifier: Learner = "logistic",
     sampling: str = "oversample",
     dropped: Collection[str] = (),
     seed: int = 0,
@@ -66,5 +71,5 @@ def train_model(
 
 def score_open(table: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score the rows of a feature table whose outcome is still open, and store the scores."""
-    scored = Model.load(model_path).predict(table.where(F.col(LABEL).isNull()))
+    scored = load_model(model_path).predict(table.where(F.col(LABEL).isNull()))
     return write_table(scored.select(APPLICANT, "score", "prediction"), output)

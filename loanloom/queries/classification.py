@@ -1,6 +1,7 @@
 """Fitting classifiers and predicting default."""
 
 import logging
+from itertools import batched
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.learning.classifiers import CLASSIFIERS
 from loanloom.learning.examples import fit_predict
+from loanloom.learning.scoring import Candidate
 from loanloom.learning.traces import join_names
 from loanloom.learning.vectors import FEATURES, assemble, set_aside_incomplete
 from loanloom.operators.drop_log import most_dropped
@@ -119,16 +121,16 @@ def refit_without_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "drop_log")
     removed = frozenset(most_dropped(lines, data.features, MOST_DROPPED))
     with data.holdout() as holdout:
-        fits = {name: (holdout.submit(name), holdout.submit(name, removed)) for name in CLASSIFIERS}
+        candidates = [Candidate(n, without) for n in CLASSIFIERS for without in (frozenset(), removed)]
         rows = [
             {
                 "classifier": name,
                 "removed": join_names(removed),
                 "n_kept": len(holdout.kept(removed)),
-                "f1_all": on_all.result().f1,
-                "f1_kept": on_kept.result().f1,
+                "f1_all": on_all.f1,
+                "f1_kept": on_kept.f1,
             }
-            for name, (on_all, on_kept) in fits.items()
+            for name, (on_all, on_kept) in zip(CLASSIFIERS, batched(holdout.measure(candidates), 2))
         ]
     schema = "classifier string, removed string, n_kept int, f1_all double, f1_kept double"
     return report_frame(spark, rows, schema)

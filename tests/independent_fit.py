@@ -31,24 +31,40 @@ def rebalanced(train: pd.DataFrame, method: str) -> pd.DataFrame:
     return train.loc[train.index.repeat(np.where(positive, copies, 1))]
 
 
-def probabilities(train: pd.DataFrame, test: pd.DataFrame, dropped=()) -> pd.Series:
-    """The maximum-likelihood probability of each test application, by Newton's method."""
+def _designs(train: pd.DataFrame, test: pd.DataFrame, dropped) -> list[np.ndarray]:
+    """Both sides as a column of ones and the features, standardised by the training rows."""
     features = train.drop(columns=["sk_id_curr", "target", *dropped])
-    features = features.loc[:, features.std() > 0]
+    features = features.loc[:, features.nunique() > 1]
+    scaled = ((rows[features.columns] - features.mean()) / features.std() for rows in (train, test))
+    return [np.column_stack([np.ones(len(rows)), rows]) for rows in scaled]
+
 
-    def design(rows: pd.DataFrame) -> np.ndarray:
-        scaled = (rows[features.columns] - features.mean()) / features.std()
-        return np.column_stack([np.ones(len(rows)), scaled])
+def probabilities(train: pd.DataFrame, test: pd.DataFrame, dropped=(), penalty=0.0) -> pd.Series:
+    """The maximum-likelihood probability of each test application, by Newton's method."""
 
     def sigmoid(margin: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(margin / 2)
 
-    x, weights = design(train), np.zeros(1 + features.shape[1])
+    x, unseen = _designs(train, test, dropped)
+    weights, ridge = np.zeros(x.shape[1]), np.diag([0] + [penalty * len(x)] * (x.shape[1] - 1))
     for _ in range(15):
         p = sigmoid(x @ weights)
-        curvature = (x * (p * (1 - p))[:, None]).T @ x
-        weights += np.linalg.lstsq(curvature, x.T @ (train.target.to_numpy() - p))[0]
-    return pd.Series(sigmoid(design(test) @ weights), index=test.sk_id_curr)
+        curvature = (x * (p * (1 - p))[:, None]).T @ x + ridge
+        weights += np.linalg.lstsq(curvature, x.T @ (train.target.to_numpy() - p) - ridge @ weights)[0]
+    return pd.Series(sigmoid(unseen @ weights), index=test.sk_id_curr)
+
+
+def hinge_margins(train: pd.DataFrame, test: pd.DataFrame) -> pd.Series:
+    """Each test application's margin under the exact hinge loss, by alternating directions."""
+    x, unseen = _designs(train, test, ())
+    signed = x * (2 * train.target.to_numpy()[:, None] - 1)
+    solve, margins, debt = np.linalg.pinv(signed), np.zeros(len(x)), np.zeros(len(x))
+    for _ in range(2000):
+        weights = solve @ (margins - debt)
+        wanted = signed @ weights + debt
+        margins = wanted + np.clip(1 - wanted, 0, 3)
+        debt = wanted - margins
+    return pd.Series(unseen @ weights, index=test.sk_id_curr)
 
 
 def confusion(test: pd.DataFrame, probability: pd.Series) -> dict[str, float]:

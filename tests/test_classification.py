@@ -1,10 +1,15 @@
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark import SparkContext
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from loanloom.learning.classifiers import CLASSIFIERS, Model
+from loanloom.learning import examples as examples_module
+from loanloom.learning.blocks import Blocks
+from loanloom.learning.classifiers import CLASSIFIERS, perceptron
 from loanloom.learning.examples import Examples
+from loanloom.learning.linear import HINGE, Linear
+from loanloom.learning.models import load_model
 from loanloom.learning.scoring import Holdout
 from loanloom.learning.vectors import assemble
 from loanloom.operators.sampling import MissingClassError, oversample
@@ -66,14 +71,16 @@ def test_a_tree_on_weighted_rows_is_the_tree_on_copied_rows(spark, medium_dir):
     assert_rows(scored.select("sk_id_curr", "score"), expected)
 
 
-def test_margins_rank_defaults_as_well_as_another_linear_model(spark, medium_dir):
+def test_margins_are_those_of_an_independent_hinge_fit(spark, medium_dir):
     train, test = numpy_fit.split_applications(medium_dir)
-    scores = numpy_fit.probabilities(numpy_fit.rebalanced(train, "oversample"), test).to_numpy()
+    margins = numpy_fit.hinge_margins(numpy_fit.rebalanced(train, "oversample"), test)
+    scores = margins.to_numpy()
     expected = numpy_fit.area_under_roc(test.assign(label=test.target, score=scores))
     scored = classification.classify_linear_svc(spark, medium_dir).toPandas()
     assert len(scored) == len(test)
     assert (scored.prediction == (scored.score > 0)).all()
     assert numpy_fit.area_under_roc(scored) == pytest.approx(expected, abs=0.02)
+    assert (scored.set_index("sk_id_curr").score - margins).abs().mean() < 0.05
 
 
 def test_awkward_applications_all_get_a_score(spark, awkward_dir):
@@ -115,12 +122,12 @@ def test_open_applications_score_as_under_an_independent_fit(spark, medium_dir):
     assert (scored.set_index("sk_id_curr").score - expected).abs().mean() < 0.01
 
 
-@pytest.mark.parametrize("classifier", ["logistic", "random_forest"])
+@pytest.mark.parametrize("classifier", ["logistic", "random_forest", "linear_svc", perceptron(2)])
 def test_a_stored_model_scores_as_the_fitted_one(rows, tmp_path, classifier):
     with examples(rows, "oversample") as train:
         model = train.fit(classifier, ["signal", "noise"])
     model.save(str(tmp_path / "model"))
-    stored = Model.load(str(tmp_path / "model"))
+    stored = load_model(str(tmp_path / "model"))
     assert stored.features == ("signal", "noise")
     assert_rows(stored.predict(rows), model.predict(rows).collect())
 
@@ -133,15 +140,63 @@ def test_a_fit_does_not_depend_on_the_partitioning_of_its_input(rows):
     assert_rows(scores(2), scores(7).collect())
 
 
-def test_a_subset_is_fitted_once_and_on_its_own_features(rows):
+@pytest.mark.parametrize("classifier", CLASSIFIERS)
+def test_a_fit_on_several_partitions_does_not_depend_on_the_cluster(rows, monkeypatch, classifier):
+    monkeypatch.setattr(examples_module, "MIN_PARTITION_VALUES", 150)
+
+    def scores(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with examples(rows, "oversample") as train:
+            assert train.vectors.rdd.getNumPartitions() == 3
+            model = train.fit(classifier)
+            assert train.evaluate(model).f1 > 0.95
+            return model.predict(rows)
+
+    assert_rows(scores(2), scores(64).collect())
+
+
+def test_linear_models_share_their_passes_and_come_out_as_if_fitted_alone(rows, monkeypatch):
+    jobs = [(Linear(penalty=0.1), ["signal"]), (Linear(HINGE), ["noise", "signal"])]
+    jobs.append((Linear(), ["noise"]))
+    passes, add_up = [], Blocks.sum
+    with examples(rows) as train:
+        assert train.blocks.moments
+        monkeypatch.setattr(Blocks, "sum", lambda *args: passes.append(len(group)) or add_up(*args))
+        models = []
+        for group in [jobs, *([job] for job in jobs)]:
+            models += train.fit_linear(group)
+    assert models[:3] == models[3:]
+    assert passes.count(3) < passes.count(1) and passes.count(3) < 100
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(rows, caplog):
+    with examples(rows) as train:
+        train.fit(Linear(HINGE))
+        assert "not converged" not in caplog.text
+        train.fit(Linear(max_iterations=2))
+        assert "not converged" in caplog.text
+
+
+def test_a_subset_is_fitted_once_and_on_its_own_features(rows, monkeypatch):
     with Holdout(examples(rows), examples(rows)) as holdout:
         subsets = [frozenset({"noise"}), frozenset({"signal"})]
         without_noise, without_signal = holdout.scorer("decision_tree")(subsets)
         assert without_noise > 0.95 > 0.5 > without_signal
-        assert holdout.submit("decision_tree", subsets[0]).done()
+        monkeypatch.delattr(Examples, "fit")
+        assert list(holdout.scorer("decision_tree")(subsets[:1])) == [without_noise]
     assert not holdout.train.vectors.is_cached
 
 
+def test_a_busy_cluster_starts_no_fit_ahead_of_its_turn(rows, monkeypatch):
+    fitted, fit = [], Examples.fit
+    monkeypatch.setattr(Examples, "fit", lambda *args: fitted.append(args[2]) or fit(*args))
+    monkeypatch.setattr(examples_module, "MIN_PARTITION_VALUES", 150)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    with Holdout(examples(rows), examples(rows)) as holdout:
+        next(holdout.scorer("decision_tree")([frozenset({"noise"}), frozenset({"signal"})]))
+    assert fitted == [["signal"]]
+
+
 def test_any_mllib_classifier_can_be_fitted(rows):
     with examples(rows, "undersample") as train:
         assert train.evaluate(train.fit(NaiveBayes(modelType="gaussian"))).accuracy > 0.9
@@ -156,3 +211,4 @@ def test_models_still_score_in_a_session_that_has_used_an_observation(rows):
     rows.observe(Observation(), F.count("*")).collect()
     with examples(rows) as train:
         assert train.evaluate(train.fit("logistic")).f1 == 1
+        assert train.evaluate(train.fit(LogisticRegression())).f1 == 1

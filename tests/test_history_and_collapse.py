@@ -121,3 +121,9 @@ def test_a_rollup_refuses_shared_column_names(table):
     child, detail = table("k int, link int, a int", []), table("link int, a int", [])
     with pytest.raises(ValueError, match="share"):
         rollup_child(child, [detail], "k", "link", "mean")
+
+
+def test_a_mean_is_the_same_to_the_last_bit_in_any_order(spark):
+    values = spark.range(20_000).selectExpr("id % 20 AS k", "sqrt(id) * pow(10, id % 7 - 3) AS v")
+    means = (collapse_duplicates(values.repartition(n), ["k"], "mean").collect() for n in (1, 3, 8))
+    assert len({frozenset(rows) for rows in means}) == 1
