@@ -1,17 +1,26 @@
 """Labelled rows as cached NumPy matrices, for sums that several models share."""
 
+import gc
+import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from loanloom.shipping import ship_package
 from loanloom.sources.scratch import enable_checkpoints
 
+BINS = 32
+# The edges of the bins are quantiles of about so many evenly spaced rows, as in MLlib.
+ROWS_FOR_EDGES = 10_000
+# No task adds up the sums of more than about so many others.
+_FAN_IN = 32
+
 
 class Block(NamedTuple):
     """Some rows of one partition."""
@@ -22,43 +31,60 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """A table of doubles whose columns are the label, the weight and the features.
+    """The blocks of a table, cached and checkpointed, so that they outlive any executor.
 
-    The matrices are an RDD, since a fit goes over them dozens of times and would otherwise pay
-    for planning a query each time. They are checkpointed, so they outlive any executor.
+    They are an RDD, since a search goes over them thousands of times and would otherwise pay for
+    planning a query each time.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, blocks: RDD):
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks.checkpoint()
+        self._rows = self._blocks.map(lambda rows: len(rows.labels)).sum()
+        self._depth = math.ceil(math.log(max(blocks.getNumPartitions(), 1), _FAN_IN))
+        self._binned, self._binning = None, threading.Lock()
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Blocks":
+        """The blocks of a table of doubles: the label, the weight and then the features."""
         ship_package(rows.sparkSession)
         enable_checkpoints(rows.sparkSession)
         width = len(rows.columns)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = np.column_stack([own.to_numpy(zero_copy_only=False) for own in batch.columns])
-                if not np.isfinite(matrix).all():
-                    raise ValueError("a feature is null, NaN or infinite")
-                yield pa.record_batch({"matrix": [matrix.tobytes()]})
+                yield pa.record_batch({"matrix": [to_matrix(batch.columns).tobytes()]})
 
         def unpack(row: tuple) -> Block:
             matrix = np.frombuffer(row[0]).reshape(-1, width)
             return Block(matrix[:, 0], matrix[:, 1], matrix[:, 2:])
 
-        self._blocks = rows.mapInArrow(pack, "matrix binary").rdd.map(unpack)
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        self._blocks.count()
+        return cls(rows.mapInArrow(pack, "matrix binary").rdd.map(unpack))
 
     def release(self) -> None:
         """Drop the cached matrices."""
         self._blocks.unpersist()
+        if self._binned:
+            self._binned[0].release()
 
-    def sum(self, parts_of: Callable[[Block], Sequence[np.ndarray]]) -> list[np.ndarray]:
-        """One pass that adds up each of the arrays that ``parts_of`` gives; none without rows."""
+    def sum(
+        self,
+        parts_of: Callable[[Block], Sequence[np.ndarray]],
+        digest: Callable[[np.ndarray], object] = lambda total: total,
+    ) -> list:
+        """One pass that adds up each of the arrays that ``parts_of`` gives; none without rows.
 
-        def add(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray]) -> list[np.ndarray]:
-            return list(map(np.add, ours, theirs) if ours and theirs else ours or theirs)
+        Each total goes through ``digest`` in the place where its last part is added.
+        """
 
-        return self._blocks.map(parts_of).treeAggregate([], add, add)
+        def add_up(blocks: Iterator[Block]) -> Iterator[list[np.ndarray]]:
+            _skip_garbage_checks_of_modules()
+            yield reduce(_add, map(parts_of, blocks), [])
+
+        sums = self._blocks.mapPartitions(add_up)
+        if self._depth == 0:
+            return sums.flatMap(lambda totals: map(digest, totals)).collect()
+        return list(map(digest, sums.treeReduce(_add, self._depth)))
 
     @cached_property
     def moments(self) -> tuple[np.ndarray, np.ndarray, float]:
@@ -74,3 +100,58 @@ class Blocks:
         varies = square > 2 * error**2
         deviations = np.sqrt(np.where(varies, square - error**2, np.inf))
         return rough + error, 1 / deviations, weight
+
+    @property
+    def binned(self) -> tuple["Blocks", np.ndarray]:
+        """These blocks with each value's bin in its place, and each feature's upper edges."""
+        with self._binning:
+            if self._binned is None:
+                stride = math.ceil(self._rows / ROWS_FOR_EDGES)
+                sample = self._blocks.mapPartitionsWithIndex(lambda n, own: _every(stride, n, own))
+                weights, features = map(np.concatenate, zip(*sample.collect()))
+                edges = np.array([_edges(values, weights) for values in features.T])
+
+                def to_bins(rows: Block) -> Block:
+                    bins = list(map(np.searchsorted, edges, rows.features.T))
+                    return rows._replace(features=np.column_stack(bins).astype(np.uint8))
+
+                self._binned = Blocks(self._blocks.map(to_bins)), edges
+            return self._binned
+
+
+def to_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Columns of doubles side by side. A gap is an error."""
+    matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    if not np.isfinite(matrix).all():
+        raise ValueError("a feature is null, NaN or infinite")
+    return matrix
+
+
+def _add(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return list(map(np.add, ours, theirs) if ours and theirs else ours or theirs)
+
+
+@cache
+def _skip_garbage_checks_of_modules() -> None:
+    """A worker collects its garbage after every task, which takes longer than a short pass does."""
+    gc.freeze()
+
+
+def _every(stride: int, partition: int, blocks: Iterator[Block]) -> Iterator[tuple]:
+    """The weights and features of one row in ``stride``, from a place that the partition picks."""
+    first = np.random.default_rng(partition).integers(stride)
+    for rows in blocks:
+        if first < len(rows.weights):
+            yield rows.weights[first::stride], rows.features[first::stride]
+        first = (first - len(rows.weights)) % stride
+
+
+def _edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The upper edges of bins of about equal weight, midway between values, and then infinity."""
+    distinct, places = np.unique(values, return_inverse=True)
+    edges = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
+    if len(edges) > BINS:
+        shares = np.bincount(places, weights).cumsum() / weights.sum()
+        nearest = np.abs(shares[:-1, None] - np.arange(1, BINS) / BINS).argmin(axis=0)
+        edges = edges[np.unique(nearest)]
+    return np.pad(edges, (0, BINS - len(edges)), constant_values=np.inf)

@@ -7,25 +7,27 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (
     Classifier,
     DecisionTreeClassifier,
-    GBTClassifier,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
 
+from loanloom.learning.boosting import Boosted
 from loanloom.learning.linear import HINGE, LOGISTIC, Linear
 from loanloom.learning.vectors import FEATURES
 
-# One of ``CLASSIFIERS``, a linear classifier, an MLlib classifier, a pipeline from the column
-# ``features`` to one, or a function that makes either of those for a number of features.
-Learner = str | Linear | Estimator | Callable[[int], Estimator]
+# The classifiers that take many passes, and so share them among the candidates of a search.
+Shared = Linear | Boosted
+# One of ``CLASSIFIERS``, a shared one, an MLlib classifier, a pipeline from the column
+# ``features`` to one, or a function that makes either of the last two for a number of features.
+Learner = str | Shared | Estimator | Callable[[int], Estimator]
 
-# The tree models have MLlib's default settings.
+# All have MLlib's default settings.
 BUILT_IN: dict[str, Learner] = {
     "logistic": Linear(LOGISTIC),
     "decision_tree": lambda width: DecisionTreeClassifier(),
     "random_forest": lambda width: RandomForestClassifier(),
-    "gradient_boost": lambda width: GBTClassifier(),
+    "gradient_boost": Boosted(),
     "linear_svc": Linear(HINGE),
 }
 CLASSIFIERS = tuple(BUILT_IN)
@@ -51,7 +53,7 @@ def resolve(learner: Learner) -> Learner:
     """The classifier that a name stands for; any other learner as it is."""
     if isinstance(learner, str) and learner in BUILT_IN:
         return BUILT_IN[learner]
-    if isinstance(learner, (Linear, Estimator)) or callable(learner):
+    if isinstance(learner, Shared | Estimator) or callable(learner):
         return learner
     raise ValueError(f"unknown classifier {learner!r}; choose from {CLASSIFIERS} or configure one")
 
@@ -78,7 +80,7 @@ def new_stages(learner: Learner, width: int, seed: int = 0) -> list[Estimator]:
 
 def describe(learner: Learner, width: int, seed: int = 0) -> str:
     """All of a learner's settings, in the same words in every process."""
-    if isinstance(learner, Linear):
+    if isinstance(learner, Shared):
         return repr(learner)
     described = []
     for stage in new_stages(learner, width, seed):
@@ -91,6 +93,8 @@ def tunable_values(learner: Learner, width: int) -> tuple[float, ...]:
     """A learner's own depth or penalty, and then the others that tuning tries."""
     if isinstance(learner, Linear):
         values = (learner.penalty, *PENALTIES)
+    elif isinstance(learner, Boosted):
+        values = (learner.depth, *DEPTHS)
     else:
         classifier = new_stages(learner, width)[-1]
         name = _tuned_parameter(classifier)
@@ -104,6 +108,8 @@ def tuned(learner: Learner, setting: float | None) -> Learner:
         return learner
     if isinstance(learner, Linear):
         return replace(learner, penalty=setting)
+    if isinstance(learner, Boosted):
+        return replace(learner, depth=int(setting))
 
     def build(width: int) -> Pipeline:
         *steps, classifier = _copied_stages(learner, width)

@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from loanloom.functions.scores import CONFUSION_CELLS, confusion_counts
 from loanloom.functions.values import named
 from loanloom.learning.blocks import Block, Blocks
-from loanloom.learning.classifiers import Learner, new_stages, resolve
+from loanloom.learning.boosting import Boosted, fit_trees
+from loanloom.learning.classifiers import Learner, Shared, new_stages, resolve
 from loanloom.learning.linear import Linear, fit_planes
-from loanloom.learning.models import LinearModel, MLlibModel, Model, drop_summary
+from loanloom.learning.models import (
+    BoostedModel,
+    LinearModel,
+    MLlibModel,
+    Model,
+    SharedModel,
+    drop_summary,
+)
 from loanloom.learning.vectors import FEATURES, assemble, narrow
 from loanloom.operators.sampling import (
     ClassCounts,
@@ -104,10 +112,10 @@ class Examples:
 
     @property
     def blocks(self) -> Blocks:
-        """The same, as the linear classifiers take them."""
+        """The same, as the shared passes take them."""
         with self._caching:
             if self._blocks is None:
-                self._blocks = Blocks(self._rows)
+                self._blocks = Blocks.of(self._rows)
                 self._cached.callback(self._blocks.release)
             return self._blocks
 
@@ -119,8 +127,8 @@ class Examples:
     def fit(self, learner: Learner, features: Sequence[str] | None = None, seed: int = 0) -> Model:
         """Fit a classifier on some features; by default on all."""
         learner, features = resolve(learner), self.features if features is None else tuple(features)
-        if isinstance(learner, Linear):
-            return self.fit_linear([(learner, features)])[0]
+        if isinstance(learner, Shared):
+            return self.fit_together([(learner, features)])[0]
         self.counts.require_both()
         vectors = narrow(self.vectors, self.features, features)
         *steps, classifier = new_stages(learner, len(features), seed)
@@ -133,27 +141,29 @@ class Examples:
         drop_summary(stages[-1])
         return MLlibModel(features, stages)
 
-    def fit_linear(self, jobs: Sequence[tuple[Linear, Sequence[str]]]) -> list[LinearModel]:
-        """Fit linear classifiers, each on its own features, in the same passes over the rows."""
+    def fit_together(self, jobs: Sequence[tuple[Shared, Sequence[str]]]) -> list[SharedModel]:
+        """Fit classifiers of one kind, each on its own features, in the same passes."""
         self.counts.require_both()
-        planes = fit_planes(self.blocks, [(linear, self._places(own)) for linear, own in jobs])
-        return [LinearModel(tuple(own), linear, plane) for (linear, own), plane in zip(jobs, planes)]
+        (kind,) = {type(learner) for learner, _ in jobs}
+        fit, model = {Linear: (fit_planes, LinearModel), Boosted: (fit_trees, BoostedModel)}[kind]
+        fits = fit(self.blocks, [(learner, self._places(own)) for learner, own in jobs])
+        return [model(tuple(own), learner, fitted) for (learner, own), fitted in zip(jobs, fits)]
 
     def evaluate(self, model: Model) -> Row:
         """A model's tp, fp, fn, tn, accuracy and f1 on these rows, each once, and its n_trees."""
-        if isinstance(model, LinearModel):
-            return self.evaluate_linear([model])[0]
+        if isinstance(model, SharedModel):
+            return self.evaluate_together([model])[0]
         predicted = model.predict_vectors(narrow(self.vectors, self.features, model.features))
         return _scores(model, *predicted.agg(*confusion_counts()[1:]).collect()[0])
 
-    def evaluate_linear(self, models: Sequence[LinearModel]) -> list[Row]:
-        """``evaluate`` for several linear models, in one pass."""
-        rules = [(self._places(m.features), m.plane, m.settings.least_margin) for m in models]
+    def evaluate_together(self, models: Sequence[SharedModel]) -> list[Row]:
+        """``evaluate`` for several models, in one pass."""
+        rules = [(self._places(m.features), m.fitted, m.settings.least_margin) for m in models]
 
         def count(rows: Block) -> list[np.ndarray]:
             counts = []
-            for places, (intercept, weights, centres), least in rules:
-                called = (rows.features[:, places] - centres) @ weights + intercept > least
+            for places, fitted, least in rules:
+                called = fitted.margins(rows.features[:, places]) > least
                 cells = [(rows.labels == a) & (called == b) for a, b in CONFUSION_CELLS.values()]
                 counts.append(np.sum(cells, axis=1))
             return counts

@@ -67,6 +67,10 @@ class Plane(NamedTuple):
     weights: list[float]
     centres: list[float]
 
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's margin towards class 1."""
+        return (rows - self.centres) @ self.weights + self.intercept
+
 
 class _Point(NamedTuple):
     """Where a fit wants its loss evaluated."""
@@ -124,7 +128,8 @@ def _newton(linear: Linear, size: int) -> Generator[_Point, np.ndarray, np.ndarr
     def objective(coefficients: np.ndarray, width: float | None) -> Generator:
         expansion = yield _Point(coefficients, width)
         loss = expansion[-1, 0] + ridge @ coefficients**2 / 2
-        return loss, expansion[-2] + ridge * coefficients, expansion[:-2] + np.diag(ridge + _DAMPING)
+        gradient = expansion[-2] + ridge * coefficients
+        return loss, gradient, expansion[:-2] + np.diag(ridge + _DAMPING)
 
     coefficients, iterations = np.zeros(size), 0
     for width in HINGE_WIDTHS if linear.loss == HINGE else [None]:

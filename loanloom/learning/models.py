@@ -3,6 +3,8 @@
 import logging
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import ProbabilisticClassificationModel
@@ -12,14 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.values import named
+from loanloom.learning.blocks import to_matrix
+from loanloom.learning.boosting import Boosted, Trees
 from loanloom.learning.linear import LOGISTIC, Linear, Plane
 from loanloom.learning.vectors import FEATURES, assemble
+from loanloom.shipping import ship_package
 from loanloom.sources import files
 
 log = logging.getLogger(__name__)
 
-_LINEAR_FILE = "linear.json"
-_STORED_NAMES = f"metadata,stages,{_LINEAR_FILE}"
+_MODEL_FILE = "model.json"
+_STORED_NAMES = f"metadata,stages,{_MODEL_FILE}"
 
 
 @dataclass(frozen=True)
@@ -28,28 +33,50 @@ class LinearModel:
 
     features: tuple[str, ...]
     settings: Linear
-    plane: Plane
+    fitted: Plane
     n_trees = 0
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add score and prediction to rows that have the model's features; a gap is an error."""
-        intercept, weights, centres = self.plane
-        terms = [(named(n) - mean) * weight for n, weight, mean in zip(self.features, weights, centres)]
+        intercept, weights, centres = self.fitted
+        centred = [named(name) - centre for name, centre in zip(self.features, centres)]
+        terms = [value * weight for value, weight in zip(centred, weights)]
         margin = F.nanvl(_total([F.lit(intercept), *terms]), F.lit(None))
         margin = F.coalesce(margin, F.raise_error("a feature is null or NaN"))
-        score = F.col("score")
-        return df.withColumn("score", margin).withColumns(
-            {
-                "score": 1 / (1 + F.exp(-score)) if self.settings.loss == LOGISTIC else score,
-                "prediction": (score > self.settings.least_margin).cast("int"),
-            }
-        )
+        return _with_scores(df, margin, self.settings.least_margin, self.settings.loss == LOGISTIC)
+
+    def save(self, path: str) -> None:
+        """Store the model as a small file in a folder, in place of an earlier model."""
+        _write(path, self, plane=self.fitted)
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """Fitted boosted trees and the names of their features, in order."""
+
+    features: tuple[str, ...]
+    settings: Boosted
+    fitted: Trees
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees in the model."""
+        return len(self.fitted.values)
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add score and prediction to rows that have the model's features; a gap is an error."""
+        ship_package(df.sparkSession)
+
+        @F.arrow_udf("double")
+        def margin(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.fitted.margins(to_matrix(columns)))
+
+        values = (named(name).cast("double") for name in self.features)
+        return _with_scores(df, margin(*values), self.settings.least_margin, as_chance=True)
 
     def save(self, path: str) -> None:
         """Store the model as a small file in a folder, in place of an earlier model."""
-        spark = SparkSession.active()
-        files.require_replaceable(spark, path, _STORED_NAMES)
-        files.write_json(spark, f"{path}/{_LINEAR_FILE}", asdict(self))
+        _write(path, self, trees=[field.tolist() for field in self.fitted])
 
 
 @dataclass(frozen=True)
@@ -97,16 +124,20 @@ class MLlibModel:
         writer.overwrite().save(path)
 
 
-Model = LinearModel | MLlibModel
+SharedModel = LinearModel | BoostedModel
+Model = SharedModel | MLlibModel
 
 
 def load_model(path: str) -> Model:
-    """Read a stored model of either kind."""
-    if stored := files.read_json(SparkSession.active(), f"{path}/{_LINEAR_FILE}"):
-        settings, plane = Linear(**stored["settings"]), Plane(*stored["plane"])
-        return LinearModel(tuple(stored["features"]), settings, plane)
-    packer, *stages = PipelineModel.load(path).stages
-    return MLlibModel(tuple(packer.getInputCols()), stages)
+    """Read a stored model of any kind."""
+    stored = files.read_json(SparkSession.active(), f"{path}/{_MODEL_FILE}")
+    if stored is None:
+        packer, *stages = PipelineModel.load(path).stages
+        return MLlibModel(tuple(packer.getInputCols()), stages)
+    features, settings = tuple(stored["features"]), stored["settings"]
+    if "plane" in stored:
+        return LinearModel(features, Linear(**settings), Plane(*stored["plane"]))
+    return BoostedModel(features, Boosted(**settings), Trees(*map(np.array, stored["trees"])))
 
 
 def drop_summary(fitted: Transformer) -> None:
@@ -123,6 +154,23 @@ def drop_summary(fitted: Transformer) -> None:
         fitted._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
 
 
+def _write(path: str, model: SharedModel, **fitted: object) -> None:
+    spark = SparkSession.active()
+    files.require_replaceable(spark, path, _STORED_NAMES)
+    stored = {"features": model.features, "settings": asdict(model.settings), **fitted}
+    files.write_json(spark, f"{path}/{_MODEL_FILE}", stored)
+
+
+def _with_scores(df: DataFrame, margin: Column, least_margin: float, as_chance: bool) -> DataFrame:
+    score = F.col("score")
+    return df.withColumn("score", margin).withColumns(
+        {
+            "score": 1 / (1 + F.exp(-score)) if as_chance else score,
+            "prediction": (score > least_margin).cast("int"),
+        }
+    )
+
+
 def _total(terms: list[Column]) -> Column:
     """The sum as a balanced tree; a chain as deep as the table is wide is slow to plan."""
     half = len(terms) // 2

@@ -4,13 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from itertools import repeat
-from typing import NamedTuple
+from typing import NamedTuple, get_args
 
 from pyspark.sql import Row
 
-from loanloom.learning.classifiers import Learner, resolve, tuned
+from loanloom.learning.classifiers import Learner, Shared, resolve, tuned
 from loanloom.learning.examples import Examples
-from loanloom.learning.linear import Linear
 from loanloom.learning.models import Model
 from loanloom.learning.search import Dropped, Scorer
 from loanloom.threads import with_job_properties
@@ -78,11 +77,12 @@ class Holdout:
     def measure(self, candidates: Sequence[Candidate]) -> Iterator[Row]:
         """The test figures of each candidate, in order. None is ever fitted twice.
 
-        The linear ones share their passes. The others start ahead of their turn only as far as the
-        cluster has room, so a search that stops reading leaves no large fit running for nothing.
+        Linear and boosted ones share their passes. The others start ahead of their turn only as
+        far as the cluster has room, so a search that stops reading leaves no large fit running.
         """
         candidates = [own._replace(learner=resolve(own.learner)) for own in candidates]
-        self._start(self._fit_linear, [own for own in candidates if isinstance(own.learner, Linear)])
+        for kind in get_args(Shared):
+            self._start(self._fit_together, [c for c in candidates if isinstance(c.learner, kind)])
         for turn, candidate in enumerate(candidates):
             for upcoming in candidates[turn : turn + self._room]:
                 self._start(self._fit_each, [upcoming])
@@ -106,8 +106,9 @@ class Holdout:
     def _job(self, candidate: Candidate) -> tuple[Learner, list[str]]:
         return tuned(candidate.learner, candidate.setting), self.kept(candidate.dropped)
 
-    def _fit_linear(self, candidates: Sequence[Candidate]) -> list[Row]:
-        return self.test.evaluate_linear(self.train.fit_linear(list(map(self._job, candidates))))
+    def _fit_together(self, candidates: Sequence[Candidate]) -> list[Row]:
+        models = self.train.fit_together(list(map(self._job, candidates)))
+        return self.test.evaluate_together(models)
 
     def _fit_each(self, candidates: Sequence[Candidate]) -> list[Row]:
         return [self.test.evaluate(self.fit(own)) for own in candidates]

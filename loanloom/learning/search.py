@@ -51,7 +51,7 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Trial:
-    """A subset and its score; in a search that tunes, also the depth or penalty it was fitted at."""
+    """A subset and its score; in a search that tunes, also the model's depth or penalty."""
 
     dropped: Dropped
     score: float
@@ -192,7 +192,8 @@ def tune_jointly(
     while step.patience:
         number, current = step.number + 1, step.current
         if number % 2:
-            subsets = draw_neighbors(features, current.dropped, settings, settings.random_at(number))
+            chance = settings.random_at(number)
+            subsets = draw_neighbors(features, current.dropped, settings, chance)
             at = [current.setting] * len(subsets)
         else:
             at = [value for value in values if value != current.setting]

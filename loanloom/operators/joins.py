@@ -114,7 +114,7 @@ def _grids(children: Sequence[DataFrame], key: str) -> DataFrame | None:
     """The keys with too many combinations for one task, and each child's number of slices."""
     limit, axes = slice_rows(children[0].sparkSession), range(len(children))
     sizes = (
-        union_all(child.select(key, F.lit(axis).alias("axis")) for axis, child in zip(axes, children))
+        union_all(children[axis].select(key, F.lit(axis).alias("axis")) for axis in axes)
         .groupBy(key)
         .agg(*(F.count_if(F.col("axis") == axis).alias(f"_{axis}") for axis in axes))
     )

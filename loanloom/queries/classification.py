@@ -121,7 +121,8 @@ def refit_without_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "drop_log")
     removed = frozenset(most_dropped(lines, data.features, MOST_DROPPED))
     with data.holdout() as holdout:
-        candidates = [Candidate(n, without) for n in CLASSIFIERS for without in (frozenset(), removed)]
+        subsets = frozenset(), removed
+        candidates = [Candidate(name, dropped) for name in CLASSIFIERS for dropped in subsets]
         rows = [
             {
                 "classifier": name,

@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from importlib import resources
@@ -24,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = f"{scratch_folder(spark, 'code')}/{__package__}-source.zip"
+        path = f"{scratch_folder(spark, 'code')}/{__package__}-{uuid.uuid4().hex}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _served.add(spark.sparkContext)

@@ -50,7 +50,8 @@ def probabilities(train: pd.DataFrame, test: pd.DataFrame, dropped=(), penalty=0
     for _ in range(15):
         p = sigmoid(x @ weights)
         curvature = (x * (p * (1 - p))[:, None]).T @ x + ridge
-        weights += np.linalg.lstsq(curvature, x.T @ (train.target.to_numpy() - p) - ridge @ weights)[0]
+        gradient = x.T @ (train.target.to_numpy() - p) - ridge @ weights
+        weights += np.linalg.lstsq(curvature, gradient)[0]
     return pd.Series(sigmoid(unseen @ weights), index=test.sk_id_curr)
 
 

@@ -1,11 +1,17 @@
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LogisticRegression,
+    NaiveBayes,
+)
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loanloom.learning import examples as examples_module
 from loanloom.learning.blocks import Blocks
+from loanloom.learning.boosting import Boosted
 from loanloom.learning.classifiers import CLASSIFIERS, perceptron
 from loanloom.learning.examples import Examples
 from loanloom.learning.linear import HINGE, Linear
@@ -122,7 +128,7 @@ def test_open_applications_score_as_under_an_independent_fit(spark, medium_dir):
     assert (scored.set_index("sk_id_curr").score - expected).abs().mean() < 0.01
 
 
-@pytest.mark.parametrize("classifier", ["logistic", "random_forest", "linear_svc", perceptron(2)])
+@pytest.mark.parametrize("classifier", [*CLASSIFIERS, perceptron(2)])
 def test_a_stored_model_scores_as_the_fitted_one(rows, tmp_path, classifier):
     with examples(rows, "oversample") as train:
         model = train.fit(classifier, ["signal", "noise"])
@@ -164,11 +170,24 @@ def test_linear_models_share_their_passes_and_come_out_as_if_fitted_alone(rows,
         monkeypatch.setattr(Blocks, "sum", lambda *args: passes.append(len(group)) or add_up(*args))
         models = []
         for group in [jobs, *([job] for job in jobs)]:
-            models += train.fit_linear(group)
+            models += train.fit_together(group)
     assert models[:3] == models[3:]
     assert passes.count(3) < passes.count(1) and passes.count(3) < 100
 
 
+def test_trees_boosted_together_are_those_that_mllib_boosts_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(examples_module, "MIN_PARTITION_VALUES", 1000)
+    # With fewer values than bins, both cut the features at the same places.
+    a, b, c, noise = (F.pmod(F.xxhash64("id", F.lit(salt)), 20) for salt in range(4))
+    label = (a + b / 2 + 3 * noise > 55).cast("int")
+    rows = spark.range(3000).withColumns({"y": label, "a": a, "b": b, "c": c})
+    jobs = [(Boosted(rounds=4, depth=3), ["a", "b", "c"]), (Boosted(rounds=3, depth=2), ["c", "b"])]
+    with Examples(rows, ["a", "b", "c"], "y", "id", "oversample") as train:
+        for model, (boosted, own) in zip(train.fit_together(jobs), jobs):
+            alone = train.fit(GBTClassifier(maxIter=boosted.rounds, maxDepth=boosted.depth), own)
+            assert_rows(model.predict(rows), alone.predict(rows).collect())
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(rows, caplog):
     with examples(rows) as train:
         train.fit(Linear(HINGE))
