@@ -6,6 +6,8 @@ be stored and the work taken up from there. Null and empty texts pass every stag
 a lone end token.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from loanloom.llm.decontamination import find_leaks
 from loanloom.llm.jaccard_join import drop_near_duplicates
 from loanloom.llm.packing import pack_documents
 from loanloom.llm.secret_scan import redact_secrets
+from loanloom.session import session_builder
 from loanloom.sources.scratch import keeps_only_result, materialize
 from loanloom.sources.tables import read_table
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write the pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(session_builder().getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
