@@ -28,6 +28,8 @@ def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa
     for batch in batches:
         for part in _slices(batch["text"], slice_bytes):
             yield batch[part]
+        # Workers outlive their tasks, and would otherwise each keep the most that any has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(

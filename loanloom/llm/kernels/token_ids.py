@@ -2,32 +2,37 @@
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import batched
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loanloom.llm.common import ragged
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
-MAX_REMEMBERED_LENGTH = 32
-# The bytes with which a character of Unicode white space can begin, besides those up to 0x20.
-_WHITESPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+MAX_REMEMBERED_BYTES = 32
+_WORDS_AT_ONCE = 1_000
+# The bytes with which a character of white space can end; the last one in Unicode is U+3000.
+_WHITESPACE_ENDS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 
 
 class TokenEncoder:
     """Gives the ids that the tokenizer gives, but asks it only once about each frequent word.
 
-    Byte-level BPE never merges across a space that comes before a visible character, so texts are
-    cut there. Any other kind of tokenizer is given whole texts.
+    Byte-level BPE starts afresh at a space after a visible character, and at a punctuation mark
+    after a letter, so texts are cut there. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
-        self._begins_word = _word_beginnings(json.loads(definition))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._parts_words = _safe_cuts(json.loads(definition))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -41,30 +46,44 @@ class TokenEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's ids followed by ``end_id``, as a ragged array. A null text is empty."""
         data, bounds = ragged.from_binaries(texts, np.uint8)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cuts = ragged.distinct(np.append(spaces[self._begins_word[data[spaces + 1]]], bounds))
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = self._parts_words.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cuts[bounds] = True
+        cuts = np.flatnonzero(cuts)
         words = ragged.to_binaries(data, cuts).view(pa.large_string()).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode_words(words.dictionary)
         ids, offsets = ragged.from_binaries(encoded.take(words.indices), ID_TYPE)
         offsets = offsets[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoded = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new = [words[place] for place in missing]
-        results = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for place, word, result in zip(missing, new, results):
-            encoded[place] = ids = np.array(result.ids, ID_TYPE).tobytes()
-            if len(self._remembered) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_LENGTH:
-                self._remembered[word] = ids
-        return pa.array(encoded, pa.large_binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        # Looking the many up among the few keeps the hash table small.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        missing = np.delete(np.arange(len(words)), asked[known])
+        new_words = words.take(missing)
+        new_ids = pa.array(self._ask_tokenizer(new_words), pa.large_binary())
+        encoded = pa.concat_arrays([self._ids.take(known), new_ids])
 
+        if room := MAX_REMEMBERED_WORDS - len(self._words):
+            short = pc.less_equal(pc.binary_length(new_words), MAX_REMEMBERED_BYTES)
+            self._words = pa.concat_arrays([self._words, new_words.filter(short)[:room]])
+            self._ids = pa.concat_arrays([self._ids, new_ids.filter(short)[:room]])
+        return encoded.take(np.argsort(np.append(asked[known], missing)))
 
-def _word_beginnings(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    allowed = np.zeros(256, bool)
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    def _ask_tokenizer(self, words: pa.Array) -> Iterator[bytes]:
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            for result in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(result.ids, ID_TYPE).tobytes()
+
+
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """For each byte and each next byte, whether a cut between them changes no id."""
+    safe = np.zeros((256, 256), bool)
+    splitter = definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", [])
+    special = set("".join(token["content"] for token in added).encode())
     if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -72,6 +91,7 @@ def _word_beginnings(definition: dict) -> np.ndarray:
         and not definition.get("normalizer")
         and not any(token["rstrip"] or " " in token["content"] for token in added)
     ):
-        allowed[0x21:] = True
-        allowed[[*_WHITESPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
+        safe[0x21:, ord(" ")] = True
+        safe[list(_WHITESPACE_ENDS), ord(" ")] = False
+        safe[np.ix_(list(ascii_letters.encode()), list(set(punctuation.encode()) - special))] = True
+    return safe

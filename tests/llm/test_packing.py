@@ -26,6 +26,7 @@ from tests.comparing import assert_rows
 from tests.llm.made_up_texts import DOCUMENTS, odd_rows, prose
 
 FRAGMENTS = [" ", " ", "\n", "\u00a0", "\u2003", "\x85", "a", "é", "'s", "1", "!", "<|endoftext|>"]
+FRAGMENTS += ["'", "ll", ".", "\x1c", "\u3000", "à"]
 
 
 def definition(name: str = DEFAULT_TOKENIZER) -> str:
@@ -54,7 +55,8 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(name):
 @given(st.lists(st.integers(1, 300)), st.sampled_from([0, 0.9, 1]))
 def test_each_class_has_its_fixed_count_and_nothing_overflows(lengths, min_fill):
     harmonic = Harmonic(100, 6, min_fill)
-    pieces = [Piece(n, 0, cut, 0, b"") for n, own in enumerate(lengths) for cut in harmonic.cut(own)]
+    cuts = (cut for length in lengths for cut in harmonic.cut(length))
+    pieces = [Piece(number, 0, cut, 0, b"") for number, cut in enumerate(cuts)]
     sequences = list(harmonic.fill(pieces))
     assert sum(piece.length for piece in pieces) == sum(lengths)
     assert sorted(piece for _, own in sequences for piece in own) == sorted(pieces)
@@ -64,7 +66,8 @@ def test_each_class_has_its_fixed_count_and_nothing_overflows(lengths, min_fill)
 
 
 def test_the_plan_places_every_id_once_with_little_padding(spark, medium_dir, ids_of):
-    expected = {r.doc_id: ids_of(r.text) for r in queries.read_documents(spark, medium_dir).collect()}
+    docs = queries.read_documents(spark, medium_dir).collect()
+    expected = {row.doc_id: ids_of(row.text) for row in docs}
     pieces = queries.packing_plan(spark, medium_dir).collect()
     placed, filled = Counter(), Counter()
     for piece in sorted(pieces):
@@ -82,7 +85,8 @@ def test_the_plan_places_every_id_once_with_little_padding(spark, medium_dir, id
 def test_sequences_do_not_depend_on_the_order_within_a_partition(table):
     chance = random.Random(0)
     rows = [(n, " ".join(prose(chance, chance.randrange(400)))) for n in range(60)]
-    forward, backward = (pack_documents(table(DOCUMENTS, r).coalesce(1)) for r in (rows, rows[::-1]))
+    orders = (table(DOCUMENTS, order).coalesce(1) for order in (rows, rows[::-1]))
+    forward, backward = map(pack_documents, orders)
     assert_rows(forward, backward.collect())
     assert "Exchange" not in forward._jdf.queryExecution().executedPlan().toString()
 
