@@ -1,5 +1,7 @@
-"""Texts as sets of hashed word shingles."""
+"""Texts as sets of hashed word shingles, and when two such sets count as similar."""
 
+from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -26,3 +28,29 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
             own = gram_hashes(hashes[first:last], max(last - first, 1))
         sets.append(distinct(own.view(np.int64)))
     return sets
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Two documents link if their sets of ``shingle`` words agree to ``threshold`` or more."""
+
+    shingle: int = 5
+    threshold: float = 0.75
+
+    def __post_init__(self) -> None:
+        if self.shingle < 1 or not 0.001 <= self.threshold <= 1:
+            raise ValueError("shingle must be positive, and threshold from 0.001 to 1")
+
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold as a ratio of integers, for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
+    def long_prefix(self, shingles: np.ndarray) -> np.ndarray:
+        """The sorted shingles up to a fixed hash: about 1.4 times what a linked set can differ in.
+
+        The bound is the same for all sets, so a shingle in no other prefix is in no other set.
+        """
+        share = min(1.4 * (1 - self.threshold) + 0.02, 1)
+        last = min(int(share * 2**64), 2**64 - 1) - 2**63
+        return shingles[: shingles.searchsorted(last, side="right")]

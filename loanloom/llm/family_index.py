@@ -4,44 +4,44 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.common import ragged
 from loanloom.llm.common.batches import Batches, Columns, map_batches
 from loanloom.llm.common.shared_keys import Claims, shared_keys
-from loanloom.llm.kernels.families import Family
+from loanloom.llm.family_table import NO_CLIQUE, read_family
 from loanloom.sources.scratch import materialize
 
 MAX_BLOCK_ENTRIES = 4096
 _TOKENS_AT_ONCE = 500_000
 
 
-def read_family(row: pa.StructScalar) -> Family:
-    """The family in a struct with the fields ``leader`` and ``changes``."""
-    return Family(row["leader"].values.to_numpy(), *ragged.from_lists(row["changes"].values))
-
-
 def candidate_pairs(families: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``family_id`` and ``partner_id`` that pass the prefix and position filters.
 
     Tokens are ordered from rare to frequent. A token's list is cut into blocks of one set size,
     ordered by the token's position in the sets. A probe skips a block on the strength of its first
-    entry, and reads of the others only the entries whose position leaves room for a link.
+    entry, and reads of the others only the entries whose position leaves room for a link. It never
+    meets the blocks of its own clique.
     """
     entries = materialize(_prefix_entries(families, threshold))
     size, reach = F.col("size"), F.col("reach")
     # Only the smaller of two sets needs to be listed, and it must reach at least its own size.
     listed = entries.where(reach >= size)
     part = F.pmod(F.xxhash64("family_id"), F.ceil(F.col("frequency") / MAX_BLOCK_ENTRIES))
-    blocks = listed.groupBy("token", size.alias("block_size"), part.alias("part")).agg(
-        F.max(reach).alias("block_reach"),
-        F.sort_array(F.collect_list(F.struct("reach", "family_id")), asc=False).alias("block"),
+    shelf = F.col("clique").alias("shelf")
+    blocks = materialize(
+        listed.groupBy("token", shelf, size.alias("block_size"), part.alias("part")).agg(
+            F.max(reach).alias("block_reach"),
+            F.sort_array(F.collect_list(F.struct("reach", "family_id")), asc=False).alias("block"),
+        )
     )
+    probes = entries.join(blocks.select("token", "shelf").distinct(), "token")
     within_reach = F.filter("block", lambda entry: entry["reach"] >= size)["family_id"]
     return (
-        entries.join(materialize(blocks), "token")
+        probes.where((F.col("clique") == NO_CLIQUE) | (F.col("clique") != F.col("shelf")))
+        .join(blocks, ["token", "shelf"])
         .where((F.col("block_size") <= F.least(size, reach)) & (F.col("block_reach") >= size))
         .select("family_id", "size", "block_size", F.explode(within_reach).alias("other"))
         .where((F.col("block_size") < size) | (F.col("other") < F.col("family_id")))
@@ -61,13 +61,16 @@ def _prefix_entries(families: DataFrame, threshold: Fraction) -> DataFrame:
             offsets = ragged.offsets_of(batch["shared"].value_lengths().to_numpy())
             entries = []
             for row, first, last in zip(batch["family"], offsets, offsets[1:]):
-                used, sizes, reaches = read_family(row).prefix_entries(tokens[first:last], threshold)
+                family = read_family(row)
+                used, sizes, reaches = family.prefix_entries(tokens[first:last], threshold)
                 entries.append((first + used, sizes, reaches))
             places, sizes, reaches = map(np.concatenate, zip(*entries))
+            rows = ragged.rows_at(offsets, places)
             yield {
                 "token": tokens[places],
                 "frequency": shared.field("frequency").take(places),
-                "family_id": batch["family_id"].take(ragged.rows_at(offsets, places)),
+                "family_id": batch["family_id"].take(rows),
+                "clique": batch["clique"].take(rows),
                 "size": sizes,
                 "reach": reaches,
             }
@@ -76,7 +79,7 @@ def _prefix_entries(families: DataFrame, threshold: Fraction) -> DataFrame:
     frequencies = uses.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("shared")
     ordered = uses.join(materialize(frequencies), "token").groupBy("family_id").agg(in_order)
-    schema = "token long, frequency long, family_id long, size long, reach long"
+    schema = "token long, frequency long, family_id long, clique long, size long, reach long"
     return map_batches(families.join(ordered, "family_id"), list_prefixes, schema)
 
 

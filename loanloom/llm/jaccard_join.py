@@ -7,16 +7,17 @@ highly similar set.
 1. Documents with equal sets become one set.
 2. A set is lonely, and done, if so many of its shingles occur nowhere else that it can have no
    link. In most corpora most sets are, and their texts are never shuffled.
-3. The others gather into families of highly similar sets, of bounded size.
+3. The others gather into families of highly similar sets, of bounded size; see ``family_table``.
 4. The index pairs up families; see ``family_index``.
 5. Each family, and each pair of them, derives all its overlaps from the leaders'. It reports
    each member's number of links and one edge that keeps it connected, and never the pairs.
+
+Exact copies, and near copies that form a clique, take linear work however many they are. Looser
+copies must be compared to count their links: a thousand with a thousand at a time, over many tasks.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,50 +25,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.common import ragged
 from loanloom.llm.common.batches import Batches, Columns, map_batches, text_slices
 from loanloom.llm.common.components import connected_components
 from loanloom.llm.common.frames import broadcast_if_few, spare_name
 from loanloom.llm.common.shared_keys import Claims, shared_keys
-from loanloom.llm.common.shingles import shingle_sets
-from loanloom.llm.family_index import candidate_pairs, read_family
-from loanloom.llm.kernels.families import MAX_MEMBERS, Family, group_similar, least_connected
+from loanloom.llm.common.shingles import Similarity, shingle_sets
+from loanloom.llm.family_index import candidate_pairs
+from loanloom.llm.family_table import NO_CLIQUE, gather_families, read_family
+from loanloom.llm.kernels.families import least_connected
 from loanloom.sources.scratch import keeps_only_result, materialize
 
 # A set votes for so many of its shingles as the place to meet its like.
 VOTES = 4
-_TILE_SHINGLES = 1 << 20
-_TILE_BYTES = 8 << 20
-_FAMILIES = (
-    "family_id long, min_size long, n_tokens long, family struct<set_ids: array<long>,"
-    " copies: array<long>, leader: array<long>, changes: array<array<long>>>"
-)
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of ``shingle`` words agree to ``threshold`` or more."""
-
-    shingle: int = 5
-    threshold: float = 0.75
-
-    def __post_init__(self) -> None:
-        if self.shingle < 1 or not 0.001 <= self.threshold <= 1:
-            raise ValueError("shingle must be positive, and threshold from 0.001 to 1")
-
-    @property
-    def fraction(self) -> Fraction:
-        """The threshold as a ratio of integers, for exact comparisons."""
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def long_prefix(self, shingles: np.ndarray) -> np.ndarray:
-        """The sorted shingles up to a fixed hash: about 1.4 times what a linked set can differ in.
-
-        The bound is the same for all sets, so a shingle in no other prefix is in no other set.
-        """
-        share = min(1.4 * (1 - self.threshold) + 0.02, 1)
-        last = min(int(share * 2**64), 2**64 - 1) - 2**63
-        return shingles[: shingles.searchsorted(last, side="right")]
 
 
 @keeps_only_result
@@ -121,7 +90,7 @@ def _linked_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), "text")
     rows = materialize(_describe_sets(texts, similarity))
     sets = materialize(_sociable_sets(texts, rows, similarity))
-    families = materialize(_families(texts, sets.where("searched"), similarity))
+    families = materialize(gather_families(texts, sets.where("searched"), similarity))
     answers = materialize(_answers(families, similarity.fraction))
 
     roots = connected_components(answers.select("set_id", "linked_to")).toDF("set_id", "root")
@@ -161,7 +130,9 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 "n_prefix": [len(similarity.long_prefix(own)) for own in sets],
             }
 
-    schema = "doc_id long, text_key binary, digest binary, owner long, n_shingles long, n_prefix long"
+    schema = (
+        "doc_id long, text_key binary, digest binary, owner long, n_shingles long, n_prefix long"
+    )
     return map_batches(texts, describe, schema)
 
 
@@ -194,55 +165,13 @@ def _sociable_sets(texts: DataFrame, rows: DataFrame, similarity: Similarity) ->
     searched = (F.col("n_shingles") - unique) * whole >= F.col("n_shingles") * part
     return (
         sets.join(shared, "owner", "left")
-        .withColumns({"searched": searched, "votes": F.coalesce("votes", F.array("owner"))})
+        .withColumns({"n_unique": unique, "searched": searched})
+        .withColumn("votes", F.coalesce("votes", F.array("owner")))
         .where("searched OR copies > 1")
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Add a ``tile`` that similar sets mostly share, and that holds a bounded number of shingles.
-
-    Each set goes to the one of its votes that has the most votes in all. A crowd is dealt evenly
-    over as many tiles as it needs.
-    """
-    votes = sets.select("set_id", "n_shingles", F.explode("votes").alias("place"))
-    tally = materialize(votes.groupBy("place").count())
-    favorite = F.max(F.struct("count", "place"))["place"].alias("place")
-    chosen = materialize(votes.join(tally, "place").groupBy("set_id", "n_shingles").agg(favorite))
-    load = F.greatest("n_shingles", F.lit(_TILE_SHINGLES // MAX_MEMBERS))
-    crowds = chosen.groupBy("place").agg(F.ceil(F.sum(load) / _TILE_SHINGLES).alias("tiles"))
-    tile = F.xxhash64("place", F.pmod(F.xxhash64("set_id"), "tiles")).alias("tile")
-    return sets.join(chosen.join(materialize(crowds), "place").select("set_id", tile), "set_id")
-
-
-def _families(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    def gather(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, _TILE_BYTES):
-            sets = shingle_sets(batch["text"], similarity.shingle)
-            tiles = pairwise(ragged.run_offsets(batch["tile"].to_numpy()))
-            groups = [a + group for a, b in tiles for group in group_similar(sets[a:b])]
-            families = [Family.of([sets[row] for row in group]) for group in groups]
-            set_ids, copies = batch["set_id"].to_numpy(), batch["copies"].to_numpy()
-            yield {
-                "family_id": [set_ids[group[0]] for group in groups],
-                "min_size": [own.sizes.min() for own in families],
-                "n_tokens": [len(own.leader) + len(own.changes) for own in families],
-                "family": ragged.to_structs(
-                    set_ids=pa.array([set_ids[group] for group in groups]),
-                    copies=pa.array([copies[group] for group in groups]),
-                    leader=pa.array([own.leader for own in families]),
-                    changes=pa.array([np.split(own.changes, own.offsets[1:-1]) for own in families]),
-                ),
-            }
-
-    wanted = broadcast_if_few(sets.select("text_key"))
-    needed = texts.drop("doc_id").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-    tiled = needed.join(_tiles(sets), "text_key").select("tile", "set_id", "copies", "text")
-    in_order = tiled.repartition("tile").sortWithinPartitions("tile", "set_id")
-    return map_batches(in_order, gather, _FAMILIES)
-
-
 def _answers(families: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows of a ``set_id``, a set that it is ``linked_to``, and a part of its ``n_links``."""
 
@@ -254,9 +183,18 @@ def _answers(families: DataFrame, threshold: Fraction) -> DataFrame:
     ours = families.select("family_id", "family")
     pairs = candidate_pairs(families, threshold).join(ours, "family_id")
     pairs = pairs.join(ours.toDF("partner_id", "partner"), "partner_id").select("family", "partner")
-    alone = ours.where(F.size("family.set_ids") > 1).select("family")
-    work = pairs.unionByName(alone, allowMissingColumns=True)
-    return map_batches(work, verify, "set_id long, linked_to long, n_links long")
+    alone = families.where((F.col("clique") == NO_CLIQUE) & (F.size("family.set_ids") > 1))
+    work = pairs.unionByName(alone.select("family"), allowMissingColumns=True)
+    compared = map_batches(work, verify, "set_id long, linked_to long, n_links long")
+    return compared.union(_clique_answers(families))
+
+
+def _clique_answers(families: DataFrame) -> DataFrame:
+    """Each member of a clique links with all the others, so they only need to be counted."""
+    each = F.inline(F.arrays_zip("family.set_ids", "family.copies")).alias("set_id", "copies")
+    members = families.where(F.col("clique") != NO_CLIQUE).select("clique", each)
+    totals = materialize(members.groupBy("clique").agg(F.sum("copies").alias("total")))
+    return members.join(totals, "clique").selectExpr("set_id", "clique", "total - copies")
 
 
 def _compare(ours: pa.StructScalar, theirs: pa.StructScalar, threshold: Fraction) -> np.ndarray:

@@ -91,12 +91,14 @@ class Family:
         ordered = shared[by_token]
         sizes, reaches = np.full(len(shared), np.iinfo(np.int64).max), np.zeros(len(shared), int)
         for member in self.members():
-            places = np.sort(by_token[np.searchsorted(ordered, member[ragged.among(member, ordered)])])
+            common = member[ragged.among(member, ordered)]
+            places = np.sort(by_token[np.searchsorted(ordered, common)])
             rest = np.arange(len(places), 0, -1)
             in_prefix = rest * whole >= part * len(member)
             places, rest = places[in_prefix], rest[in_prefix]
             sizes[places] = np.minimum(sizes[places], len(member))
-            reaches[places] = np.maximum(reaches[places], rest * (part + whole) // part - len(member))
+            reach = rest * (part + whole) // part - len(member)
+            reaches[places] = np.maximum(reaches[places], reach)
         used = np.flatnonzero(reaches)
         return used, sizes[used], reaches[used]
 
@@ -120,17 +122,23 @@ def group_similar(sets: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
     """
     for first in range(0, len(sets), MAX_MEMBERS):
         part = sets[first : first + MAX_MEMBERS]
-        sketches = np.array([own.take(own.searchsorted(_SKETCH_MARKS), mode="wrap") for own in part])
+        sketches = np.array(list(map(_sketch, part)))
         waiting = np.arange(len(part))
         while len(waiting):
             close = (sketches[waiting] == sketches[waiting[0]]).mean(axis=1) >= MIN_AGREEMENT
             group, waiting = waiting[close], waiting[~close]
             if len(group) > 2:
-                _, places, counts = np.unique(sketches[group], return_inverse=True, return_counts=True)
-                group = group[np.argsort(-counts[places].sum(axis=1), kind="stable")]
+                marks = np.unique_all(sketches[group])
+                agreement = marks.counts[marks.inverse_indices].sum(axis=1)
+                group = group[np.argsort(-agreement, kind="stable")]
             yield first + group
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """The first token after each mark. Two sets agree in each as often as they are similar."""
+    return tokens.take(tokens.searchsorted(_SKETCH_MARKS), mode="wrap")
+
+
 def least_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each node, the least one that it is connected to. Edges are pairs of places."""
     order = np.argsort(nodes)

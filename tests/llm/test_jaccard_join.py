@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loanloom.llm import family_index, jaccard_join
+from loanloom.llm import family_index, family_table, jaccard_join
 from loanloom.llm.common import frames
 from loanloom.llm.jaccard_join import Similarity, drop_near_duplicates, link_documents
 from loanloom.llm.kernels.families import Family
@@ -83,14 +83,29 @@ def test_links_and_components_are_those_of_brute_force(table, similarity):
 def test_split_crowds_and_blocks_and_shuffled_joins_lose_no_link(table, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(jaccard_join, "_TILE_SHINGLES", 500)
+    monkeypatch.setattr(family_table, "TILE_SHINGLES", 500)
     monkeypatch.setattr(family_index, "MAX_BLOCK_ENTRIES", 3)
     rows = corpus(1)
     assert_rows(link_documents(table(DOCUMENTS, rows)), brute_force(rows))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_families(table, monkeypatch):
+    pairs = []
+
+    def counted_pairs(*arguments):
+        found = family_index.candidate_pairs(*arguments)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "candidate_pairs", counted_pairs)
+    template = " ".join(f"w{n}" for n in range(60))
+    docs = table(DOCUMENTS, [(n, f"{template} page{n % 4000}") for n in range(5000)])
+    assert_rows(link_documents(docs), [(n, 57, 0, 4999) for n in range(5000)])
+    assert pairs == [0]
+
+
 def test_the_threshold_itself_is_a_link(table):
-    rows = [(1, "a b c d e f g h"), (2, "A b c d e f g"), (3, "a b c d e f"), (4, "a b"), (5, "A\tB")]
+    rows = list(enumerate(["a b c d e f g h", "A b c d e f g", "a b c d e f", "a b", "A\tB"], 1))
     expected = [(1, 4, 1, 1), (2, 3, 1, 1), (3, 2, 3, 0), (4, 1, 4, 1), (5, 1, 4, 1)]
     assert_rows(link_documents(table(DOCUMENTS, rows)), expected)
 
