@@ -8,6 +8,7 @@ chance in proportion to their counts plus one.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,14 @@ END = ""
 MAX_FREQUENT_BYTES = 48
 # Training takes a longer text as several sequences, to advance many of them at every step.
 TRAINING_SEGMENT = 512
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 500_000
 _SYMBOL_TYPE = np.dtype("<u2")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The size of a model. The counts of ``frequent_words`` are broadcast, and the rest joined."""
+    """The size of a model. At most ``frequent_words`` are broadcast, and the rest joined."""
 
     states: int = 8
     iterations: int = 8
@@ -62,7 +63,8 @@ class FrequentWords:
     @property
     def rare_weight(self) -> int:
         """The counts plus one of all rare words, and one for an unknown word."""
-        return self.total - int(self.counts[: self.rare].sum()) + max(self.distinct - self.rare, 0) + 1
+        tokens = self.total - int(self.counts[: self.rare].sum())
+        return tokens + max(self.distinct - self.rare, 0) + 1
 
     @property
     def unigram(self) -> np.ndarray:
@@ -143,7 +145,9 @@ class LanguageModel:
         )
 
 
-def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, settings: ModelSettings = ModelSettings()
+) -> LanguageModel:
     """Count every token of ``docs``, and fit the hidden states to all of them by Baum-Welch.
 
     In each iteration every partition sums its expected counts, and Spark adds up the sums. Null
@@ -171,19 +175,29 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
 
 def _frequent_words(vocabulary: DataFrame, settings: ModelSettings) -> FrequentWords:
     ends = F.sum(F.when(F.col("word") == END, F.col("n")))
-    total, distinct, texts = (n or 0 for n in vocabulary.agg(F.sum("n"), F.count("*"), ends).first())
-    top = (
-        vocabulary.where(F.octet_length("word").between(1, MAX_FREQUENT_BYTES) & (F.col("n") > 1))
-        .orderBy(F.desc("n"), "word")
-        .limit(settings.frequent_words)
-        .toArrow()
-    )
+    totals = vocabulary.agg(F.sum("n"), F.count("*"), ends).first()
+    total, distinct, texts = (count or 0 for count in totals)
+    eligible = F.octet_length("word").between(1, MAX_FREQUENT_BYTES) & (F.col("n") > 1)
+    top = _most_frequent(vocabulary.where(eligible), settings.frequent_words)
     words = pa.chunked_array([[END], *top["word"].cast(pa.string()).chunks]).combine_chunks()
     counts = np.append(texts, top["n"].to_numpy())
     rare = min(len(words), settings.symbols - 1)
     return FrequentWords(words.cast(pa.large_string()), counts, rare, total, distinct)
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """The words above the lowest count that leaves at most ``limit``, the most frequent first.
+
+    A plain top-k would send ``limit`` words from every partition to one task.
+    """
+    band = F.floor(16 * F.log2("n")).alias("band")
+    bands = sorted(vocabulary.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in bands)
+    too_low = next((own for (own, _), total in zip(bands, totals) if total > limit), -1)
+    top = vocabulary.where(band > too_low).toArrow()
+    return top.sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _symbol_sequences(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
