@@ -1,8 +1,8 @@
 """Finding the 64-bit keys that more than one owner has, when there are about as many as words.
 
 A Spark row per key would cost several times the text, so keys cross the shuffle in packets: one
-row per batch and bucket. A batch first settles the keys that it holds more than once and sends
-only one claim for each, so a key that a third of all owners have loads no bucket.
+row per batch of claims and bucket. A batch first settles the keys that it holds more than once and
+sends only one claim for each, so a key that a third of all owners have loads no bucket.
 """
 
 import math
@@ -18,7 +18,6 @@ from loanloom.llm.common.batches import Batches
 from loanloom.llm.common.hashing import combine, scramble
 from loanloom.shipping import ship_package
 
-KEYS_PER_BUCKET = 500_000
 _PACKETS = "bucket long, settled boolean, owners binary, keys binary"
 
 
@@ -32,9 +31,10 @@ class Claims(NamedTuple):
         """The claims at some positions."""
         return Claims(self.owners[chosen], self.keys[chosen])
 
-    def plus(self, other: "Claims") -> "Claims":
-        """These claims and the others."""
-        return Claims(*map(np.concatenate, zip(self, other)))
+    @classmethod
+    def of(cls, parts: Iterable["Claims"]) -> "Claims":
+        """Several parts as one."""
+        return cls(*map(np.concatenate, zip(*parts)))
 
     def distinct(self) -> "Claims":
         """Each claim once, ordered by owner and key."""
@@ -51,20 +51,24 @@ def shared_keys(
     claims_of: Callable[[Batches], Iterable[tuple[Claims, np.ndarray]]],
     expected_keys: int,
     spare_first: bool = False,
+    bucket_keys: int = 500_000,
 ) -> DataFrame:
     """One row per ``owner`` with its sorted ``keys`` that another owner has too.
 
     ``claims_of`` turns batches of ``rows`` into claims, each with an unsigned hash that picks its
     bucket. Keys are compared only within a bucket, so a second hash of the same content makes a
-    false match as unlikely in a large corpus as in a small one. ``expected_keys`` sizes the
-    buckets. With ``spare_first``, a key is not reported for the least of its owners.
+    false match as unlikely in a large corpus as in a small one. There is a bucket for every
+    ``bucket_keys`` of the ``expected_keys``. With ``spare_first``, a key is not reported for the
+    least of its owners.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(expected_keys / KEYS_PER_BUCKET))
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(expected_keys / bucket_keys))
 
     def send_claims(batches: Batches) -> Batches:
-        for claims, routes in claims_of(batches):
+        for parts in _gathered(claims_of(batches), lambda part: len(part[1]), bucket_keys):
+            claims, routes = zip(*parts)
+            claims, routes = Claims.of(claims), np.concatenate(routes)
             first, shared = _contest(claims, spare_first)
             yield _packets(claims.take(first), routes[first] % buckets, settled=False)
             known = claims.take(shared)
@@ -73,16 +77,16 @@ def shared_keys(
 
     def settle_claims(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         standing = _NO_CLAIMS
-        for arrived, known in _unpack(packets):
-            claims = standing.plus(arrived)
+        for arrived, known in _unpack(packets, bucket_keys):
+            claims = Claims.of([standing, arrived])
             first, shared = _contest(claims, spare_first)
-            standing, found = claims.take(first), known.plus(claims.take(shared)).distinct()
+            standing, found = claims.take(first), Claims.of([known, claims.take(shared)]).distinct()
             yield _packets(found, scramble(found.owners.view(np.uint64)) % buckets, settled=True)
 
     def keys_by_owner(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _NO_CLAIMS
-        for _, known in _unpack(packets):
-            found = found.plus(known).distinct()
+        for _, known in _unpack(packets, bucket_keys):
+            found = Claims.of([found, known]).distinct()
         offsets = ragged.run_offsets(found.owners)
         keys = ragged.to_lists(found.keys, offsets)
         yield pa.record_batch({"owner": found.owners[offsets[:-1]], "keys": keys})
@@ -128,9 +132,23 @@ def _packets(claims: Claims, buckets: np.ndarray, settled: bool) -> pa.RecordBat
     )
 
 
-def _unpack(packets: Batches) -> Iterator[tuple[Claims, Claims]]:
-    """The open and the settled claims of each batch of packets."""
-    for batch in packets:
+def _gathered(parts: Iterable, count_keys: Callable[..., int], enough: int) -> Iterator[list]:
+    """Runs of parts that each end once they have ``enough`` keys."""
+    run, keys = [], 0
+    for part in parts:
+        run.append(part)
+        keys += count_keys(part)
+        if keys >= enough:
+            yield run
+            run, keys = [], 0
+    if run:
+        yield run
+
+
+def _unpack(packets: Batches, at_once: int) -> Iterator[tuple[Claims, Claims]]:
+    """The open and the settled claims in the packets, about ``at_once`` at a time."""
+    for parts in _gathered(packets, lambda part: part["keys"].nbytes // 8, at_once):
+        batch = pa.concat_batches(parts)
         owners, offsets = ragged.from_binaries(batch["owners"], np.int64)
         claims = Claims(owners, ragged.from_binaries(batch["keys"], np.int64)[0])
         settled = np.repeat(batch["settled"].to_numpy(zero_copy_only=False), np.diff(offsets))

@@ -65,7 +65,8 @@ def test_shared_keys_are_found_across_batches_and_folds(table, configure, spare_
     for key in sorted(key for key in owners if len(owners[key]) > 1):
         for owner in sorted(owners[key])[spare_first:]:
             expected[owner].append(key)
-    found = shared_keys(table("owner long, key long", pairs), claims_of, len(pairs), spare_first)
+    rows = table("owner long, key long", pairs)
+    found = shared_keys(rows, claims_of, 100, spare_first, bucket_keys=60)
     assert_rows(found, expected.items())
 
 
@@ -78,5 +79,6 @@ def test_components_follow_a_long_chain_and_a_hub(table):
 
 def test_a_sample_bounds_a_large_class_and_keeps_a_small_one(spark):
     rows = spark.range(5000).withColumn("label", (F.col("id") < 30).cast("int"))
-    sizes = dict(sample_per_class(rows, "label", {0: 4970, 1: 30}, 100).groupBy("label").count().collect())
+    sample = sample_per_class(rows, "label", {0: 4970, 1: 30}, 100)
+    sizes = dict(sample.groupBy("label").count().collect())
     assert sizes[1] == 30 and 70 <= sizes[0] <= 100
