@@ -132,7 +132,8 @@ class _ItemIndex:
         items, starts, ends = starts[order] // stride, starts[order] % stride, ends[order] % stride
         rows = np.searchsorted(starts, words.offsets)
         base = words.offsets[ragged.rows_of(rows)]
-        spans = ragged.to_structs(start=starts - base, end=ends - base, item_id=self.ids.take(items))
+        ids = self.ids.take(items)
+        spans = ragged.to_structs(start=starts - base, end=ends - base, item_id=ids)
         return ragged.to_structs(n_words=words.counts, leaks=ragged.to_lists(spans, rows))
 
     def _winnow(
@@ -155,7 +156,12 @@ class _ItemIndex:
             yield np.repeat(ours[part], counts[part]), theirs[partners]
 
     def _extend(
-        self, codes: np.ndarray, offsets: np.ndarray, ours: np.ndarray, theirs: np.ndarray, most: int
+        self,
+        codes: np.ndarray,
+        offsets: np.ndarray,
+        ours: np.ndarray,
+        theirs: np.ndarray,
+        most: int,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The span around each hit in which text and item agree, up to ``most`` words each way."""
 

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.llm.common import ragged
 from loanloom.llm.common.batches import Batches, Columns, map_batches, text_function, text_slices
@@ -146,7 +145,8 @@ def _gram_counts(rows: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
                 vocabulary, codes = split_words(texts, _SEPARATORS, lower=True).coded()
                 uses = np.bincount(codes)
                 for features, offsets in _grams(vocabulary):
-                    counts[language] += np.bincount(features, uses.repeat(np.diff(offsets)), FEATURES)
+                    weights = uses.repeat(np.diff(offsets))
+                    counts[language] += np.bincount(features, weights, FEATURES)
         for language, seen in counts.items():
             features = np.flatnonzero(seen)
             yield {"cell": language * FEATURES + features, "n": seen[features]}

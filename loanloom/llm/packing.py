@@ -128,7 +128,8 @@ def pack_documents(
             rows = []
             for sequence_id, (size_class, pieces) in group:
                 offsets = itertools.accumulate((piece.length for piece in pieces), initial=0)
-                rows += [(*piece, sequence_id, at, size_class) for piece, at in zip(pieces, offsets)]
+                for piece, offset in zip(pieces, offsets):
+                    rows.append((*piece, sequence_id, offset, size_class))
             names = (*Piece._fields, "sequence_id", "offset", "size_class")
             yield dict(zip(names, map(list, zip(*rows))))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.common.frames import spread
 from loanloom.llm.decontamination import find_leaks
+from loanloom.llm.fingerprints import with_fingerprints
 from loanloom.llm.jaccard_join import link_documents
 from loanloom.llm.language_id import train_language_identifier
 from loanloom.llm.language_model import train_language_model
@@ -121,7 +122,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its likeliest language. A third is held out of training."""
     docs, held_out = read_documents(spark, folder), in_fold(1, 3)
     identified = train_language_identifier(docs.where(~held_out)).identify(docs)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,4 +141,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the chance that it is toxic."""
     docs = read_documents(spark, folder)
     scored = toxicity_model(spark, docs, folder).score(docs)
-    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", "n_matches")
+    held_out = in_fold(0, 5).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "n_matches")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its winnowed hashes and their positions."""
+    return with_fingerprints(read_documents(spark, folder)).select("doc_id", "fingerprint.*")

@@ -1,4 +1,4 @@
-"""DuckDB statements of what the exact queries return, by brute force, for tables with unique ids."""
+"""What the exact queries return on tables with unique ids, as brute-force DuckDB statements."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -35,7 +35,8 @@ WITH docs AS (
            least(len(words), 10) AS width
     FROM benchmark
 ), item_windows AS (
-    SELECT item_id, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id,
+           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0
 ), doc_windows AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
@@ -59,7 +60,7 @@ WITH docs AS (
     SELECT doc_id, regexp_extract_all({_TEXT}, {_SPACED}) AS words FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-           unnest([array_to_string(words[i : i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS run
+           unnest([words[i : i + 12] FOR i IN range(1, len(words) - 11)]) AS run
     FROM docs
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run)

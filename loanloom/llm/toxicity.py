@@ -118,7 +118,8 @@ def _context_weights(words: Words, places: np.ndarray) -> Iterator[float]:
     firsts = np.maximum(starts[places] - WINDOW_BYTES, words.text_starts[texts])
     lasts = np.minimum(ends[places] + WINDOW_BYTES, words.text_starts[texts + 1])
     for cuts in np.column_stack([firsts, starts[places], ends[places], lasts]).tolist():
-        yield context_weight(*(words.source[a:b].decode(errors="ignore") for a, b in pairwise(cuts)))
+        parts = (words.source[first:last] for first, last in pairwise(cuts))
+        yield context_weight(*(part.decode(errors="ignore") for part in parts))
 
 
 def train_toxicity_model(
@@ -191,7 +192,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 
 def _ratio(odds: float) -> Column:
-    """How many times more common a row is in toxic texts, given the odds of any word being there."""
+    """How many times more common a row is in toxic texts, given the odds for all words."""
     return F.col("toxic") / (F.col("clean") + 0.5) / odds
 
 
@@ -213,7 +214,8 @@ def _learn_terms(counts: DataFrame, odds: float, max_terms: int) -> list[str]:
         return F.when(count > 0, count * F.log(count / (toxic + clean) / share)).otherwise(0)
 
     surprise = excess(toxic, odds / (1 + odds)) + excess(clean, 1 / (1 + odds))
-    telling = counts.union(stems).where((_ratio(odds) >= MIN_TERM_RATIO) & (surprise >= MIN_SURPRISE))
+    is_term = (_ratio(odds) >= MIN_TERM_RATIO) & (surprise >= MIN_SURPRISE)
+    telling = counts.union(stems).where(is_term)
     return [row.word for row in telling.orderBy(surprise.desc(), "word").take(max_terms)]
 
 
@@ -224,7 +226,8 @@ def _with_near_misses(model: ToxicityModel, counts: DataFrame, odds: float) -> T
     def match_words(batches: Batches) -> Iterator[Columns]:
         lexicon = FuzzyLexicon(terms)
         for batch in batches:
-            yield {"word": batch["word"], "n": batch["clean"], "term": lexicon.match(batch["word"])[0]}
+            matched, _ = lexicon.match(batch["word"])
+            yield {"word": batch["word"], "n": batch["clean"], "term": matched}
 
     harmless = counts.where((F.col("clean") > 0) & (_ratio(odds) < MAX_INNOCENT_RATIO))
     misses = map_batches(harmless, match_words, "word string, n long, term int")
@@ -240,7 +243,8 @@ def _with_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
     def describe(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            yield {"toxic": batch["toxic"], "features": list(shared.value.features(batch["text"])[0])}
+            features, _ = shared.value.features(batch["text"])
+            yield {"toxic": batch["toxic"], "features": list(features)}
 
     rows = map_batches(examples, describe, "toxic int, features array<double>").toArrow()
     features = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(PRIOR_WEIGHTS))

@@ -77,7 +77,7 @@ def _rule_table(rules: DataFrame) -> DataFrame:
 
 
 def _possible_rules(depth: int, path_lengths: list[int]) -> Column:
-    """Every rule that could fit a row, of the depths and lengths that occur, the strongest first."""
+    """Every rule that could fit a row, of the depths and lengths in use, the strongest first."""
     hosts = F.transform(
         F.sequence(F.lit(1), F.lit(depth)),
         lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), -labels),
@@ -114,7 +114,8 @@ def _probe(parts: DataFrame, keys: Column, table: DataFrame) -> DataFrame:
         found = np.append(np.flatnonzero(verdicts.is_valid()), offsets[-1])
         first = found[np.searchsorted(found, offsets[:-1])]
         first = pa.array(first, mask=first >= offsets[1:])
-        return ragged.to_structs(rule=candidates.flatten().take(first), verdict=verdicts.take(first))
+        rules = candidates.flatten().take(first)
+        return ragged.to_structs(rule=rules, verdict=verdicts.take(first))
 
     asked = spare_name()
     found = strongest_rule(asked, F.transform(asked, lambda key: F.xxhash64(key)))

@@ -44,7 +44,8 @@ def test_a_shared_passage_has_a_shared_hash_at_the_same_place(table):
 def test_resemblance_follows_the_shared_part(table):
     chance = random.Random(2)
     a, b, c = (letters(chance, 5000) for _ in range(3))
-    pairs = [(a, a, 1), (a + b, a + c, 1 / 3), (a, b, 0), ("", None, 1), ("x", "x", 1), ("x", "y", 0)]
+    pairs = [(a, a, 1), (a + b, a + c, 1 / 3), (a, b, 0)]
+    pairs += [("", None, 1), ("x", "x", 1), ("x", "y", 0)]
     prints = table("a string, b string, expected double", pairs).withColumns(
         {"a": fingerprint("a"), "b": fingerprint("b")}
     )

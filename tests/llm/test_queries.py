@@ -1,6 +1,7 @@
 import pytest
 
 from loanloom.llm import queries, statements
+from loanloom.llm.__main__ import main
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -14,3 +15,10 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_a_query_equals_its_statement(spark, medium_dir, query):
     assert_matches_sql(query(spark, medium_dir), STATEMENTS[query], medium_dir)
+
+
+def test_the_command_line_writes_a_query(spark, small_dir, tmp_path):
+    main(["document_fingerprints", small_dir, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.columns == ["doc_id", "hashes", "positions"]
+    assert written.count() == queries.read_documents(spark, small_dir).count()

@@ -78,7 +78,8 @@ def test_labels_teach_the_terms_and_their_innocent_neighbours(table):
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
     scores = queries.toxicity_scores(spark, medium_dir)
-    rows = scores.join(read_table(spark, medium_dir, "labels"), "doc_id").where("held_out").collect()
+    labels = read_table(spark, medium_dir, "labels")
+    rows = scores.join(labels, "doc_id").where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.8
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.02
 

@@ -17,7 +17,8 @@ BOTH_WAYS = pytest.mark.parametrize("max_index_bytes", [1 << 20, 0], ids=["mappe
 def test_strings_tell_colliding_digests_apart(tmp_path):
     parts = [tmp_path / "a.parquet", tmp_path / "b.parquet"]
     for part, digests, keys in zip(parts, ([-5, 3, 3], [3, 8]), ("abc", "de")):
-        pq.write_table(pa.table({"digest": digests, "key": [*keys], "value": [*keys.upper()]}), part)
+        rows = pa.table({"digest": digests, "key": [*keys], "value": [*keys.upper()]})
+        pq.write_table(rows, part)
     found = DigestArray.unpack(parts).look_up(np.array([3, 3, 3, 8, 9, -5]), pa.array([*"cdxeea"]))
     assert found.tolist() == ["C", "D", None, "E", None, "A"]
 
@@ -64,7 +65,8 @@ def test_odd_urls_and_rules(table, max_index_bytes):
     pages = pages.withColumns(dict.fromkeys(["host", "path", "rule", "verdict", "key"], F.lit(0)))
     judged = judge_urls(pages, table(RULES, rules), max_index_bytes=max_index_bytes)
     assert_rows(judged, [(*row, 0) for row in expected])
-    assert_rows(judge_urls(pages.limit(0), table(RULES, rules), max_index_bytes=max_index_bytes), [])
+    nothing = judge_urls(pages.limit(0), table(RULES, rules), max_index_bytes=max_index_bytes)
+    assert_rows(nothing, [])
 
 
 def test_without_rules_every_url_is_unlisted(table):
