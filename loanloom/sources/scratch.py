@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
+    own = Path(tempfile.gettempdir(), f"loanloom-{uuid.uuid4().hex}").as_uri()
+    files.make_temporary_folder(spark, own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
