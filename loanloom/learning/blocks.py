@@ -23,8 +23,9 @@ _FAN_IN = 32
 
 
 class Block(NamedTuple):
-    """Some rows of one partition."""
+    """Some rows of one partition. No two rows of a table have the same of ``numbers``."""
 
+    numbers: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     features: np.ndarray
@@ -55,11 +56,14 @@ class Blocks:
             for batch in batches:
                 yield pa.record_batch({"matrix": [to_matrix(batch.columns).tobytes()]})
 
-        def unpack(row: tuple) -> Block:
-            matrix = np.frombuffer(row[0]).reshape(-1, width)
-            return Block(matrix[:, 0], matrix[:, 1], matrix[:, 2:])
+        def unpack(partition: int, packed: Iterator[tuple]) -> Iterator[Block]:
+            first = partition << 32
+            for (values,) in packed:
+                matrix = np.frombuffer(values).reshape(-1, width)
+                numbers = np.arange(first, first := first + len(matrix), dtype=np.uint64)
+                yield Block(numbers, matrix[:, 0], matrix[:, 1], matrix[:, 2:])
 
-        return cls(rows.mapInArrow(pack, "matrix binary").rdd.map(unpack))
+        return cls(rows.mapInArrow(pack, "matrix binary").rdd.mapPartitionsWithIndex(unpack))
 
     def release(self) -> None:
         """Drop the cached matrices."""
@@ -151,7 +155,10 @@ def _edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     distinct, places = np.unique(values, return_inverse=True)
     edges = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
     if len(edges) > BINS:
-        shares = np.bincount(places, weights).cumsum() / weights.sum()
-        nearest = np.abs(shares[:-1, None] - np.arange(1, BINS) / BINS).argmin(axis=0)
-        edges = edges[np.unique(nearest)]
+        masses, steps = np.bincount(places, weights), np.arange(1, BINS)
+        middles = (masses.cumsum() - masses / 2)[1:]
+        nearest = middles.searchsorted(steps * weights.sum() / BINS, side="right")
+        # A frequent value is nearest to several steps, and leaves them to the values after it.
+        apart = np.maximum.accumulate(nearest - steps) + steps
+        edges = edges[apart[apart < len(middles)]]
     return np.pad(edges, (0, BINS - len(edges)), constant_values=np.inf)

@@ -9,14 +9,11 @@ depend on the others in its passes.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
 from loanloom.learning.blocks import BINS, Block, Blocks
-
-# A split must gain more than rounding errors can, as a share of the weight of its node.
-_MIN_GAIN = 1e-12
+from loanloom.learning.trees import MAX_DEPTH, Trees, best_splits, level_nodes
 
 
 @dataclass(frozen=True)
@@ -32,8 +29,8 @@ class Boosted:
     threshold: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.rounds < 1 or not 1 <= self.depth <= 10 or not 0 < self.threshold < 1:
-            raise ValueError("rounds must be positive, depth 1 to 10, threshold between 0 and 1")
+        if self.rounds < 1 or not 1 <= self.depth <= MAX_DEPTH or not 0 < self.threshold < 1:
+            raise ValueError(f"rounds must be positive, depth 1 to {MAX_DEPTH}, threshold 0 to 1")
 
     @property
     def least_margin(self) -> float:
@@ -41,45 +38,18 @@ class Boosted:
         return math.log(self.threshold / (1 - self.threshold))
 
 
-class Trees(NamedTuple):
-    """Complete binary trees, a row each, in which node n has the children 2n + 1 and 2n + 2.
-
-    A row goes right if its value of the node's feature is over the node's cut.
-    """
-
-    features: np.ndarray
-    cuts: np.ndarray
-    values: np.ndarray
-
-    def nodes(self, rows: np.ndarray, depth: int) -> np.ndarray:
-        """For each tree and row, the node that the row reaches at a depth."""
-        trees, size = self.values.shape
-        nodes, roots = np.zeros((trees, len(rows)), np.intp), np.arange(trees)[:, None] * size
-        values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        for _ in range(depth):
-            at = roots + nodes
-            goes_right = values.take(row_starts + self.features.take(at)) > self.cuts.take(at)
-            nodes = 2 * nodes + 1 + goes_right
-        return nodes
+class BoostedTrees(Trees):
+    """Trees whose values add up to half the log-odds of class 1."""
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        """Each row's log-odds of class 1: twice the sum of its leaves."""
-        leaves = self.nodes(rows, self.values.shape[1].bit_length() - 1)
-        return 2 * np.take_along_axis(self.values, leaves, axis=1).sum(axis=0)
-
-    def part(self, trees: slice) -> "Trees":
-        """Some of the trees."""
-        return Trees(*(field[trees] for field in self))
+        """Each row's log-odds."""
+        return 2 * self.leaf_sums(rows)
 
 
-def fit_trees(blocks: Blocks, jobs: Sequence[tuple[Boosted, Sequence[int]]]) -> list[Trees]:
+def fit_trees(blocks: Blocks, jobs: Sequence[tuple[Boosted, Sequence[int]]]) -> list[BoostedTrees]:
     """Fit each classifier on the features at its positions, all in the same passes."""
     binned, edges = blocks.binned
-    shapes = [(boosted.rounds, 2 ** (boosted.depth + 1) - 1) for boosted, _ in jobs]
-    grown = [
-        Trees(np.zeros(shape, np.int32), np.full(shape, BINS - 1, np.uint8), np.zeros(shape))
-        for shape in shapes
-    ]
+    grown = [BoostedTrees.unsplit(boosted.rounds, boosted.depth) for boosted, _ in jobs]
 
     def histograms(rows: Block) -> list[np.ndarray]:
         return [_histogram(rows, jobs[job][1], grown[job], *at) for job, at in growing.items()]
@@ -90,20 +60,17 @@ def fit_trees(blocks: Blocks, jobs: Sequence[tuple[Boosted, Sequence[int]]]) ->
             for job, (boosted, _) in enumerate(jobs)
             if turn < boosted.rounds * boosted.depth
         }
-        for (job, (tree, level)), splits in zip(growing.items(), binned.sum(histograms, _splits)):
-            features, cuts, means = splits
-            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-            grown[job].features[tree, nodes], grown[job].cuts[tree, nodes] = features, cuts
+        found = binned.sum(histograms, best_splits)
+        for (job, (tree, level)), splits in zip(growing.items(), found):
+            trees, nodes = grown[job], level_nodes(level)
+            trees.features[tree, nodes], trees.cuts[tree, nodes] = splits.features, splits.cuts
             scale = jobs[job][0].step if tree else 1
-            grown[job].values[tree, nodes.stop : 2 * nodes.stop + 1] = scale * means
-    return [
-        trees._replace(cuts=edges[list(places)][trees.features, trees.cuts])
-        for trees, (_, places) in zip(grown, jobs)
-    ]
+            trees.values[tree, level_nodes(level + 1)] = scale * splits.means
+    return [trees.over_values(edges[list(places)]) for trees, (_, places) in zip(grown, jobs)]
 
 
 def _histogram(
-    rows: Block, places: Sequence[int], trees: Trees, tree: int, level: int
+    rows: Block, places: Sequence[int], trees: BoostedTrees, tree: int, level: int
 ) -> np.ndarray:
     """The rows' weights and weighted residuals, for each node of a level, feature and bin."""
     bins, signs = rows.features.take(places, axis=1), 2 * rows.labels - 1
@@ -116,20 +83,3 @@ def _histogram(
         for own in (rows.weights, rows.weights * residuals)
     ]
     return np.reshape(sums, (2, *shape))
-
-
-def _splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's feature and cut that leave the least squared error, and its children's means.
-
-    A node that no split improves is cut after the last bin, so that all its rows go left.
-    """
-    left = histogram.cumsum(axis=3)
-    right = left[..., -1:] - left
-    means = [sums / np.maximum(weights, 1e-300) for weights, sums in (left, right)]
-    gains = left[0] * right[0] * (means[0] - means[1]) ** 2
-    gains[:, 0, -1] = _MIN_GAIN * left[0, :, 0, -1] ** 2
-    nodes = np.arange(len(gains))
-    # Rounded, equal gains tie whatever the order of their sums, and the first feature wins.
-    best = gains.astype(np.float32).reshape(len(gains), -1).argmax(axis=1)
-    features, cuts = np.divmod(best, BINS)
-    return features, cuts, np.column_stack([side[nodes, features, cuts] for side in means]).ravel()

@@ -4,20 +4,16 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import (
-    Classifier,
-    DecisionTreeClassifier,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import Classifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 
 from loanloom.learning.boosting import Boosted
+from loanloom.learning.forests import Forest
 from loanloom.learning.linear import HINGE, LOGISTIC, Linear
 from loanloom.learning.vectors import FEATURES
 
-# The classifiers that take many passes, and so share them among the candidates of a search.
-Shared = Linear | Boosted
+# The classifiers whose passes over the rows are shared among the candidates of a search.
+Shared = Linear | Forest | Boosted
 # One of ``CLASSIFIERS``, a shared one, an MLlib classifier, a pipeline from the column
 # ``features`` to one, or a function that makes either of the last two for a number of features.
 Learner = str | Shared | Estimator | Callable[[int], Estimator]
@@ -25,8 +21,8 @@ Learner = str | Shared | Estimator | Callable[[int], Estimator]
 # All have MLlib's default settings.
 BUILT_IN: dict[str, Learner] = {
     "logistic": Linear(LOGISTIC),
-    "decision_tree": lambda width: DecisionTreeClassifier(),
-    "random_forest": lambda width: RandomForestClassifier(),
+    "decision_tree": Forest(trees=1),
+    "random_forest": Forest(),
     "gradient_boost": Boosted(),
     "linear_svc": Linear(HINGE),
 }
@@ -66,6 +62,12 @@ def by_name(classifiers: Iterable[str] | Mapping[str, Learner]) -> dict[str, Lea
     return {name: resolve(learner) for name, learner in named.items()}
 
 
+def seeded(learner: Shared, seed: int) -> Shared:
+    """The learner with ``seed``, if it draws at random and has no seed of its own."""
+    unseeded = isinstance(learner, Forest) and learner.seed is None
+    return replace(learner, seed=seed) if unseeded else learner
+
+
 def new_stages(learner: Learner, width: int, seed: int = 0) -> list[Estimator]:
     """Copies of an MLlib learner's stages. The last is its classifier, seeded unless it was."""
     *steps, classifier = _copied_stages(learner, width)
@@ -81,7 +83,7 @@ def new_stages(learner: Learner, width: int, seed: int = 0) -> list[Estimator]:
 def describe(learner: Learner, width: int, seed: int = 0) -> str:
     """All of a learner's settings, in the same words in every process."""
     if isinstance(learner, Shared):
-        return repr(learner)
+        return repr(seeded(learner, seed))
     described = []
     for stage in new_stages(learner, width, seed):
         settings = sorted((param.name, value) for param, value in stage.extractParamMap().items())
@@ -93,7 +95,7 @@ def tunable_values(learner: Learner, width: int) -> tuple[float, ...]:
     """A learner's own depth or penalty, and then the others that tuning tries."""
     if isinstance(learner, Linear):
         values = (learner.penalty, *PENALTIES)
-    elif isinstance(learner, Boosted):
+    elif isinstance(learner, Forest | Boosted):
         values = (learner.depth, *DEPTHS)
     else:
         classifier = new_stages(learner, width)[-1]
@@ -108,7 +110,7 @@ def tuned(learner: Learner, setting: float | None) -> Learner:
         return learner
     if isinstance(learner, Linear):
         return replace(learner, penalty=setting)
-    if isinstance(learner, Boosted):
+    if isinstance(learner, Forest | Boosted):
         return replace(learner, depth=int(setting))
 
     def build(width: int) -> Pipeline:

@@ -15,14 +15,15 @@ from loanloom.functions.scores import CONFUSION_CELLS, confusion_counts
 from loanloom.functions.values import named
 from loanloom.learning.blocks import Block, Blocks
 from loanloom.learning.boosting import Boosted, fit_trees
-from loanloom.learning.classifiers import Learner, Shared, new_stages, resolve
+from loanloom.learning.classifiers import Learner, Shared, new_stages, resolve, seeded
+from loanloom.learning.forests import Forest, fit_forests
 from loanloom.learning.linear import Linear, fit_planes
 from loanloom.learning.models import (
-    BoostedModel,
     LinearModel,
     MLlibModel,
     Model,
     SharedModel,
+    TreeModel,
     drop_summary,
 )
 from loanloom.learning.vectors import FEATURES, assemble, narrow
@@ -40,12 +41,17 @@ MIN_PARTITION_VALUES = 250_000
 MAX_PARTITION_VALUES = 8_000_000
 # Declares the label binary, which spares each fit a pass to find the number of classes.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_SHARED_FITS = {
+    Linear: (fit_planes, LinearModel),
+    Forest: (fit_forests, TreeModel),
+    Boosted: (fit_trees, TreeModel),
+}
 
 
 def partitions_for(values: int) -> int:
     """How many partitions so many feature values get. Both their number and size grow, to 64 MB.
 
-    MLlib seeds its samples per partition, so the number must not depend on the cluster.
+    Samples are seeded per partition, so the number must not depend on the cluster.
     """
     balanced = math.sqrt(values / MIN_PARTITION_VALUES)
     return math.ceil(max(1, balanced, values / MAX_PARTITION_VALUES))
@@ -128,7 +134,7 @@ class Examples:
         """Fit a classifier on some features; by default on all."""
         learner, features = resolve(learner), self.features if features is None else tuple(features)
         if isinstance(learner, Shared):
-            return self.fit_together([(learner, features)])[0]
+            return self.fit_together([(learner, features)], seed)[0]
         self.counts.require_both()
         vectors = narrow(self.vectors, self.features, features)
         *steps, classifier = new_stages(learner, len(features), seed)
@@ -141,12 +147,14 @@ class Examples:
         drop_summary(stages[-1])
         return MLlibModel(features, stages)
 
-    def fit_together(self, jobs: Sequence[tuple[Shared, Sequence[str]]]) -> list[SharedModel]:
+    def fit_together(
+        self, jobs: Sequence[tuple[Shared, Sequence[str]]], seed: int = 0
+    ) -> list[SharedModel]:
         """Fit classifiers of one kind, each on its own features, in the same passes."""
         self.counts.require_both()
         (kind,) = {type(learner) for learner, _ in jobs}
-        fit, model = {Linear: (fit_planes, LinearModel), Boosted: (fit_trees, BoostedModel)}[kind]
-        fits = fit(self.blocks, [(learner, self._places(own)) for learner, own in jobs])
+        fit, model = _SHARED_FITS[kind]
+        fits = fit(self.blocks, [(seeded(how, seed), self._places(own)) for how, own in jobs])
         return [model(tuple(own), learner, fitted) for (learner, own), fitted in zip(jobs, fits)]
 
     def evaluate(self, model: Model) -> Row:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.values import named
 from loanloom.learning.blocks import to_matrix
-from loanloom.learning.boosting import Boosted, Trees
+from loanloom.learning.boosting import Boosted, BoostedTrees
+from loanloom.learning.forests import Forest, VotingTrees
 from loanloom.learning.linear import LOGISTIC, Linear, Plane
 from loanloom.learning.vectors import FEATURES, assemble
 from loanloom.shipping import ship_package
@@ -51,12 +52,12 @@ class LinearModel:
 
 
 @dataclass(frozen=True)
-class BoostedModel:
-    """Fitted boosted trees and the names of their features, in order."""
+class TreeModel:
+    """Fitted trees, boosted or voting, and the names of their features, in order."""
 
     features: tuple[str, ...]
-    settings: Boosted
-    fitted: Trees
+    settings: Boosted | Forest
+    fitted: BoostedTrees | VotingTrees
 
     @property
     def n_trees(self) -> int:
@@ -72,7 +73,8 @@ class BoostedModel:
             return pa.array(self.fitted.margins(to_matrix(columns)))
 
         values = (named(name).cast("double") for name in self.features)
-        return _with_scores(df, margin(*values), self.settings.least_margin, as_chance=True)
+        is_log_odds = isinstance(self.settings, Boosted)
+        return _with_scores(df, margin(*values), self.settings.least_margin, is_log_odds)
 
     def save(self, path: str) -> None:
         """Store the model as a small file in a folder, in place of an earlier model."""
@@ -124,7 +126,7 @@ class MLlibModel:
         writer.overwrite().save(path)
 
 
-SharedModel = LinearModel | BoostedModel
+SharedModel = LinearModel | TreeModel
 Model = SharedModel | MLlibModel
 
 
@@ -137,7 +139,8 @@ def load_model(path: str) -> Model:
     features, settings = tuple(stored["features"]), stored["settings"]
     if "plane" in stored:
         return LinearModel(features, Linear(**settings), Plane(*stored["plane"]))
-    return BoostedModel(features, Boosted(**settings), Trees(*map(np.array, stored["trees"])))
+    kind, trees = (Boosted, BoostedTrees) if "rounds" in settings else (Forest, VotingTrees)
+    return TreeModel(features, kind(**settings), trees(*map(np.array, stored["trees"])))
 
 
 def drop_summary(fitted: Transformer) -> None:
@@ -161,11 +164,11 @@ def _write(path: str, model: SharedModel, **fitted: object) -> None:
     files.write_json(spark, f"{path}/{_MODEL_FILE}", stored)
 
 
-def _with_scores(df: DataFrame, margin: Column, least_margin: float, as_chance: bool) -> DataFrame:
+def _with_scores(df: DataFrame, margin: Column, least_margin: float, log_odds: bool) -> DataFrame:
     score = F.col("score")
     return df.withColumn("score", margin).withColumns(
         {
-            "score": 1 / (1 + F.exp(-score)) if as_chance else score,
+            "score": 1 / (1 + F.exp(-score)) if log_odds else score,
             "prediction": (score > least_margin).cast("int"),
         }
     )

@@ -77,8 +77,8 @@ class Holdout:
     def measure(self, candidates: Sequence[Candidate]) -> Iterator[Row]:
         """The test figures of each candidate, in order. None is ever fitted twice.
 
-        Linear and boosted ones share their passes. The others start ahead of their turn only as
-        far as the cluster has room, so a search that stops reading leaves no large fit running.
+        The built-in kinds share their passes. MLlib's classifiers start ahead of their turn only
+        as far as the cluster has room, so a search that stops reading leaves no large fit running.
         """
         candidates = [own._replace(learner=resolve(own.learner)) for own in candidates]
         for kind in get_args(Shared):
@@ -107,7 +107,7 @@ class Holdout:
         return tuned(candidate.learner, candidate.setting), self.kept(candidate.dropped)
 
     def _fit_together(self, candidates: Sequence[Candidate]) -> list[Row]:
-        models = self.train.fit_together(list(map(self._job, candidates)))
+        models = self.train.fit_together(list(map(self._job, candidates)), self.seed)
         return self.test.evaluate_together(models)
 
     def _fit_each(self, candidates: Sequence[Candidate]) -> list[Row]:

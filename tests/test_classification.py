@@ -196,23 +196,27 @@ def test_a_fit_that_runs_out_of_iterations_says_so(rows, caplog):
         assert "not converged" in caplog.text
 
 
-def test_a_subset_is_fitted_once_and_on_its_own_features(rows, monkeypatch):
+@pytest.mark.parametrize("tree", ["decision_tree", lambda width: DecisionTreeClassifier()])
+def test_a_subset_is_fitted_once_and_on_its_own_features(rows, monkeypatch, tree):
     with Holdout(examples(rows), examples(rows)) as holdout:
         subsets = [frozenset({"noise"}), frozenset({"signal"})]
-        without_noise, without_signal = holdout.scorer("decision_tree")(subsets)
+        without_noise, without_signal = holdout.scorer(tree)(subsets)
         assert without_noise > 0.95 > 0.5 > without_signal
         monkeypatch.delattr(Examples, "fit")
-        assert list(holdout.scorer("decision_tree")(subsets[:1])) == [without_noise]
+        monkeypatch.delattr(Examples, "fit_together")
+        assert list(holdout.scorer(tree)(subsets[:1])) == [without_noise]
+        assert holdout.train.vectors.is_cached
     assert not holdout.train.vectors.is_cached
 
 
-def test_a_busy_cluster_starts_no_fit_ahead_of_its_turn(rows, monkeypatch):
+def test_a_busy_cluster_starts_no_mllib_fit_ahead_of_its_turn(rows, monkeypatch):
     fitted, fit = [], Examples.fit
     monkeypatch.setattr(Examples, "fit", lambda *args: fitted.append(args[2]) or fit(*args))
     monkeypatch.setattr(examples_module, "MIN_PARTITION_VALUES", 150)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     with Holdout(examples(rows), examples(rows)) as holdout:
-        next(holdout.scorer("decision_tree")([frozenset({"noise"}), frozenset({"signal"})]))
+        score = holdout.scorer(DecisionTreeClassifier())
+        next(score([frozenset({"noise"}), frozenset({"signal"})]))
     assert fitted == [["signal"]]
 
 
