@@ -3,22 +3,29 @@
 A Spark row per key would cost several times the text, so keys cross the shuffle in packets: one
 row per batch of claims and bucket. A batch first settles the keys that it holds more than once and
 sends only one claim for each, so a key that a third of all owners have loads no bucket.
+
+The buckets grow in number with the corpus, but a batch does not. So that packets stay full, a batch
+addresses a bounded number of buckets, and these pass its claims on; see ``Routing``.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 
 from loanloom.llm.common import ragged
 from loanloom.llm.common.batches import Batches
 from loanloom.llm.common.hashing import combine, scramble
 from loanloom.shipping import ship_package
 
-_PACKETS = "bucket long, settled boolean, owners binary, keys binary"
+# A batch of 500,000 claims puts at least 30 into each of so many packets.
+MAX_FAN_OUT = 1 << 14
+_PACKETS = "bucket long, settled boolean, owners binary, keys binary, targets binary"
 
 
 class Claims(NamedTuple):
@@ -46,12 +53,79 @@ class Claims(NamedTuple):
 _NO_CLAIMS = Claims(np.empty(0, np.int64), np.empty(0, np.int64))
 
 
+class Routing(NamedTuple):
+    """The way to ``radix ** hops`` buckets, in ``hops`` shuffles.
+
+    A bucket's number has ``hops`` digits. Each shuffle sets one more to that of a claim's target
+    and leaves the rest as the sender's, so every bucket on the way gets an equal share of claims.
+    """
+
+    radix: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int, fan_out: int = MAX_FAN_OUT) -> "Routing":
+        """The fewest shuffles that reach so many buckets with ``fan_out`` packets a batch."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = next(hops for hops in count(1) if fan_out**hops >= buckets)
+        return cls(min(math.ceil(buckets ** (1 / hops)), fan_out), hops)
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets."""
+        return self.radix**self.hops
+
+    def packets(
+        self, claims: Claims, hashes: np.ndarray, sender: int, settled: bool, hop: int = 1
+    ) -> pa.RecordBatch:
+        """The rows that take claims one ``hop`` towards the buckets of their unsigned hashes."""
+        targets, span = hashes % self.buckets, self.radix**hop
+        stops = (targets % span).astype(np.min_scalar_type(span))
+        # A stable order keeps an owner's claims together, and the shuffle compresses the repeats.
+        order = np.argsort(stops, kind="stable")
+        offsets = ragged.run_offsets(stops[order])
+        stops = stops[order[offsets[:-1]]].astype(np.int64)
+
+        def packed(values: np.ndarray) -> pa.Array:
+            return ragged.to_binaries(values[order], offsets).cast(pa.binary())
+
+        is_last = hop == self.hops
+        return pa.record_batch(
+            {
+                "bucket": stops + (sender - sender % span),
+                "settled": np.full(len(stops), settled),
+                "owners": packed(claims.owners),
+                "keys": packed(claims.keys),
+                "targets": pa.nulls(len(stops), pa.binary()) if is_last else packed(targets),
+            }
+        )
+
+    def deliver(self, packets: DataFrame, at_once: int) -> GroupedData:
+        """Take the packets of a first hop all the way, about ``at_once`` claims at a time."""
+
+        def relay(hop: int) -> Callable:
+            def pass_on(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in _in_bulk(arrived, at_once):
+                    for settled in (False, True):
+                        own = _of_kind(batch, settled)
+                        targets, _ = ragged.from_binaries(own["targets"], np.uint64)
+                        yield self.packets(_claims_in(own), targets, _bucket(batch), settled, hop)
+
+            return pass_on
+
+        for hop in range(2, self.hops + 1):
+            packets = packets.groupBy("bucket").applyInArrow(relay(hop), _PACKETS)
+        return packets.groupBy("bucket")
+
+
 def shared_keys(
     rows: DataFrame,
     claims_of: Callable[[Batches], Iterable[tuple[Claims, np.ndarray]]],
     expected_keys: int,
     spare_first: bool = False,
     bucket_keys: int = 500_000,
+    fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """One row per ``owner`` with its sorted ``keys`` that another owner has too.
 
@@ -60,44 +134,48 @@ def shared_keys(
     false match as unlikely in a large corpus as in a small one. There is a bucket for every
     ``bucket_keys`` of the ``expected_keys``. With ``spare_first``, a key is not reported for the
     least of its owners.
+
+    Claims travel twice, to their key's bucket and to their owner's. Each way is one shuffle up to
+    ``fan_out`` buckets, and two up to its square.
     """
     spark = rows.sparkSession
     ship_package(spark)
     buckets = max(spark.sparkContext.defaultParallelism, math.ceil(expected_keys / bucket_keys))
+    routing = Routing.to(buckets, fan_out)
 
     def send_claims(batches: Batches) -> Batches:
+        senders = np.random.default_rng(TaskContext.get().partitionId())
         for parts in _gathered(claims_of(batches), lambda part: len(part[1]), bucket_keys):
+            sender = int(senders.integers(routing.buckets))
             claims, routes = zip(*parts)
             claims, routes = Claims.of(claims), np.concatenate(routes)
             first, shared = _contest(claims, spare_first)
-            yield _packets(claims.take(first), routes[first] % buckets, settled=False)
+            yield routing.packets(claims.take(first), routes[first], sender, settled=False)
             known = claims.take(shared)
             anywhere = combine(known.owners.view(np.uint64), known.keys.view(np.uint64))
-            yield _packets(known, anywhere % buckets, settled=True)
+            yield routing.packets(known, anywhere, sender, settled=True)
 
     def settle_claims(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         standing = _NO_CLAIMS
-        for arrived, known in _unpack(packets, bucket_keys):
+        for batch in _in_bulk(packets, bucket_keys):
+            arrived, known = (_claims_in(_of_kind(batch, settled)) for settled in (False, True))
             claims = Claims.of([standing, arrived])
             first, shared = _contest(claims, spare_first)
             standing, found = claims.take(first), Claims.of([known, claims.take(shared)]).distinct()
-            yield _packets(found, scramble(found.owners.view(np.uint64)) % buckets, settled=True)
+            homes = scramble(found.owners.view(np.uint64))
+            yield routing.packets(found, homes, _bucket(batch), settled=True)
 
     def keys_by_owner(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _NO_CLAIMS
-        for _, known in _unpack(packets, bucket_keys):
-            found = Claims.of([found, known]).distinct()
+        for batch in _in_bulk(packets, bucket_keys):
+            found = Claims.of([found, _claims_in(batch)]).distinct()
         offsets = ragged.run_offsets(found.owners)
         keys = ragged.to_lists(found.keys, offsets)
         yield pa.record_batch({"owner": found.owners[offsets[:-1]], "keys": keys})
 
-    return (
-        rows.mapInArrow(send_claims, _PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(settle_claims, _PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(keys_by_owner, "owner long, keys array<long>")
-    )
+    by_key = routing.deliver(rows.mapInArrow(send_claims, _PACKETS), bucket_keys)
+    by_owner = routing.deliver(by_key.applyInArrow(settle_claims, _PACKETS), bucket_keys)
+    return by_owner.applyInArrow(keys_by_owner, "owner long, keys array<long>")
 
 
 def _contest(claims: Claims, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -117,21 +195,6 @@ def _contest(claims: Claims, spare_first: bool) -> tuple[np.ndarray, np.ndarray]
     return first, shared
 
 
-def _packets(claims: Claims, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
-    # A stable order keeps an owner's claims together, and the shuffle compresses the repeats.
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    offsets = ragged.run_offsets(buckets[order])
-    owners, keys = (ragged.to_binaries(part, offsets) for part in claims.take(order))
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[offsets[:-1]]].astype(np.int64),
-            "settled": np.full(len(keys), settled),
-            "owners": owners.cast(pa.binary()),
-            "keys": keys.cast(pa.binary()),
-        }
-    )
-
-
 def _gathered(parts: Iterable, count_keys: Callable[..., int], enough: int) -> Iterator[list]:
     """Runs of parts that each end once they have ``enough`` keys."""
     run, keys = [], 0
@@ -145,11 +208,19 @@ def _gathered(parts: Iterable, count_keys: Callable[..., int], enough: int) -> I
         yield run
 
 
-def _unpack(packets: Batches, at_once: int) -> Iterator[tuple[Claims, Claims]]:
-    """The open and the settled claims in the packets, about ``at_once`` at a time."""
-    for parts in _gathered(packets, lambda part: part["keys"].nbytes // 8, at_once):
-        batch = pa.concat_batches(parts)
-        owners, offsets = ragged.from_binaries(batch["owners"], np.int64)
-        claims = Claims(owners, ragged.from_binaries(batch["keys"], np.int64)[0])
-        settled = np.repeat(batch["settled"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        yield claims.take(~settled), claims.take(settled)
+def _in_bulk(packets: Batches, at_once: int) -> Iterator[pa.RecordBatch]:
+    """The packets of one bucket, in batches of about ``at_once`` claims."""
+    runs = _gathered(packets, lambda part: part["keys"].nbytes // 8, at_once)
+    return map(pa.concat_batches, runs)
+
+
+def _bucket(packets: pa.RecordBatch) -> int:
+    return packets["bucket"][0].as_py()
+
+
+def _of_kind(packets: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
+    return packets.filter(packets["settled"].to_numpy(zero_copy_only=False) == settled)
+
+
+def _claims_in(packets: pa.RecordBatch) -> Claims:
+    return Claims(*(ragged.from_binaries(packets[name], np.int64)[0] for name in Claims._fields))

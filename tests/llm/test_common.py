@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.common import hashing, ragged
 from loanloom.llm.common.components import connected_components
 from loanloom.llm.common.frames import sample_per_class
-from loanloom.llm.common.shared_keys import Claims, shared_keys
+from loanloom.llm.common.shared_keys import MAX_FAN_OUT, Claims, Routing, shared_keys
 from loanloom.llm.common.words import split_words
 from tests.comparing import assert_rows
 from tests.llm.made_up_texts import lower, words_of
@@ -46,8 +46,11 @@ def test_slices_cover_all_rows_within_their_budget(sizes, budget):
     assert all(sum(part) <= budget or len(part) == 1 for part in parts)
 
 
+@pytest.mark.parametrize(("expected_keys", "fan_out"), [(100, MAX_FAN_OUT), (1500, 3)])
 @pytest.mark.parametrize("spare_first", [False, True])
-def test_shared_keys_are_found_across_batches_and_folds(table, configure, spare_first):
+def test_shared_keys_are_found_across_batches_and_folds(
+    table, configure, spare_first, expected_keys, fan_out
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     chance = random.Random(1)
     pairs = [(chance.randrange(-50, 50), chance.randrange(-900, 900)) for _ in range(1000)]
@@ -66,10 +69,20 @@ def test_shared_keys_are_found_across_batches_and_folds(table, configure, spare_
         for owner in sorted(owners[key])[spare_first:]:
             expected[owner].append(key)
     rows = table("owner long, key long", pairs)
-    found = shared_keys(rows, claims_of, 100, spare_first, bucket_keys=60)
+    found = shared_keys(rows, claims_of, expected_keys, spare_first, 60, fan_out)
     assert_rows(found, expected.items())
 
 
+@pytest.mark.parametrize(("buckets", "hops"), [(1, 1), (16_384, 1), (8_000_000, 2), (10**9, 3)])
+def test_packets_stay_full_however_many_buckets_there_are(buckets, hops):
+    hashes = hashing.scramble(np.arange(500_000, dtype=np.uint64))
+    claims, routing = Claims(np.arange(len(hashes)), hashes.view(np.int64)), Routing.to(buckets)
+    packets = routing.packets(claims, hashes, routing.buckets - 1, settled=False)
+    assert routing.hops == hops and buckets <= routing.buckets <= 1.01 * buckets
+    assert len(hashes) / packets.num_rows >= 30
+    assert max(packets["bucket"].to_pylist()) < routing.buckets
+
+
 def test_components_follow_a_long_chain_and_a_hub(table):
     chain = random.Random(2).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (7000, 7000)]
