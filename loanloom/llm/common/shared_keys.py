@@ -173,7 +173,10 @@ def shared_keys(
         keys = ragged.to_lists(found.keys, offsets)
         yield pa.record_batch({"owner": found.owners[offsets[:-1]], "keys": keys})
 
-    by_key = routing.deliver(rows.mapInArrow(send_claims, _PACKETS), bucket_keys)
+    # Where a claim goes depends on its batch. A task that runs again, after some buckets have read
+    # its first output, must form the same batches, or a claim could be in neither's share.
+    in_order = rows.sortWithinPartitions(*rows.columns)
+    by_key = routing.deliver(in_order.mapInArrow(send_claims, _PACKETS), bucket_keys)
     by_owner = routing.deliver(by_key.applyInArrow(settle_claims, _PACKETS), bucket_keys)
     return by_owner.applyInArrow(keys_by_owner, "owner long, keys array<long>")
 

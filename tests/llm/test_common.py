@@ -73,6 +73,21 @@ def test_shared_keys_are_found_across_batches_and_folds(
     assert_rows(found, expected.items())
 
 
+def test_a_task_forms_the_same_batches_in_whatever_order_its_rows_arrive(table, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+
+    def claim_own_batch(batches):
+        for number, batch in enumerate(batches):
+            keys = np.full(batch.num_rows, number)
+            yield Claims(batch["owner"].to_numpy(), keys), keys.view(np.uint64)
+
+    def batches_of_owners(seed):
+        rows = table("owner long", random.Random(seed).sample(range(50), 50)).coalesce(1)
+        return dict(shared_keys(rows, claim_own_batch, 50).collect())
+
+    assert batches_of_owners(1) == batches_of_owners(2) != {}
+
+
 @pytest.mark.parametrize(("buckets", "hops"), [(1, 1), (16_384, 1), (8_000_000, 2), (10**9, 3)])
 def test_packets_stay_full_however_many_buckets_there_are(buckets, hops):
     hashes = hashing.scramble(np.arange(500_000, dtype=np.uint64))
