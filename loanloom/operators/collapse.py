@@ -71,8 +71,9 @@ def group_mode(
         return F.struct(F.lit(slot).alias("_slot"), *(v.alias(p) for p, v in values.items()))
 
     def winner(slot: int, field: StructField) -> Column:
-        value = F.col(f"_best.{places[field.dataType]}")
-        return F.max(F.when(F.col("_slot") == slot, value)).alias(field.name)
+        place = places[field.dataType]
+        standing = F.when(F.col("_slot") == slot, F.struct(-F.col("_votes"), place))
+        return F.min(standing)[place].alias(field.name)
 
     cells = df.select(
         *keys,
@@ -85,8 +86,6 @@ def group_mode(
         cells.where((votes > 0) | (F.col("_slot") == 0))
         .groupBy(*keys, "_slot", *blanks)
         .agg(F.sum(votes).alias("_votes"))
-        .groupBy(*keys, "_slot")
-        .agg(F.min(F.struct(-F.col("_votes"), *blanks)).alias("_best"))
         .groupBy(*keys)
         .agg(*(winner(slot, field) for slot, field in enumerate(fields)))
     )

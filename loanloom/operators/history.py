@@ -24,7 +24,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     rows, groups = df.where(offsets[0].isNotNull()), list(keys)
     hot = find_hot_keys(rows, keys, F.max(moment).alias("_latest"))
     if hot is not None:
-        rows, groups = salted(rows, hot, keys, own_slice()), [*keys, SALT]
+        rows, groups = salted(rows, hot, keys, own_slice(rows)), [*keys, SALT]
         rows = rows.where(F.isnull("_latest") | (moment == F.col("_latest")))
 
     newest_first = Window.partitionBy(*groups).orderBy(*(offset.desc() for offset in offsets))

@@ -4,6 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
+
+from loanloom.functions.values import named
+from loanloom.operators.columns import columns_of
 
 # A key with more rows than this is hot, and is cut into slices of about this size.
 HOT_KEY_ROWS_SETTING = "spark.loanloom.hotKeyRows"
@@ -16,6 +20,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 200
 
 SLICES = "_slices"
 SALT = "_salt"
+# A sum of fractions may end in other digits when a task is retried, so those pick no slice.
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -49,13 +55,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> Dat
     return hottest(counted.where(F.col(SLICES) > 1), F.col(SLICES))
 
 
-def own_slice() -> Column:
-    """The slice of a row that has been joined to the hot keys; 0 if its key is not hot.
+def own_slice(rows: DataFrame) -> Column:
+    """The slice of one of ``rows``, once joined to the hot keys; 0 if its key is not hot.
 
-    It follows from the row's input partition, which parts even identical rows and stays the same
-    when a task is retried. Rows that arrive in one partition stay together, as they fit a task.
+    It follows from the row's values, which part the rows of one input partition, and from that
+    partition, which parts even identical rows. Both stay the same when a task is retried.
     """
-    return F.coalesce(F.pmod(F.spark_partition_id(), SLICES), F.lit(0))
+    values = F.hash(F.lit(0), *map(named, columns_of(rows, _EXACT_TYPES))).cast("long")
+    place = F.pmod(values + F.spark_partition_id(), SLICES)
+    return F.when(F.isnotnull(SLICES), place.cast("int")).otherwise(0)
 
 
 def every_slice() -> Column:

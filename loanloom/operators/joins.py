@@ -56,12 +56,18 @@ def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -
 
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``, where a key may be hot."""
-    hot = find_hot_keys(rows, [key])
+    return join_in_slices(rows, table, key, find_hot_keys(rows, [key]), "left")
+
+
+def join_in_slices(
+    rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that cuts the ``hot`` keys of ``rows`` into their ``SLICES``."""
     if hot is None:
-        return rows.join(table, key, "left")
-    spread = salted(rows, hot, [key], own_slice()).drop(SLICES)
+        return rows.join(table, key, how)
+    spread = salted(rows, hot, [key], own_slice(rows)).drop(SLICES)
     copied = salted(table, hot, [key], every_slice())
-    return spread.join(copied, [key, SALT], "left").drop(SALT, SLICES)
+    return spread.join(copied, [key, SALT], how).drop(SALT, SLICES)
 
 
 def join_children(parent: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -70,7 +76,7 @@ def join_children(parent: DataFrame, children: DataFrame, key: str) -> DataFrame
     hot = find_hot_keys(children, [key])
     if hot is None:
         return parent.join(children, key, "left")
-    spread = salted(children, hot, [key], own_slice()).drop(SLICES)
+    spread = salted(children, hot, [key], own_slice(children)).drop(SLICES)
     # A hot parent has children, so a slice that happens to get none must not yield a row.
     return (
         salted(parent, hot, [key], every_slice())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from loanloom.functions.values import named
 from loanloom.operators.collapse import collapse_duplicates
 from loanloom.operators.columns import columns_of, union_all
-from loanloom.operators.joins import same_keys
+from loanloom.operators.hot_keys import SLICES, hottest, slice_rows
+from loanloom.operators.joins import join_in_slices, same_keys
 from loanloom.sources.scratch import materialize
 from loanloom.threads import in_parallel
 
@@ -26,6 +27,16 @@ def rollup_child(
     hot child is too many to build. Instead each input row appears once, weighted by the number
     of joined rows it would be part of. That gives the same means and modes in linear work.
     """
+    rows = weighted_rows(child, details, key, link)
+    return collapse_duplicates(rows, [key], how, "_weight", "_unrivalled")
+
+
+def weighted_rows(child: DataFrame, details: Sequence[DataFrame], key: str, link: str) -> DataFrame:
+    """The rows of ``child`` and their ``details`` as one table, each with its ``key``.
+
+    ``_weight`` is the number of joined rows that a row is part of, and ``_unrivalled`` marks one
+    that is the only one of its table for its key. A hot child's details are joined in slices.
+    """
     names = [name for table in (child, *details) for name in columns_of(table, exclude=[link])]
     if len(set(names)) < len(names):
         raise ValueError(f"the tables may share no column but {link}: {sorted(names)}")
@@ -35,7 +46,7 @@ def rollup_child(
     sizes = {f"_size_{slot}": detail for slot, detail in enumerate(details)}
     weighted = materialize(_weigh(distinct, sizes, key, link))
 
-    rows = [weighted.drop(*sizes)]
+    rows, hot = [weighted.drop(*sizes)], _hot_links(weighted, list(sizes), link)
     for size, detail in sizes.items():
         owners = weighted.where(F.col(size).isNotNull()).select(
             key,
@@ -43,8 +54,18 @@ def rollup_child(
             (F.col("_weight") / F.col(size)).alias("_weight"),
             (F.col("_unrivalled") & (F.col(size) == 1)).alias("_unrivalled"),
         )
-        rows.append(detail.join(owners, link))
-    return collapse_duplicates(union_all(rows).drop(link), [key], how, "_weight", "_unrivalled")
+        rows.append(join_in_slices(detail, owners, link, hot))
+    return union_all(rows).drop(link)
+
+
+def _hot_links(weighted: DataFrame, sizes: Sequence[str], link: str) -> DataFrame | None:
+    """The children with too many rows in a detail table, which their sizes already tell."""
+    limit, largest = slice_rows(weighted.sparkSession), F.array_max(F.array(F.lit(0), *sizes))
+    crowded = weighted.where(largest > limit)
+    if crowded.isEmpty():
+        return None
+    slices = F.ceil(largest / limit).cast("int").alias(SLICES)
+    return hottest(crowded.select(link, slices).distinct(), F.col(SLICES))
 
 
 def _weigh(children: DataFrame, sizes: dict[str, DataFrame], key: str, link: str) -> DataFrame:

@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators.collapse import collapse_duplicates, split_duplicated
+from loanloom.operators.collapse import collapse_duplicates, group_mode, split_duplicated
 from loanloom.operators.encode import index_strings
 from loanloom.operators.history import latest_per_key, with_key_max
 from loanloom.operators.hot_keys import find_hot_keys
 from loanloom.operators.impute import Roles, impute_by_role
 from loanloom.operators.joins import attach, join_children, lookup, with_keys_in
 from loanloom.operators.profile import prune_null_columns
-from loanloom.operators.rollup import rollup_child
+from loanloom.operators.rollup import rollup_child, weighted_rows
 from tests.comparing import assert_rows
 
 ROWS = 120_000
@@ -86,8 +86,13 @@ def test_identical_children_of_one_parent_are_spread(spark):
     assert_spread(join_children(parents, skewed(spark).drop("payload"), "k"), ROWS + childless)
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark):
+    rows = skewed(spark).coalesce(1)
+    assert_spread(lookup(rows, spark.range(3000).toDF("k"), "k"), ROWS)
+
+
 def test_a_slice_without_children_adds_no_row(spark):
-    children = skewed(spark).coalesce(1)
+    children = skewed(spark).drop("payload").coalesce(1)
     assert join_children(spark.range(1).toDF("k"), children, "k").count() == HOT_ROWS
 
 
@@ -130,6 +135,20 @@ def test_a_rollup_never_builds_the_combinations_of_a_hot_child(spark, table):
     assert_rows(rolled_up, [(7, 5, (ROWS - 1) / 2, ROWS - 2)])
 
 
+def test_the_details_of_a_hot_child_are_spread_without_adaptive_execution(spark, table, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    child = table("parent int, k long", [(7, 0), (8, 0)])
+    rows = weighted_rows(child, [skewed(spark)], "parent", "k")
+    assert_spread(rows.where("parent = 7"), 1 + HOT_ROWS)
+    weights = rows.groupBy("parent").sum("_weight")
+    assert_rows(weights, [(7, 2.0 * HOT_ROWS), (8, 2.0 * HOT_ROWS)])
+
+
+def test_modes_take_two_shuffles(spark):
+    plan = group_mode(skewed(spark), ["k"], ["t", "payload"])._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 2
+
+
 def test_collapsing_holds_no_group_in_memory(spark):
     plan = collapse_duplicates(skewed(spark), ["k"], "typed")._jdf.queryExecution().toString()
     assert "partial_sum" in plan
