@@ -1,9 +1,12 @@
 import os
+import pickle
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.session import session_builder
@@ -58,6 +61,31 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def collected(monkeypatch) -> list[int]:
+    """The size in bytes of each result that an RDD sends to the Spark driver during one test."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd: RDD) -> list:
+        result = collect(rdd)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+@pytest.fixture(scope="session")
+def wide_rows(spark) -> DataFrame:
+    """A feature table that is made up for the tests, and large enough for two partitions."""
+    noise, *values = (F.pmod(F.xxhash64("id", F.lit(salt)), 100) for salt in range(61))
+    return spark.range(9000).select(
+        F.col("id").alias("sk_id_curr"),
+        (values[0] + values[1] + noise > 155).cast("int").alias("target"),
+        *(value.alias(f"f{place}") for place, value in enumerate(values)),
+    )
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
