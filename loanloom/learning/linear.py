@@ -13,11 +13,13 @@ import logging
 import math
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from loanloom.learning.blocks import Block, Blocks
+from loanloom.learning.blocks import Block, Blocks, Digest
+from loanloom.learning.lockstep import in_lockstep
 
 log = logging.getLogger(__name__)
 
@@ -79,30 +81,40 @@ class _Point(NamedTuple):
     width: float | None
 
 
+class _Descent(NamedTuple):
+    """The loss at a point, Newton's step from there, and twice the fall that the step promises."""
+
+    loss: float
+    step: np.ndarray
+    gain: float
+
+
 def fit_planes(blocks: Blocks, jobs: Sequence[tuple[Linear, Sequence[int]]]) -> list[Plane]:
     """Fit each classifier on the features at its positions, all in the same passes."""
     centres, scales, weight = blocks.moments
     columns = [np.array([0, *(1 + place for place in places)]) for _, places in jobs]
-    fits = [_newton(linear, len(own)) for (linear, _), own in zip(jobs, columns)]
-    asked, planes = {job: next(fit) for job, fit in enumerate(fits)}, {}
 
-    def evaluate(block: Block) -> list[np.ndarray]:
+    def evaluate(asked: dict[int, _Point], block: Block) -> list[np.ndarray]:
         standard = (block.features.T - centres) * scales
         signed = np.column_stack([np.ones(len(block.labels)), standard])
         signed *= 2 * block.labels[:, None] - 1
         shares = block.weights / weight
         return [_expansion(signed[:, columns[job]], shares, at) for job, at in asked.items()]
 
-    while asked:
-        for job, expansion in zip(list(asked), blocks.sum(evaluate)):
-            try:
-                asked[job] = fits[job].send(expansion)
-            except StopIteration as finished:
-                intercept, places = float(finished.value[0]), columns[job][1:] - 1
-                weights = finished.value[1:] * scales[places]
-                planes[job] = Plane(intercept, weights.tolist(), centres[places].tolist())
-                del asked[job]
-    return [planes[job] for job in range(len(jobs))]
+    def descents(asked: dict[int, _Point]) -> list[_Descent]:
+        digests = [
+            Digest((len(at) + 2) * len(at), partial(_descent, jobs[job][0].penalty, at))
+            for job, (at, _) in asked.items()
+        ]
+        return blocks.sum(partial(evaluate, asked), digests)
+
+    def plane(coefficients: np.ndarray, own: np.ndarray) -> Plane:
+        places = own[1:] - 1
+        weights = coefficients[1:] * scales[places]
+        return Plane(float(coefficients[0]), weights.tolist(), centres[places].tolist())
+
+    fits = [_newton(linear, len(own)) for (linear, _), own in zip(jobs, columns)]
+    return list(map(plane, in_lockstep(fits, descents), columns))
 
 
 def _expansion(signed: np.ndarray, shares: np.ndarray, at: _Point) -> np.ndarray:
@@ -122,32 +134,32 @@ def _expansion(signed: np.ndarray, shares: np.ndarray, at: _Point) -> np.ndarray
     return np.vstack([rooted.T @ rooted, (shares * slopes) @ signed, loss])
 
 
-def _newton(linear: Linear, size: int) -> Generator[_Point, np.ndarray, np.ndarray]:
-    """Yield points, be sent their ``_expansion`` over all rows, and return the coefficients."""
-    ridge = np.append(0, np.full(size - 1, linear.penalty))
+def _descent(penalty: float, coefficients: np.ndarray, expansion: np.ndarray) -> _Descent:
+    """Add the penalty to an ``_expansion`` over all rows, and solve for the step."""
+    ridge = np.append(0, np.full(len(coefficients) - 1, penalty))
+    gradient = expansion[-2] + ridge * coefficients
+    step = np.linalg.solve(expansion[:-2] + np.diag(ridge + _DAMPING), gradient)
+    return _Descent(expansion[-1, 0] + ridge @ coefficients**2 / 2, step, gradient @ step)
 
-    def objective(coefficients: np.ndarray, width: float | None) -> Generator:
-        expansion = yield _Point(coefficients, width)
-        loss = expansion[-1, 0] + ridge @ coefficients**2 / 2
-        gradient = expansion[-2] + ridge * coefficients
-        return loss, gradient, expansion[:-2] + np.diag(ridge + _DAMPING)
 
+def _newton(linear: Linear, size: int) -> Generator[_Point, _Descent, np.ndarray]:
+    """Yield points, be sent the ``_Descent`` from each, and return the coefficients."""
     coefficients, iterations = np.zeros(size), 0
     for width in HINGE_WIDTHS if linear.loss == HINGE else [None]:
         # There is no use in solving for a rounded hinge far more exactly than it is a hinge.
         tolerance = TOLERANCE if width is None else width**2 / 100
-        loss, gradient, curvature = yield from objective(coefficients, width)
-        while (gain := gradient @ (step := np.linalg.solve(curvature, gradient))) > 2 * tolerance:
+        here = yield _Point(coefficients, width)
+        while here.gain > 2 * tolerance:
             if iterations == linear.max_iterations:
-                log.warning("%s has not converged; its loss is %.6g", linear, loss)
+                log.warning("%s has not converged; its loss is %.6g", linear, here.loss)
                 return coefficients
-            before, iterations = loss, iterations + 1
-            loss, gradient, curvature = yield from objective(coefficients - step, width)
-            while loss > before and gain > TOLERANCE:
+            (before, step, gain), iterations = here, iterations + 1
+            here = yield _Point(coefficients - step, width)
+            while here.loss > before and gain > TOLERANCE:
                 # Go back to the lowest point of the parabola that the two losses suggest.
-                share = max(gain / (2 * (loss - before + gain)), 0.05)
+                share = max(gain / (2 * (here.loss - before + gain)), 0.05)
                 step, gain = step * share, gain * share
-                loss, gradient, curvature = yield from objective(coefficients - step, width)
+                here = yield _Point(coefficients - step, width)
             coefficients = coefficients - step
-    log.debug("%s converged in %d iterations to a loss of %.6g", linear, iterations, loss)
+    log.debug("%s converged in %d iterations to a loss of %.6g", linear, iterations, here.loss)
     return coefficients
