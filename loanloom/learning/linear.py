@@ -95,11 +95,13 @@ def fit_planes(blocks: Blocks, jobs: Sequence[tuple[Linear, Sequence[int]]]) ->
     columns = [np.array([0, *(1 + place for place in places)]) for _, places in jobs]
 
     def evaluate(asked: dict[int, _Point], block: Block) -> list[np.ndarray]:
-        standard = (block.features.T - centres) * scales
-        signed = np.column_stack([np.ones(len(block.labels)), standard])
-        signed *= 2 * block.labels[:, None] - 1
+        signed = np.empty((1 + len(centres), len(block.labels)))
+        signed[0] = 2 * block.labels - 1
+        np.subtract(block.features, centres[:, None], out=signed[1:])
+        signed[1:] *= scales[:, None]
+        signed[1:] *= signed[0]
         shares = block.weights / weight
-        return [_expansion(signed[:, columns[job]], shares, at) for job, at in asked.items()]
+        return [_expansion(signed, columns[job], shares, at) for job, at in asked.items()]
 
     def descents(asked: dict[int, _Point]) -> list[_Descent]:
         digests = [
@@ -117,21 +119,25 @@ def fit_planes(blocks: Blocks, jobs: Sequence[tuple[Linear, Sequence[int]]]) ->
     return list(map(plane, in_lockstep(fits, descents), columns))
 
 
-def _expansion(signed: np.ndarray, shares: np.ndarray, at: _Point) -> np.ndarray:
+def _expansion(signed: np.ndarray, own: np.ndarray, shares: np.ndarray, at: _Point) -> np.ndarray:
     """The rows' part of the curvature matrix, with the gradient and the loss as two more rows."""
-    margins = signed @ at.coefficients
+    lines = signed.take(own, axis=0)
+    margins = at.coefficients @ lines
     if at.width is None:
-        losses = np.logaddexp(0, -margins)
-        slopes = np.expm1(-losses)
-        bends = -slopes * (1 + slopes)
+        # The odds of the less likely class cannot overflow.
+        odds = np.exp(-np.abs(margins))
+        losses = np.log(1 + odds) - np.minimum(margins, 0)
+        slopes = -np.maximum(odds, margins < 0) / (1 + odds)
+        bends = odds / (1 + odds) ** 2
     else:
-        radius = np.hypot(1 - margins, at.width)
+        square = (1 - margins) ** 2 + at.width**2
+        radius = np.sqrt(square)
         losses = (1 - margins + radius) / 2
         slopes = -losses / radius
-        bends = at.width**2 / (2 * radius**3)
-    rooted = signed * np.sqrt(shares * bends)[:, None]
-    loss = np.full(signed.shape[1], shares @ losses)
-    return np.vstack([rooted.T @ rooted, (shares * slopes) @ signed, loss])
+        bends = at.width**2 / (2 * square * radius)
+    gradient = lines @ (shares * slopes)
+    lines *= np.sqrt(shares * bends)
+    return np.vstack([lines @ lines.T, gradient, np.full(len(own), shares @ losses)])
 
 
 def _descent(penalty: float, coefficients: np.ndarray, expansion: np.ndarray) -> _Descent:

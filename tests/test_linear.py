@@ -1,3 +1,5 @@
+import numpy as np
+
 from loanloom.learning import linear
 from loanloom.plans.selection import SelectionOptions
 
@@ -8,3 +10,13 @@ def test_a_pass_returns_its_step_and_not_its_curvature(wide_rows, collected):
         collected.clear()
         train.fit_together([(linear.Linear(), train.features[skip:]) for skip in range(5)])
     assert max(collected) < 5000
+
+
+def test_the_logistic_expansion_is_exact_from_tiny_to_huge_margins():
+    margins = np.array([-900, -30, -1e-9, 0, 0.5, 30, 900])
+    signed, shares = np.array([np.ones(7), np.full(7, np.nan), margins]), np.arange(1, 8) / 28
+    found = linear._expansion(signed, [0, 2], shares, linear._Point(np.array([0.0, 1.0]), None))
+    lines, wrong = signed[[0, 2]], np.exp(-np.logaddexp(0, margins))
+    curvature = (lines * shares * wrong * (1 - wrong)) @ lines.T
+    loss = shares @ np.logaddexp(0, -margins)
+    np.testing.assert_allclose(found, [*curvature, -lines @ (shares * wrong), [loss, loss]], 1e-9)
