@@ -34,13 +34,16 @@ _DOUBLE_ROWS = 2_500
 class Block(NamedTuple):
     """Some rows of one partition. No two rows of a table have the same of ``numbers``.
 
-    ``features`` has a line for each feature, so that a subset of them is cheap to take.
+    ``features`` has a line for each feature, so that a subset of them is cheap to take. The last
+    two fields are the weights of the partition's earlier rows, and of all its rows.
     """
 
     numbers: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     features: np.ndarray
+    weight_before: float = 0.0
+    partition_weight: float = 0.0
 
 
 class _Stored(NamedTuple):
@@ -48,13 +51,19 @@ class _Stored(NamedTuple):
 
     first: int
     columns: list[np.ndarray]
+    weight_before: float
+    partition_weight: float
 
     def blocks(self, kind: type, size: int) -> Iterator[Block]:
         """The rows as blocks of at most ``size``, with features of one type."""
+        before = self.weight_before
         for start in range(0, len(self.columns[0]), size):
             labels, weights, *values = (column[start : start + size] for column in self.columns)
             numbers = self.first + start + np.arange(len(labels), dtype=np.uint64)
-            yield Block(numbers, *np.array([labels, weights], float), np.array(values, kind))
+            labels, weights = labels.astype(float), weights.astype(float)
+            features = np.array(values, kind)
+            yield Block(numbers, labels, weights, features, before, self.partition_weight)
+            before += weights.sum()
 
 
 class Digest(NamedTuple):
@@ -91,10 +100,12 @@ class Blocks:
                 yield pa.record_batch({"matrix": [to_matrix(batch.columns).tobytes()]})
 
         def unpack(partition: int, packed: Iterator[tuple]) -> Iterator[_Stored]:
-            first = partition << 32
             matrices = (np.frombuffer(values).reshape(-1, width) for (values,) in packed)
-            for columns in _joined(list(map(_narrowest, matrix.T)) for matrix in matrices):
-                yield _Stored(first, columns)
+            runs = list(_joined(list(map(_narrowest, matrix.T)) for matrix in matrices))
+            weights = [columns[1].sum(dtype=float) for columns in runs]
+            first = partition << 32
+            for run, columns in enumerate(runs):
+                yield _Stored(first, columns, sum(weights[:run]), sum(weights))
                 first += len(columns[0])
 
         return cls(rows.mapInArrow(pack, "matrix binary").rdd.mapPartitionsWithIndex(unpack))

@@ -4,16 +4,16 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import Classifier, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.classification import Classifier
 
 from loanloom.learning.boosting import Boosted
 from loanloom.learning.forests import Forest
 from loanloom.learning.linear import HINGE, LOGISTIC, Linear
+from loanloom.learning.networks import Network
 from loanloom.learning.vectors import FEATURES
 
 # The classifiers whose passes over the rows are shared among the candidates of a search.
-Shared = Linear | Forest | Boosted
+Shared = Linear | Forest | Boosted | Network
 # One of ``CLASSIFIERS``, a shared one, an MLlib classifier, a pipeline from the column
 # ``features`` to one, or a function that makes either of the last two for a number of features.
 Learner = str | Shared | Estimator | Callable[[int], Estimator]
@@ -35,14 +35,7 @@ PENALTIES = (0, 0.0001, 0.001, 0.01, 0.1, 1)
 
 def perceptron(*hidden_layers: int) -> Learner:
     """A network with layers of so many sigmoid units, on standardised features."""
-
-    def build(width: int) -> Pipeline:
-        scaler = StandardScaler(withMean=True, inputCol=FEATURES, outputCol="_standardised")
-        layers = [width, *hidden_layers, 2]
-        network = MultilayerPerceptronClassifier(featuresCol="_standardised", layers=layers)
-        return Pipeline(stages=[scaler, network])
-
-    return build
+    return Network(hidden_layers)
 
 
 def resolve(learner: Learner) -> Learner:
@@ -64,7 +57,7 @@ def by_name(classifiers: Iterable[str] | Mapping[str, Learner]) -> dict[str, Lea
 
 def seeded(learner: Shared, seed: int) -> Shared:
     """The learner with ``seed``, if it draws at random and has no seed of its own."""
-    unseeded = isinstance(learner, Forest) and learner.seed is None
+    unseeded = isinstance(learner, Forest | Network) and learner.seed is None
     return replace(learner, seed=seed) if unseeded else learner
 
 
@@ -97,6 +90,8 @@ def tunable_values(learner: Learner, width: int) -> tuple[float, ...]:
         values = (learner.penalty, *PENALTIES)
     elif isinstance(learner, Forest | Boosted):
         values = (learner.depth, *DEPTHS)
+    elif isinstance(learner, Network):
+        raise _untunable(learner)
     else:
         classifier = new_stages(learner, width)[-1]
         name = _tuned_parameter(classifier)
@@ -112,6 +107,8 @@ def tuned(learner: Learner, setting: float | None) -> Learner:
         return replace(learner, penalty=setting)
     if isinstance(learner, Forest | Boosted):
         return replace(learner, depth=int(setting))
+    if isinstance(learner, Network):
+        raise _untunable(learner)
 
     def build(width: int) -> Pipeline:
         *steps, classifier = _copied_stages(learner, width)
@@ -131,4 +128,8 @@ def _tuned_parameter(classifier: Classifier) -> str:
     for name in ("maxDepth", "regParam"):
         if classifier.hasParam(name):
             return name
-    raise ValueError(f"{type(classifier).__name__} has neither a depth nor a penalty to tune")
+    raise _untunable(classifier)
+
+
+def _untunable(classifier: Classifier | Network) -> ValueError:
+    return ValueError(f"{type(classifier).__name__} has neither a depth nor a penalty to tune")

@@ -22,10 +22,12 @@ from loanloom.learning.models import (
     LinearModel,
     MLlibModel,
     Model,
+    NetworkModel,
     SharedModel,
     TreeModel,
     drop_summary,
 )
+from loanloom.learning.networks import Network, fit_networks
 from loanloom.learning.vectors import FEATURES, assemble, narrow
 from loanloom.operators.sampling import (
     ClassCounts,
@@ -39,12 +41,15 @@ from loanloom.sources.scratch import checkpoint
 
 MIN_PARTITION_VALUES = 250_000
 MAX_PARTITION_VALUES = 8_000_000
+# MLlib adds its partitions' gradients as they arrive, which for more than two has no fixed order.
+MAX_MLLIB_NETWORK_PARTITIONS = 2
 # Declares the label binary, which spares each fit a pass to find the number of classes.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _SHARED_FITS = {
     Linear: (fit_planes, LinearModel),
     Forest: (fit_forests, TreeModel),
     Boosted: (fit_trees, TreeModel),
+    Network: (fit_networks, NetworkModel),
 }
 
 
@@ -130,9 +135,16 @@ class Examples:
         """A checksum of the labels, weights and feature values, whatever their order."""
         return str(self._rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).collect()[0][0])
 
+    def resolve(self, learner: Learner) -> Learner:
+        """The classifier as these rows are fitted with it. MLlib fits a small table's networks."""
+        if isinstance(learner, Network) and self.partitions <= MAX_MLLIB_NETWORK_PARTITIONS:
+            return learner.pipeline
+        return resolve(learner)
+
     def fit(self, learner: Learner, features: Sequence[str] | None = None, seed: int = 0) -> Model:
         """Fit a classifier on some features; by default on all."""
-        learner, features = resolve(learner), self.features if features is None else tuple(features)
+        learner = self.resolve(learner)
+        features = self.features if features is None else tuple(features)
         if isinstance(learner, Shared):
             return self.fit_together([(learner, features)], seed)[0]
         self.counts.require_both()

@@ -18,6 +18,7 @@ from loanloom.learning.blocks import to_matrix
 from loanloom.learning.boosting import Boosted, BoostedTrees
 from loanloom.learning.forests import Forest, VotingTrees
 from loanloom.learning.linear import LOGISTIC, Linear, Plane
+from loanloom.learning.networks import Layers, Network
 from loanloom.learning.vectors import FEATURES, assemble
 from loanloom.shipping import ship_package
 from loanloom.sources import files
@@ -66,19 +67,29 @@ class TreeModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add score and prediction to rows that have the model's features; a gap is an error."""
-        ship_package(df.sparkSession)
+        return _scored_in_batches(df, self, isinstance(self.settings, Boosted))
 
-        @F.arrow_udf("double")
-        def margin(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.fitted.margins(to_matrix(columns)))
+    def save(self, path: str) -> None:
+        """Store the model as a small file in a folder, in place of an earlier model."""
+        _write(path, self, trees=[field.tolist() for field in self.fitted])
+
+
+@dataclass(frozen=True)
+class NetworkModel:
+    """A fitted perceptron and the names of its features, in order."""
+
+    features: tuple[str, ...]
+    settings: Network
+    fitted: Layers
+    n_trees = 0
 
-        values = (named(name).cast("double") for name in self.features)
-        is_log_odds = isinstance(self.settings, Boosted)
-        return _with_scores(df, margin(*values), self.settings.least_margin, is_log_odds)
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add score and prediction to rows that have the model's features; a gap is an error."""
+        return _scored_in_batches(df, self, log_odds=True)
 
     def save(self, path: str) -> None:
         """Store the model as a small file in a folder, in place of an earlier model."""
-        _write(path, self, trees=[field.tolist() for field in self.fitted])
+        _write(path, self, layers=[field.tolist() for field in self.fitted])
 
 
 @dataclass(frozen=True)
@@ -126,7 +137,7 @@ class MLlibModel:
         writer.overwrite().save(path)
 
 
-SharedModel = LinearModel | TreeModel
+SharedModel = LinearModel | TreeModel | NetworkModel
 Model = SharedModel | MLlibModel
 
 
@@ -139,6 +150,8 @@ def load_model(path: str) -> Model:
     features, settings = tuple(stored["features"]), stored["settings"]
     if "plane" in stored:
         return LinearModel(features, Linear(**settings), Plane(*stored["plane"]))
+    if "layers" in stored:
+        return NetworkModel(features, Network(**settings), Layers(*map(np.array, stored["layers"])))
     kind, trees = (Boosted, BoostedTrees) if "rounds" in settings else (Forest, VotingTrees)
     return TreeModel(features, kind(**settings), trees(*map(np.array, stored["trees"])))
 
@@ -164,6 +177,17 @@ def _write(path: str, model: SharedModel, **fitted: object) -> None:
     files.write_json(spark, f"{path}/{_MODEL_FILE}", stored)
 
 
+def _scored_in_batches(df: DataFrame, model: SharedModel, log_odds: bool) -> DataFrame:
+    ship_package(df.sparkSession)
+
+    @F.arrow_udf("double")
+    def margin(*columns: pa.Array) -> pa.Array:
+        return pa.array(model.fitted.margins(to_matrix(columns)))
+
+    values = (named(name).cast("double") for name in model.features)
+    return _with_scores(df, margin(*values), model.settings.least_margin, log_odds)
+
+
 def _with_scores(df: DataFrame, margin: Column, least_margin: float, log_odds: bool) -> DataFrame:
     score = F.col("score")
     return df.withColumn("score", margin).withColumns(

@@ -8,7 +8,7 @@ from typing import NamedTuple, get_args
 
 from pyspark.sql import Row
 
-from loanloom.learning.classifiers import Learner, Shared, resolve, tuned
+from loanloom.learning.classifiers import Learner, Shared, tuned
 from loanloom.learning.examples import Examples
 from loanloom.learning.models import Model
 from loanloom.learning.search import Dropped, Scorer
@@ -80,7 +80,7 @@ class Holdout:
         The built-in kinds share their passes. MLlib's classifiers start ahead of their turn only
         as far as the cluster has room, so a search that stops reading leaves no large fit running.
         """
-        candidates = [own._replace(learner=resolve(own.learner)) for own in candidates]
+        candidates = [own._replace(learner=self.train.resolve(own.learner)) for own in candidates]
         for kind in get_args(Shared):
             self._start(self._fit_together, [c for c in candidates if isinstance(c.learner, kind)])
         for turn, candidate in enumerate(candidates):
